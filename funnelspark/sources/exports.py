@@ -58,6 +58,19 @@ def _parse_time(text: Column) -> Column:
     return F.when(valid, ts)
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise the columns computed so far once per row.
+
+    Catalyst inlines a projected expression into every later reference and
+    into filters pushed below it, which would repeat the split and the
+    regular expressions many times per line and grow the generated code
+    past the compiler's limits. A one-element ``inline`` is a generator
+    node: later projections do not collapse into it and filters on its
+    output are not pushed below it, so each stage is evaluated once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` ('blank', 'header' or 'data'), the parsed fields and ``reason``.
 
@@ -65,41 +78,43 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     bad one. Parsed columns are only meaningful for good lines.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    bare = F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")
-    kind = (F.when(text == "", F.lit("blank"))
+    bare = F.regexp_replace(F.col("_text"), f"^{BYTE_ORDER_MARK}", "")
+    kind = (F.when(F.col("_text") == "", F.lit("blank"))
             .when(bare == EXPORT_HEADER, F.lit("header"))
             .otherwise(F.lit("data")))
-    staged = lines.select("file_name", "line_no", "line", kind.alias("kind"),
-                          F.split(text, _SPLIT_OUTSIDE_QUOTES, -1).alias("_raw"))
+    split = _stage(lines.select("file_name", "line_no", "line", text.alias("_text")))
+    split = _stage(split.select("file_name", "line_no", "line", kind.alias("kind"),
+                                F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1).alias("_raw")))
     fields = {name: _unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1)))
               for i, name in enumerate(EXPORT_COLUMNS)}
-    parsed = staged.select("file_name", "line_no", "line", "kind",
-                           F.size("_raw").alias("_n"),
-                           *[c.alias(f"_f_{n}") for n, c in fields.items()])
+    parsed = _stage(split.select("file_name", "line_no", "line", "kind", F.size("_raw").alias("_n"),
+                                 *[c.alias(f"_f_{n}") for n, c in fields.items()]))
 
-    def number_ok(name: str, pattern: str, cast: str) -> Column:
+    def whole(name: str, pattern: str, cast: str) -> Column:
         f = F.col(f"_f_{name}")
-        return f.isNull() | (f.rlike(pattern) & F.expr(f"try_cast(`_f_{name}` as {cast})").isNotNull())
+        return F.when(f.rlike(pattern), F.expr(f"try_cast(`_f_{name}` as {cast})"))
 
-    t = _parse_time(F.col("_f_event_time"))
-    numbers_ok = (number_ok("product_id", _INTEGER, "bigint") & number_ok("category_id", _INTEGER, "bigint")
-                  & number_ok("user_id", _INTEGER, "bigint") & number_ok("price", _DECIMAL, "double"))
-    reason = (F.when(F.col("kind") != "data", F.lit(None).cast("string"))
-              .when(F.col("_n") != len(EXPORT_COLUMNS), F.lit("field_count"))
-              .when(t.isNull(), F.lit("event_time"))
-              .when(~numbers_ok, F.lit("number")))
-    typed = [
-        t.alias("event_time"),
+    typed = _stage(parsed.select(
+        "file_name", "line_no", "line", "kind", "_n",
+        _parse_time(F.col("_f_event_time")).alias("event_time"),
         F.col("_f_event_type").alias("event_type"),
-        F.expr("try_cast(_f_product_id as bigint)").alias("product_id"),
-        F.expr("try_cast(_f_category_id as bigint)").alias("category_id"),
+        F.col("_f_product_id"), whole("product_id", _INTEGER, "bigint").alias("product_id"),
+        F.col("_f_category_id"), whole("category_id", _INTEGER, "bigint").alias("category_id"),
         F.col("_f_category_code").alias("category_code"),
         F.col("_f_brand").alias("brand"),
-        F.expr("try_cast(_f_price as double)").alias("price"),
-        F.expr("try_cast(_f_user_id as bigint)").alias("user_id"),
-        F.col("_f_user_session").alias("user_session"),
-    ]
-    return parsed.select("file_name", "line_no", "line", "kind", reason.alias("reason"), *typed)
+        F.col("_f_price"), whole("price", _DECIMAL, "double").alias("price"),
+        F.col("_f_user_id"), whole("user_id", _INTEGER, "bigint").alias("user_id"),
+        F.col("_f_user_session").alias("user_session")))
+
+    def number_ok(name: str) -> Column:
+        return F.col(f"_f_{name}").isNull() | F.col(name).isNotNull()
+
+    numbers_ok = number_ok("product_id") & number_ok("category_id") & number_ok("user_id") & number_ok("price")
+    reason = (F.when(F.col("kind") != "data", F.lit(None).cast("string"))
+              .when(F.col("_n") != len(EXPORT_COLUMNS), F.lit("field_count"))
+              .when(F.col("event_time").isNull(), F.lit("event_time"))
+              .when(~numbers_ok, F.lit("number")))
+    return typed.select("file_name", "line_no", "line", "kind", reason.alias("reason"), *EXPORT_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
