@@ -78,3 +78,9 @@ def event_day(event_time: str | Column = "event_time") -> Column:
 def week_start(day: str | Column) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(_col(day), "week")
+
+
+# The same arm rules as SQL text, for reference queries run by other engines.
+USER_VARIANT_SQL = "CASE WHEN user_id % 2 = 0 THEN 'A' ELSE 'B' END"
+SESSION_VARIANT_SQL = ("CASE WHEN right(user_session, 1) IN "
+                       "('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E') THEN 'A' ELSE 'B' END")

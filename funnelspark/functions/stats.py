@@ -169,3 +169,65 @@ def power_at(h: Column, n_a: Column, n_b: Column, alpha: float = 0.05) -> Column
 def bonferroni(p_value: Column, tests: Column) -> Column:
     """min(1, p * m) for m tests."""
     return F.least(F.lit(1.0), p_value * tests)
+
+
+# -- the same statistics as SQL text, for reference queries run by other engines --
+def _horner_sql(x: str, coefficients: tuple[float, ...]) -> str:
+    acc = repr(coefficients[0])
+    for c in coefficients[1:]:
+        acc = f"({acc} * {x} + {c!r})"
+    return acc
+
+
+def upper_tail_sql(x: str) -> str:
+    """SQL for Q(x) with x >= 0, the same approximation as :func:`normal_upper_tail`."""
+    fraction = f"({x} + 0.65)"
+    for k in (4, 3, 2, 1):
+        fraction = f"({x} + {k}.0 / {fraction})"
+    return (f"(CASE WHEN {x} < {TAIL_SPLIT!r} THEN exp(-{x} * {x} / 2) * "
+            f"{_horner_sql(x, TAIL_NUMERATOR)} / {_horner_sql(x, TAIL_DENOMINATOR)} "
+            f"WHEN {x} < {TAIL_END!r} THEN exp(-{x} * {x} / 2) / {fraction} / {SQRT_TWO_PI!r} "
+            f"WHEN {x} >= {TAIL_END!r} THEN 0.0 END)")
+
+
+def two_sided_p_sql(z: str) -> str:
+    """SQL for 2 Q(|z|)."""
+    return f"(2.0 * {upper_tail_sql(f'abs({z})')})"
+
+
+def two_arm_test_sql(source: str, keys: str, alpha: float = 0.05, power: float = 0.80,
+                     srm_threshold: float = SRM_THRESHOLD) -> str:
+    """SQL selecting every statistic of the two-arm test from a relation with
+    columns ``keys``, ``nA``, ``xA``, ``nB``, ``xB``."""
+    za = normal_quantile(1 - alpha / 2)
+    zb = normal_quantile(power)
+    return f"""
+SELECT {keys}, nA, nB, xA, xB, crA, crB,
+  crB - crA AS d,
+  crB / NULLIF(crA, 0) - 1 AS rel,
+  CASE WHEN ok THEN (crB - crA) - {za!r} * sqrt(crA * (1 - crA) / nA + crB * (1 - crB) / nB) END AS ci_low,
+  CASE WHEN ok THEN (crB - crA) + {za!r} * sqrt(crA * (1 - crA) / nA + crB * (1 - crB) / nB) END AS ci_high,
+  CASE WHEN ok THEN {za + zb!r} * sqrt(2 * crA * (1 - crA) / nA) END AS mde,
+  CASE WHEN ok THEN (crA - crB) / NULLIF(sqrt(q * (1 - q) * (1.0 / nA + 1.0 / nB)), 0) END AS z,
+  abs(nA - nB) / NULLIF(sqrt(nA + nB), 0) AS srm_stat,
+  {alpha!r}::DOUBLE AS alpha, {srm_threshold!r}::DOUBLE AS srm_threshold
+FROM (
+  SELECT *, (crA BETWEEN 0 AND 1) AND (crB BETWEEN 0 AND 1) AS ok,
+         (xA + xB) / NULLIF(nA + nB, 0) AS q
+  FROM (SELECT {keys}, nA, nB, xA, xB,
+               xA::DOUBLE / NULLIF(nA, 0) AS crA, xB::DOUBLE / NULLIF(nB, 0) AS crB
+        FROM {source}) r0) r1"""
+
+
+def ab_result_sql(stats: str, date_from: str = "NULL", date_to: str = "NULL") -> str:
+    """SQL shaping :func:`two_arm_test_sql` output into the A/B test's columns."""
+    p = two_sided_p_sql("z")
+    srm = two_sided_p_sql("srm_stat")
+    return f"""
+SELECT level, nA::BIGINT AS population_A, nB::BIGINT AS population_B,
+  xA::BIGINT AS conversions_A, xB::BIGINT AS conversions_B, crA AS cr_A, crB AS cr_B,
+  d AS absolute_uplift, rel AS relative_uplift, ci_low, ci_high, mde,
+  abs(d) < mde AS underpowered, z AS z_stat, {p} AS p_value, {p} < alpha AS significant,
+  alpha, {srm} < srm_threshold AS srm_detected, {srm} AS srm_p_value,
+  CAST({date_from} AS DATE) AS date_from, CAST({date_to} AS DATE) AS date_to
+FROM ({stats}) st"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelspark.functions.arms import user_variant
+from funnelspark.functions.arms import USER_VARIANT_SQL, user_variant
 
 PURCHASE = "purchase"
 
@@ -76,3 +76,38 @@ def multi_event_users(events: DataFrame, n: int = 5) -> DataFrame:
                    F.concat(F.col("_types"), F.array(F.lit(None).cast("string")))
                    ).otherwise(F.col("_types"))
     return chosen.select("user_id", types.alias("event_types"))
+
+
+# -- reference SQL: what each report returns, stated over the raw table -------
+_FIRST_PURCHASES_SQL = """
+SELECT user_id, MIN(event_time) AS t0 FROM store_events
+WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id"""
+
+FIRST_PURCHASE_SQL = f"""
+SELECT user_id, {USER_VARIANT_SQL} AS variant_user, t0 AS first_purchase_time
+FROM ({_FIRST_PURCHASES_SQL}) f"""
+
+EVENTS_AFTER_PURCHASE_SQL = f"""
+SELECT f.user_id, CASE WHEN f.user_id % 2 = 0 THEN 'A' ELSE 'B' END AS variant_user,
+  COUNT(e.event_type)::BIGINT AS events_after_purchase
+FROM ({_FIRST_PURCHASES_SQL}) f
+LEFT JOIN store_events e ON e.user_id = f.user_id AND e.event_time > f.t0
+GROUP BY f.user_id"""
+
+REENGAGEMENT_SQL = f"""
+WITH r AS (
+  SELECT f.user_id, EXISTS (SELECT 1 FROM store_events e WHERE e.user_id = f.user_id
+                            AND e.event_type IS NOT NULL AND e.event_time > f.t0) AS came_back
+  FROM ({_FIRST_PURCHASES_SQL}) f)
+SELECT {USER_VARIANT_SQL} AS variant_user, COUNT(*)::BIGINT AS converters,
+  COUNT(*) FILTER (WHERE came_back)::BIGINT AS returned,
+  COUNT(*) FILTER (WHERE came_back)::DOUBLE / COUNT(*) AS return_rate
+FROM r GROUP BY 1"""
+
+MULTI_EVENT_USERS_SQL = """
+WITH t AS (
+  SELECT user_id, list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS types,
+         bool_or(event_type IS NULL) AS has_null, COUNT(DISTINCT event_type) AS kinds
+  FROM store_events WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, CASE WHEN has_null THEN list_append(types, NULL) ELSE types END AS event_types
+FROM t WHERE kinds > 1 ORDER BY user_id LIMIT 5"""

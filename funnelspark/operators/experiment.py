@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig, Level
+from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL
 from funnelspark.functions.stats import (
-    TestSettings, cohens_h, normal_quantile, normal_upper_tail, power_at, rate,
-    rates_valid, two_proportion_test,
+    TestSettings, ab_result_sql, cohens_h, normal_quantile, normal_upper_tail, power_at, rate,
+    rates_valid, two_arm_test_sql, two_proportion_test, two_sided_p_sql, upper_tail_sql,
 )
 from funnelspark.operators.funnel import arm_totals, funnel_daily, funnel_unit
 from funnelspark.operators.staging import check_date_window
@@ -254,3 +255,122 @@ def grouped_two_arm_test(counts: DataFrame, keys: list[str], settings: TestSetti
         arm("A", "population").alias("population_A"), arm("B", "population").alias("population_B"),
         arm("A", "conversions").alias("conversions_A"), arm("B", "conversions").alias("conversions_B"))
     return _with_statistics(pairs, settings, keys)
+
+
+# -- reference SQL: what each test returns, stated over the raw tables --------
+def _daily_groups_sql(conversion_type: str = "purchase", where: str = "") -> str:
+    return f"""
+SELECT user_id, user_session, CAST(event_time AS DATE) AS event_date,
+  {USER_VARIANT_SQL} AS variant_user, {SESSION_VARIANT_SQL} AS variant_session,
+  MAX(CASE WHEN event_type = '{conversion_type}' THEN 1 ELSE 0 END) AS conv
+FROM store_events {where} GROUP BY 1, 2, 3, 4, 5"""
+
+
+def _pairs_from_groups_sql(groups: str) -> str:
+    return f"""
+WITH g AS ({groups}),
+arms AS (
+  SELECT 'users' AS level, variant_user AS variant, COUNT(DISTINCT user_id) AS n, SUM(conv) AS x
+  FROM g GROUP BY variant_user
+  UNION ALL
+  SELECT 'sessions', variant_session, COUNT(DISTINCT user_session), SUM(conv)
+  FROM g GROUP BY variant_session)
+SELECT level, MAX(n) FILTER (WHERE variant = 'A') AS nA, MAX(n) FILTER (WHERE variant = 'B') AS nB,
+  MAX(x) FILTER (WHERE variant = 'A') AS xA, MAX(x) FILTER (WHERE variant = 'B') AS xB
+FROM arms GROUP BY level"""
+
+
+AB_TEST_SQL = ab_result_sql(two_arm_test_sql(f"({_pairs_from_groups_sql(_daily_groups_sql())})", "level"))
+
+_WINDOW = "WHERE CAST(event_time AS DATE) BETWEEN DATE '2025-10-15' AND DATE '2025-11-14'"
+AB_TEST_DATE_WINDOW_SQL = ab_result_sql(
+    two_arm_test_sql(f"({_pairs_from_groups_sql(_daily_groups_sql(where=_WINDOW))})", "level"),
+    "DATE '2025-10-15'", "DATE '2025-11-14'")
+
+AB_TEST_CONFIGURED_SQL = ab_result_sql(
+    two_arm_test_sql(f"({_pairs_from_groups_sql(_daily_groups_sql('cart'))})", "level", alpha=0.01))
+
+AB_TEST_FROM_FLAGS_SQL = ab_result_sql(two_arm_test_sql(f"""(
+WITH arms AS (
+  SELECT 'users' AS level, variant_user AS variant, COUNT(DISTINCT user_id) AS n, SUM(purchased) AS x
+  FROM daily_flags GROUP BY variant_user
+  UNION ALL
+  SELECT 'sessions', variant_session, COUNT(DISTINCT user_session), SUM(purchased)
+  FROM daily_flags GROUP BY variant_session)
+SELECT level, MAX(n) FILTER (WHERE variant = 'A') AS nA, MAX(n) FILTER (WHERE variant = 'B') AS nB,
+  MAX(x) FILTER (WHERE variant = 'A') AS xA, MAX(x) FILTER (WHERE variant = 'B') AS xB
+FROM arms GROUP BY level)""", "level"))
+
+_UNIT_PAIRS_SQL = f"""(
+WITH e AS (SELECT user_id, user_session, {USER_VARIANT_SQL} AS vu, {SESSION_VARIANT_SQL} AS vs,
+                  event_type = 'purchase' AS bought FROM store_events),
+arms AS (
+  SELECT 'users' AS level, vu AS variant, COUNT(DISTINCT user_id) AS n,
+    COUNT(DISTINCT user_id) FILTER (WHERE bought)
+      + MAX(CASE WHEN user_id IS NULL AND bought THEN 1 ELSE 0 END) AS x
+  FROM e GROUP BY vu
+  UNION ALL
+  SELECT 'sessions', vs, COUNT(DISTINCT user_session),
+    COUNT(DISTINCT user_session) FILTER (WHERE bought)
+      + MAX(CASE WHEN user_session IS NULL AND bought THEN 1 ELSE 0 END)
+  FROM e GROUP BY vs)
+SELECT level, MAX(n) FILTER (WHERE variant = 'A') AS nA, MAX(n) FILTER (WHERE variant = 'B') AS nB,
+  MAX(x) FILTER (WHERE variant = 'A') AS xA, MAX(x) FILTER (WHERE variant = 'B') AS xB
+FROM arms GROUP BY level)"""
+
+AB_TEST_UNITS_SQL = ab_result_sql(two_arm_test_sql(_UNIT_PAIRS_SQL, "level"))
+
+AB_TEST_UNIT_GRAIN_SQL = f"""
+SELECT level, population_A, population_B, conversions_A, conversions_B, cr_A, cr_B,
+  absolute_uplift, relative_uplift, z_stat, p_value, significant
+FROM ({ab_result_sql(two_arm_test_sql(_UNIT_PAIRS_SQL, "level", alpha=0.01))}) r"""
+
+AB_SUMMARY_SQL = f"""
+WITH p AS {_UNIT_PAIRS_SQL},
+r AS (SELECT level, nA, nB, xA, xB, xA::DOUBLE / NULLIF(nA, 0) AS rA, xB::DOUBLE / NULLIF(nB, 0) AS rB FROM p)
+SELECT level, 'A (Control)' AS variant_label, nA::BIGINT AS units, xA::BIGINT AS conversions,
+  printf('%.3f%%', rA * 100) AS conversion_rate, rB / NULLIF(rA, 0) - 1 AS uplift FROM r
+UNION ALL
+SELECT level, 'B (Treatment)', nB::BIGINT, xB::BIGINT, printf('%.3f%%', rB * 100), rB / NULLIF(rA, 0) - 1 FROM r"""
+
+_REPORTED_PAIRS_SQL = """(
+SELECT experiment_id, level,
+  COUNT(*) FILTER (WHERE variant = 'A') = 1 AND COUNT(*) FILTER (WHERE variant = 'B') = 1
+    AND COUNT(*) = 2 AS valid,
+  MAX(population) FILTER (WHERE variant = 'A') AS nA, MAX(population) FILTER (WHERE variant = 'B') AS nB,
+  MAX(conversions) FILTER (WHERE variant = 'A') AS xA, MAX(conversions) FILTER (WHERE variant = 'B') AS xB
+FROM (SELECT DISTINCT experiment_id, level, variant, population, conversions FROM arm_counts) d
+GROUP BY experiment_id, level)"""
+
+_EXPERIMENT_P = two_sided_p_sql("z")
+_EXPERIMENT_SRM = two_sided_p_sql("srm_stat")
+EXPERIMENT_STATS_SQL = f"""
+SELECT v.experiment_id, v.level, v.valid,
+  CASE WHEN v.valid THEN nA END AS population_A, CASE WHEN v.valid THEN nB END AS population_B,
+  CASE WHEN v.valid THEN xA END AS conversions_A, CASE WHEN v.valid THEN xB END AS conversions_B,
+  CASE WHEN v.valid THEN crA END AS cr_A, CASE WHEN v.valid THEN crB END AS cr_B,
+  CASE WHEN v.valid THEN d END AS absolute_uplift, CASE WHEN v.valid THEN rel END AS relative_uplift,
+  CASE WHEN v.valid THEN ci_low END AS ci_low, CASE WHEN v.valid THEN ci_high END AS ci_high,
+  CASE WHEN v.valid THEN mde END AS mde, CASE WHEN v.valid THEN abs(d) < mde END AS underpowered,
+  CASE WHEN v.valid THEN z END AS z_stat, CASE WHEN v.valid THEN {_EXPERIMENT_P} END AS p_value,
+  CASE WHEN v.valid THEN {_EXPERIMENT_P} < alpha END AS significant,
+  CASE WHEN v.valid THEN {_EXPERIMENT_SRM} < srm_threshold END AS srm_detected,
+  CASE WHEN v.valid THEN {_EXPERIMENT_SRM} END AS srm_p_value
+FROM ({two_arm_test_sql(_REPORTED_PAIRS_SQL, "experiment_id, level, valid")}) v"""
+
+_ZA = normal_quantile(0.975)
+POWER_ANALYSIS_SQL = f"""
+WITH r AS (
+  SELECT experiment_id, level, valid, nA, nB, xA::DOUBLE / NULLIF(nA, 0) AS crA, xB::DOUBLE / NULLIF(nB, 0) AS crB
+  FROM {_REPORTED_PAIRS_SQL} p),
+h AS (
+  SELECT experiment_id, level, nA, nB,
+    CASE WHEN valid AND crA BETWEEN 0 AND 1 AND crB BETWEEN 0 AND 1
+         THEN 2 * asin(sqrt(crB)) - 2 * asin(sqrt(crA)) END AS cohens_h
+  FROM r),
+k AS (SELECT experiment_id, level, cohens_h, abs(cohens_h) * sqrt(nA * nB / NULLIF(nA + nB, 0)) AS k FROM h),
+t AS (SELECT experiment_id, level, cohens_h, {_ZA!r} - k AS lo, {_ZA!r} + k AS hi FROM k)
+SELECT experiment_id, level, cohens_h,
+  (CASE WHEN lo >= 0 THEN {upper_tail_sql('lo')} ELSE 1 - {upper_tail_sql('(-lo)')} END)
+  + {upper_tail_sql('hi')} AS power
+FROM t"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, LEVELS, SESSIONS, USERS, ABConfig, Level
-from funnelspark.functions.arms import event_day, is_event
+from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, event_day, is_event
 from funnelspark.functions.stats import rate
 
 # Funnel flag columns and the raw event type that sets each.
@@ -145,8 +145,57 @@ def variant_counts(events: DataFrame, config: ABConfig = DEFAULT_CONFIG,
     return parts[0].unionByName(parts[1])
 
 
-__all__ = [
-    "FLAG_COLUMNS", "FLAG_TYPES", "USERS", "SESSIONS", "arm_totals", "conversion_by_arm",
-    "conversion_session", "conversion_user", "funnel_daily", "funnel_session", "funnel_steps",
-    "funnel_unit", "funnel_user", "variant_counts",
-]
+# -- reference SQL: what each funnel table returns, stated over the raw table --
+_FLAGS_SQL = """MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END)::INT AS viewed,
+  MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END)::INT AS added_to_cart,
+  MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END)::INT AS purchased,
+  COUNT(*)::BIGINT AS total_events"""
+
+FUNNEL_DAILY_SQL = f"""
+SELECT user_id, user_session, CAST(event_time AS DATE) AS event_date,
+  {USER_VARIANT_SQL} AS variant_user, {SESSION_VARIANT_SQL} AS variant_session,
+  {_FLAGS_SQL}
+FROM store_events GROUP BY 1, 2, 3, 4, 5"""
+
+FUNNEL_USER_SQL = f"""
+SELECT user_id, {USER_VARIANT_SQL} AS variant_user, {_FLAGS_SQL}
+FROM store_events GROUP BY 1, 2"""
+
+FUNNEL_SESSION_SQL = f"""
+SELECT user_session, {SESSION_VARIANT_SQL} AS variant_session, {_FLAGS_SQL}
+FROM store_events GROUP BY 1, 2"""
+
+FUNNEL_STEPS_SQL = f"""
+WITH u AS ({FUNNEL_USER_SQL}), s AS ({FUNNEL_SESSION_SQL}),
+t AS (
+  SELECT 'users' AS level, COUNT(*) AS n1, SUM(viewed) AS n2, SUM(added_to_cart) AS n3, SUM(purchased) AS n4 FROM u
+  UNION ALL
+  SELECT 'sessions', COUNT(*), SUM(viewed), SUM(added_to_cart), SUM(purchased) FROM s)
+SELECT level, step_no, step, units::BIGINT AS units, units::DOUBLE / NULLIF(n1, 0) AS share FROM (
+  SELECT level, 1 AS step_no, CASE WHEN level = 'users' THEN 'Total Users' ELSE 'Total Sessions' END AS step,
+         n1 AS units, n1 FROM t
+  UNION ALL SELECT level, 2, 'Viewed Listing', n2, n1 FROM t
+  UNION ALL SELECT level, 3, 'Added to Cart', n3, n1 FROM t
+  UNION ALL SELECT level, 4, 'Purchased Item', n4, n1 FROM t) x"""
+
+CONVERSION_USER_SQL = f"""
+SELECT variant_user, COUNT(user_id)::BIGINT AS users, SUM(purchased)::BIGINT AS conversions,
+  SUM(purchased)::DOUBLE / NULLIF(COUNT(user_id), 0) AS user_conversion_rate,
+  SUM(purchased)::DOUBLE / NULLIF(SUM(viewed), 0) AS view_conversion_rate
+FROM ({FUNNEL_USER_SQL}) f GROUP BY variant_user"""
+
+CONVERSION_SESSION_SQL = f"""
+SELECT variant_session, COUNT(user_session)::BIGINT AS user_sessions, SUM(purchased)::BIGINT AS conversions,
+  SUM(purchased)::DOUBLE / NULLIF(COUNT(user_session), 0) AS session_conversion_rate,
+  SUM(purchased)::DOUBLE / NULLIF(SUM(viewed), 0) AS view_conversion_rate
+FROM ({FUNNEL_SESSION_SQL}) f GROUP BY variant_session"""
+
+VARIANT_COUNTS_SQL = f"""
+WITH g AS ({FUNNEL_DAILY_SQL})
+SELECT level, variant, population::BIGINT AS population, conversions::BIGINT AS conversions,
+  conversions::DOUBLE / NULLIF(population, 0) AS conversion_rate FROM (
+  SELECT 'users' AS level, variant_user AS variant, COUNT(DISTINCT user_id) AS population,
+         SUM(purchased) AS conversions FROM g GROUP BY variant_user
+  UNION ALL
+  SELECT 'sessions', variant_session, COUNT(DISTINCT user_session), SUM(purchased)
+  FROM g GROUP BY variant_session) x"""

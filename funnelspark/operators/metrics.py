@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelspark.functions.arms import event_day, session_variant, user_variant
+from funnelspark.functions.arms import USER_VARIANT_SQL, event_day, session_variant, user_variant
 
 VIEW, PURCHASE = "view", "purchase"
 
@@ -128,3 +128,55 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10000) ->
             .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
             .select("variant_session", "sessions", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90")))
+
+
+# -- reference SQL: what each metric returns, stated over the raw table --------
+TOTAL_EVENTS_SQL = "SELECT COUNT(*)::BIGINT AS total_events FROM store_events"
+
+DAILY_EVENTS_SQL = """
+SELECT CAST(event_time AS DATE) AS day, COUNT(*)::BIGINT AS events
+FROM store_events GROUP BY 1 ORDER BY 1"""
+
+EVENT_CONVERSION_SQL = f"""
+SELECT {USER_VARIANT_SQL} AS variant_user,
+  100.0::DOUBLE * COUNT(*) FILTER (WHERE event_type = 'purchase')
+    / NULLIF(COUNT(*) FILTER (WHERE event_type = 'view'), 0) AS conversion_rate
+FROM store_events GROUP BY 1"""
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT event_type, COUNT(*)::BIGINT AS events FROM store_events
+GROUP BY 1 ORDER BY events DESC, event_type NULLS FIRST"""
+
+DAILY_EVENT_CONVERSION_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, {USER_VARIANT_SQL} AS variant_user,
+  100.0::DOUBLE * COUNT(*) FILTER (WHERE event_type = 'purchase')
+    / NULLIF(COUNT(*) FILTER (WHERE event_type = 'view'), 0) AS conversion_rate
+FROM store_events GROUP BY 1, 2 ORDER BY 1, 2"""
+
+VARIANT_SERIES_SQL = f"""
+SELECT day,
+  100.0::DOUBLE * COUNT(*) FILTER (WHERE event_type = 'purchase' AND v = 'A')
+    / NULLIF(COUNT(*) FILTER (WHERE event_type = 'view' AND v = 'A'), 0) AS "A",
+  100.0::DOUBLE * COUNT(*) FILTER (WHERE event_type = 'purchase' AND v = 'B')
+    / NULLIF(COUNT(*) FILTER (WHERE event_type = 'view' AND v = 'B'), 0) AS "B"
+FROM (SELECT CAST(event_time AS DATE) AS day, event_type, {USER_VARIANT_SQL} AS v FROM store_events) e
+GROUP BY day ORDER BY day"""
+
+TOP_BRANDS_BY_EVENTS_SQL = """
+SELECT brand, COUNT(*)::BIGINT AS interactions FROM store_events WHERE brand IS NOT NULL
+GROUP BY brand ORDER BY interactions DESC, brand LIMIT 5"""
+
+TOP_BRANDS_BY_PURCHASES_SQL = """
+SELECT brand, COUNT(*)::BIGINT AS purchases FROM store_events
+WHERE brand IS NOT NULL AND event_type = 'purchase'
+GROUP BY brand ORDER BY purchases DESC, brand LIMIT 5"""
+
+TRACKING_CONSISTENCY_SQL = f"""
+WITH e AS (SELECT event_type, {USER_VARIANT_SQL} AS v FROM store_events),
+t AS (SELECT COUNT(*) FILTER (WHERE v = 'A') AS ta, COUNT(*) FILTER (WHERE v = 'B') AS tb FROM e),
+c AS (SELECT event_type, COUNT(*) FILTER (WHERE v = 'A')::BIGINT AS events_A,
+             COUNT(*) FILTER (WHERE v = 'B')::BIGINT AS events_B FROM e GROUP BY event_type)
+SELECT event_type, events_A, events_B,
+  events_A::DOUBLE / NULLIF(ta, 0) AS share_A, events_B::DOUBLE / NULLIF(tb, 0) AS share_B,
+  events_B::DOUBLE / NULLIF(tb, 0) - events_A::DOUBLE / NULLIF(ta, 0) AS share_diff
+FROM c, t"""

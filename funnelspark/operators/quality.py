@@ -199,3 +199,41 @@ def check_expression(df: DataFrame, checks: tuple[tuple[str, str], ...] = DAILY_
                      for i, (name, _) in enumerate(checks)])
     return (packed.select(F.inline(rows))
             .select("check", "failures", (F.col("failures") == 0).alias("passed")))
+
+
+# -- reference SQL: what each check returns, stated over the raw tables -------
+_RAW_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "category_code", "brand",
+                "price", "user_id", "user_session", "user_agent", "chunk_no")
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i} AS ordinal, '{c}' AS \"column\", COUNT(*) FILTER (WHERE {c} IS NULL)::BIGINT AS failures"
+    f" FROM store_events" for i, c in enumerate(_RAW_COLUMNS))
+CHECK_NOT_NULL_SQL = (f"SELECT \"column\", failures, failures = 0 AS passed FROM ({CHECK_NOT_NULL_SQL}) c"
+                      " ORDER BY ordinal")
+
+CHECK_UNIQUE_SQL = """
+WITH u AS (SELECT DISTINCT user_id, CASE WHEN user_id % 2 = 0 THEN 'A' ELSE 'B' END AS v FROM store_events),
+s AS (SELECT DISTINCT user_session, CASE WHEN right(user_session, 1) IN
+        ('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E') THEN 'A' ELSE 'B' END AS v FROM store_events),
+b AS (SELECT DISTINCT user_id, user_session, brand, category_code FROM store_events),
+r AS (
+  SELECT 'fct_funnel_user' AS model, 'user_id' AS "column",
+    (SELECT COUNT(*) FROM (SELECT user_id FROM u WHERE user_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) x) AS failures
+  UNION ALL
+  SELECT 'fct_funnel_session', 'user_session',
+    (SELECT COUNT(*) FROM (SELECT user_session FROM s WHERE user_session IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) x)
+  UNION ALL
+  SELECT 'segments', 'brand',
+    (SELECT COUNT(*) FROM (SELECT brand FROM b WHERE brand IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) x))
+SELECT model, "column", failures::BIGINT AS failures, failures = 0 AS passed FROM r"""
+
+CHECK_EXPRESSION_SQL = """
+WITH c AS (
+  SELECT 'variant_user_in_ab' AS "check",
+         COUNT(*) FILTER (WHERE NOT (variant_user IN ('A', 'B'))) AS failures FROM daily_flags
+  UNION ALL SELECT 'variant_session_in_ab', COUNT(*) FILTER (WHERE NOT (variant_session IN ('A', 'B'))) FROM daily_flags
+  UNION ALL SELECT 'viewed_01', COUNT(*) FILTER (WHERE NOT (viewed IN (0, 1))) FROM daily_flags
+  UNION ALL SELECT 'added_to_cart_01', COUNT(*) FILTER (WHERE NOT (added_to_cart IN (0, 1))) FROM daily_flags
+  UNION ALL SELECT 'purchased_01', COUNT(*) FILTER (WHERE NOT (purchased IN (0, 1))) FROM daily_flags
+  UNION ALL SELECT 'total_events_positive', COUNT(*) FILTER (WHERE NOT (total_events >= 1)) FROM daily_flags)
+SELECT "check", failures::BIGINT AS failures, failures = 0 AS passed FROM c"""

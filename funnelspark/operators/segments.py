@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig, Level
-from funnelspark.functions.arms import is_event, session_variant, user_variant
-from funnelspark.functions.stats import TestSettings, bonferroni, rate, srm_p_value
+from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, is_event, session_variant, user_variant
+from funnelspark.functions.stats import TestSettings, bonferroni, rate, srm_p_value, two_sided_p_sql
 from funnelspark.operators.experiment import grouped_two_arm_test
 from funnelspark.operators.funnel import funnel_unit
 
@@ -192,3 +192,109 @@ def device_ab_test(events: DataFrame, rules: DataFrame, alpha: float = 0.05) ->
     counts = _session_segment_counts(with_device(events, rules), F.col("device"))
     return (segment_significance_test(counts, alpha)
             .withColumnRenamed("segment", "device"))
+
+
+# -- reference SQL: what each segment report returns, stated over the raw tables --
+SEGMENT_BRIDGE_SQL = "SELECT DISTINCT user_id, user_session, brand, category_code FROM store_events"
+
+
+def _segment_conversion_sql(unit: str, variant_sql: str, variant: str, segment: str, count_name: str) -> str:
+    return f"""
+WITH f AS (
+  SELECT {unit}, {variant_sql} AS {variant},
+         MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
+  FROM store_events GROUP BY 1, 2),
+b AS ({SEGMENT_BRIDGE_SQL})
+SELECT b.{segment} AS segment, f.{variant}, COUNT(DISTINCT f.{unit})::BIGINT AS {count_name},
+  SUM(f.purchased)::BIGINT AS conversions,
+  SUM(f.purchased)::DOUBLE / COUNT(DISTINCT f.{unit}) AS conversion_rate
+FROM f JOIN b ON f.{unit} = b.{unit}
+WHERE b.{segment} IS NOT NULL GROUP BY 1, 2"""
+
+
+SEGMENT_CONVERSION_USER_SQL = _segment_conversion_sql(
+    "user_id", USER_VARIANT_SQL, "variant_user", "brand", "users")
+SEGMENT_CONVERSION_SESSION_SQL = _segment_conversion_sql(
+    "user_session", SESSION_VARIANT_SQL, "variant_session", "brand", "user_sessions")
+CATEGORY_CONVERSION_SESSION_SQL = _segment_conversion_sql(
+    "user_session", SESSION_VARIANT_SQL, "variant_session", "category_code", "user_sessions")
+
+TOP_SEGMENTS_SQL = f"""
+WITH c AS ({SEGMENT_CONVERSION_SESSION_SQL}),
+top AS (SELECT segment FROM c GROUP BY segment ORDER BY SUM(user_sessions) DESC, segment LIMIT 8)
+SELECT * FROM c WHERE segment IN (SELECT segment FROM top)"""
+
+SEGMENT_PIVOT_SQL = f"""
+SELECT segment, MAX(conversion_rate) FILTER (WHERE variant_session = 'A') AS "A",
+  MAX(conversion_rate) FILTER (WHERE variant_session = 'B') AS "B"
+FROM ({TOP_SEGMENTS_SQL}) t GROUP BY segment"""
+
+BRAND_CONVERSION_USER_UNITS_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, brand FROM store_events WHERE user_id IS NOT NULL AND brand IS NOT NULL),
+buyers AS (SELECT DISTINCT user_id AS buyer FROM store_events WHERE event_type = 'purchase' AND user_id IS NOT NULL)
+SELECT brand AS segment, {USER_VARIANT_SQL} AS variant_user, COUNT(*)::BIGINT AS users,
+  COUNT(buyer)::BIGINT AS conversions, COUNT(buyer)::DOUBLE / COUNT(*) AS conversion_rate
+FROM p LEFT JOIN buyers ON p.user_id = buyers.buyer GROUP BY 1, 2"""
+
+SEGMENT_BALANCE_SQL = f"""
+WITH c AS (
+  SELECT brand AS segment, COUNT(DISTINCT user_id) FILTER (WHERE user_id % 2 = 0) AS a,
+         COUNT(DISTINCT user_id) FILTER (WHERE user_id % 2 <> 0) AS b
+  FROM store_events WHERE brand IS NOT NULL AND user_id IS NOT NULL GROUP BY brand),
+s AS (SELECT segment, a, b, abs(a - b) / NULLIF(sqrt(a + b), 0) AS stat FROM c)
+SELECT segment, a::BIGINT AS users_A, b::BIGINT AS users_B, {two_sided_p_sql('stat')} AS srm_p_value,
+  {two_sided_p_sql('stat')} < 0.01 AS srm_detected
+FROM s"""
+
+
+def _segment_significance_sql(segment_sql: str, name: str) -> str:
+    p = two_sided_p_sql("z")
+    return f"""
+WITH e AS (SELECT *, {segment_sql} AS seg FROM store_events),
+bought AS (SELECT user_session, MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS b
+           FROM store_events WHERE user_session IS NOT NULL GROUP BY user_session),
+pairs AS (SELECT DISTINCT user_session, seg FROM e WHERE user_session IS NOT NULL AND seg IS NOT NULL),
+c AS (
+  SELECT seg, COUNT(*) FILTER (WHERE v = 'A') AS nA, COUNT(*) FILTER (WHERE v = 'B') AS nB,
+         COALESCE(SUM(b) FILTER (WHERE v = 'A'), 0) AS xA, COALESCE(SUM(b) FILTER (WHERE v = 'B'), 0) AS xB
+  FROM (SELECT pairs.*, bought.b, {SESSION_VARIANT_SQL.replace('user_session', 'pairs.user_session')} AS v
+        FROM pairs JOIN bought ON pairs.user_session = bought.user_session) j
+  GROUP BY seg),
+r AS (SELECT *, xA::DOUBLE / NULLIF(nA, 0) AS crA, xB::DOUBLE / NULLIF(nB, 0) AS crB,
+             (xA + xB)::DOUBLE / NULLIF(nA + nB, 0) AS q FROM c),
+z AS (SELECT *, CASE WHEN crA BETWEEN 0 AND 1 AND crB BETWEEN 0 AND 1
+                     THEN (crA - crB) / NULLIF(sqrt(q * (1 - q) * (1.0 / nA + 1.0 / nB)), 0) END AS z FROM r),
+p AS (SELECT *, {p} AS p_value FROM z)
+SELECT seg AS {name}, nA::BIGINT AS sessions_A, nB::BIGINT AS sessions_B, xA::BIGINT AS conversions_A,
+  xB::BIGINT AS conversions_B, z AS z_stat, p_value,
+  least(1.0, p_value * COUNT(p_value) OVER ()) AS p_adjusted,
+  least(1.0, p_value * COUNT(p_value) OVER ()) < 0.05 AS significant
+FROM p"""
+
+
+SEGMENT_SIGNIFICANCE_SQL = _segment_significance_sql("brand", "segment")
+
+_DEVICE_SQL = """COALESCE((SELECT r.label FROM device_rules r
+  WHERE contains(lower(user_agent), lower(r.pattern)) ORDER BY r.rule_no LIMIT 1), 'desktop')"""
+
+DERIVED_SEGMENT_SQL = f"""
+SELECT user_agent, {_DEVICE_SQL} AS device, events
+FROM (SELECT user_agent, COUNT(*)::BIGINT AS events FROM store_events GROUP BY user_agent) a"""
+
+_AGENT_DEVICE_SQL = f"(SELECT DISTINCT user_agent, {_DEVICE_SQL} AS device FROM store_events)"
+
+DEVICE_CONVERSION_SESSION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT e.user_session, m.device FROM store_events e
+  JOIN {_AGENT_DEVICE_SQL} m ON e.user_agent IS NOT DISTINCT FROM m.user_agent
+  WHERE e.user_session IS NOT NULL),
+f AS (SELECT user_session, {SESSION_VARIANT_SQL} AS variant_session,
+             MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
+      FROM store_events GROUP BY 1, 2)
+SELECT d.device AS segment, f.variant_session, COUNT(*)::BIGINT AS user_sessions,
+  SUM(f.purchased)::BIGINT AS conversions, SUM(f.purchased)::DOUBLE / COUNT(*) AS conversion_rate
+FROM d JOIN f ON d.user_session = f.user_session GROUP BY 1, 2"""
+
+DEVICE_AB_TEST_SQL = _segment_significance_sql(
+    "(SELECT m.device FROM " + _AGENT_DEVICE_SQL + " m WHERE m.user_agent IS NOT DISTINCT FROM store_events.user_agent)",
+    "device")

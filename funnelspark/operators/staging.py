@@ -67,3 +67,22 @@ def date_window(df: DataFrame, date_from: dt.date | str | None, date_to: dt.date
         return df
     c = F.col(date_col) if isinstance(date_col, str) else date_col
     return df.filter(c.between(F.lit(lo), F.lit(hi)))
+
+
+# -- reference SQL: the staged table stated over the raw table -----------------
+STAGE_EVENTS_SQL = """
+SELECT user_id, user_session, product_id, event_time, event_type,
+  CASE event_type WHEN 'view' THEN 'view_item' WHEN 'cart' THEN 'add_to_cart'
+                  WHEN 'purchase' THEN 'purchase_item' ELSE event_type END AS event_name,
+  CASE WHEN user_id % 2 = 0 THEN 'A' ELSE 'B' END AS variant_user,
+  CASE WHEN right(user_session, 1) IN ('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E')
+       THEN 'A' ELSE 'B' END AS variant_session,
+  brand, category_code
+FROM store_events"""
+
+SAMPLE_EVENTS_SQL = """
+SELECT * FROM store_events
+ORDER BY user_id NULLS LAST, event_time NULLS LAST, event_type NULLS LAST, product_id NULLS LAST,
+  category_id NULLS LAST, category_code NULLS LAST, brand NULLS LAST, price NULLS LAST,
+  user_session NULLS LAST, user_agent NULLS LAST, chunk_no NULLS LAST
+LIMIT 10"""

@@ -28,7 +28,8 @@ STAGED_SCHEMA = T.StructType([
 ])
 
 # CSV options that make a write and a read of the same folder lossless:
-# RFC 4180 quoting, microsecond times, and distinct spellings of NULL and ''.
+# RFC 4180 quoting, microsecond times, distinct spellings of NULL and '', and
+# no trimming of spaces around values.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -38,6 +39,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -143,3 +143,36 @@ def experiment_counts_result(spark: SparkSession, sink: str) -> DataFrame:
              .select(F.lit(level.name).alias("level"), "variant", "population", "conversions")
              for level in (USERS, SESSIONS)]
     return parts[0].unionByName(parts[1])
+
+
+# -- reference SQL: the streams' final results stated over the raw table ------
+STREAM_DAILY_EVENTS_SQL = """
+SELECT CAST(event_time AS DATE) AS day, COUNT(*)::BIGINT AS events FROM store_events GROUP BY 1 ORDER BY 1"""
+
+STREAM_DEDUP_EVENTS_SQL = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+  user_session, user_agent, MIN(chunk_no) AS chunk_no
+FROM store_events GROUP BY ALL"""
+
+STREAM_FUNNEL_SESSION_SQL = """
+SELECT user_session,
+  CASE WHEN right(user_session, 1) IN ('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E')
+       THEN 'A' ELSE 'B' END AS variant_session,
+  MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END)::INT AS viewed,
+  MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END)::INT AS added_to_cart,
+  MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END)::INT AS purchased,
+  COUNT(*)::BIGINT AS total_events
+FROM store_events GROUP BY 1, 2"""
+
+STREAM_EXPERIMENT_COUNTS_SQL = """
+WITH g AS (
+  SELECT user_id, user_session, CAST(event_time AS DATE) AS d,
+    CASE WHEN user_id % 2 = 0 THEN 'A' ELSE 'B' END AS vu,
+    CASE WHEN right(user_session, 1) IN ('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E')
+         THEN 'A' ELSE 'B' END AS vs,
+    MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS conv
+  FROM store_events GROUP BY 1, 2, 3, 4, 5)
+SELECT 'users' AS level, vu AS variant, COUNT(DISTINCT user_id)::BIGINT AS population,
+  SUM(conv)::BIGINT AS conversions FROM g GROUP BY vu
+UNION ALL
+SELECT 'sessions', vs, COUNT(DISTINCT user_session)::BIGINT, SUM(conv)::BIGINT FROM g GROUP BY vs"""
