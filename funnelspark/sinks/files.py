@@ -28,14 +28,13 @@ STAGED_SCHEMA = T.StructType([
 ])
 
 # CSV options that make a write and a read of the same folder lossless:
-# RFC 4180 quoting, microsecond times, distinct spellings of NULL and '', and
-# no trimming of spaces around values.
+# RFC 4180 quoting, microsecond times, NULL as an empty field (while '' is
+# written and read back as "" by default), and no trimming of spaces.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
     "multiLine": "true",
@@ -55,9 +54,17 @@ def write_csv(df: DataFrame, path: str, min_files: int = 2) -> None:
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# On read, the parser hands an unquoted empty field over as ``nullValue`` and a
+# quoted one ("") as ``emptyValue``; Spark then turns values equal to
+# ``nullValue`` into NULL. A control character that written data never holds
+# unquoted keeps '' and NULL apart.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = STAGED_SCHEMA) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with an explicit schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL)
+            .option("emptyValue", "").option("mode", "FAILFAST")
             .option("enforceSchema", "false").csv(path))
 
 
