@@ -88,17 +88,16 @@ def top_brands_by_purchases(events: DataFrame, n: int = 5) -> DataFrame:
 def tracking_consistency(events: DataFrame) -> DataFrame:
     """Mix of event types per user arm and the difference of shares.
 
-    The arm totals are scalar subqueries, so no window gathers the rows into
-    one partition and no cross join is planned.
+    The arm totals are scalar subqueries over the per-type counts, so the
+    events are scanned once, no window gathers rows into one partition and
+    no cross join is planned.
     """
     arm = user_variant(F.col("user_id"))
     per_type = events.groupBy("event_type").agg(
         F.count_if(arm == "A").cast("long").alias("events_A"),
         F.count_if(arm == "B").cast("long").alias("events_B"))
-    totals = events.agg(F.count_if(arm == "A").cast("double").alias("a"),
-                        F.count_if(arm == "B").cast("double").alias("b"))
-    total_a = totals.select("a").scalar()
-    total_b = totals.select("b").scalar()
+    total_a = per_type.select(F.sum("events_A").cast("double")).scalar()
+    total_b = per_type.select(F.sum("events_B").cast("double")).scalar()
     share_a = F.try_divide(F.col("events_A").cast("double"), total_a)
     share_b = F.try_divide(F.col("events_B").cast("double"), total_b)
     return per_type.select("event_type", "events_A", "events_B", share_a.alias("share_A"),

@@ -3,21 +3,24 @@
 The bridge links units to segments (brand, category, device). Joining a
 unit funnel to the raw bridge multiplies conversions by the number of
 bridge tuples, and the reports keep that counting on purpose. Instead of
-joining the full bridge, every analysis first reduces it to one row per
-(unit, segment) with the number of tuples, which gives the same sums with
-a far smaller join input.
+a join, every analysis reduces the events in one scan to one row per
+(unit, segment) with its number of tuples and conversion flag, and takes
+the unit's flag as a window maximum over its (few) segment rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, is_event, session_variant, user_variant
 from funnelspark.functions.stats import TestSettings, bonferroni, rate, srm_p_value, two_sided_p_sql
 from funnelspark.operators.experiment import grouped_two_arm_test
-from funnelspark.operators.funnel import funnel_unit
+from funnelspark.operators.funnel import FLAG_TYPES
+
+# The raw event type behind each conversion flag.
+FLAG_EVENT = dict(FLAG_TYPES)
 
 BRIDGE_COLUMNS = ("user_id", "user_session", "brand", "category_code")
 
@@ -32,11 +35,23 @@ def segment_bridge(events: DataFrame) -> DataFrame:
     return events.select(*BRIDGE_COLUMNS).distinct()
 
 
-def _unit_segments(bridge: DataFrame, level: Level, segment_col: str) -> DataFrame:
-    """One row per (unit, segment) with non-NULL ids, and its number of bridge tuples."""
-    return (bridge.filter(F.col(level.id_col).isNotNull() & F.col(segment_col).isNotNull())
-            .groupBy(level.id_col, F.col(segment_col).alias("segment"))
-            .agg(F.count(F.lit(1)).alias("_tuples")))
+def _unit_segment_rows(events: DataFrame, level: Level, segment_col: str,
+                       config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per (unit, segment) with its bridge tuples and the unit's conversion flag.
+
+    One scan: the bridge tuples carry a purchase flag, each (unit, segment)
+    counts its tuples, and the unit's own flag (a purchase of any segment,
+    rows without a segment included) is a window maximum over that unit's
+    segment rows, whose number is bounded by the number of segments.
+    """
+    conv = FLAG_EVENT[config.conversion_col]
+    tuples = events.groupBy(*BRIDGE_COLUMNS).agg(F.max(is_event(conv)).alias("_conv"))
+    per_pair = (tuples.filter(F.col(level.id_col).isNotNull())
+                .groupBy(level.id_col, F.col(segment_col).alias("segment"))
+                .agg(F.count(F.lit(1)).alias("_tuples"), F.max("_conv").alias("_conv")))
+    unit_flag = F.max("_conv").over(Window.partitionBy(level.id_col))
+    return (per_pair.select("*", unit_flag.alias("_unit_conv"))
+            .filter(F.col("segment").isNotNull()))
 
 
 def segment_conversion(events: DataFrame, level: Level, segment_col: str = "brand",
@@ -44,19 +59,17 @@ def segment_conversion(events: DataFrame, level: Level, segment_col: str = "bran
     """Units, conversions and rate per segment and arm.
 
     With ``counting='rows'`` a converting unit counts once per bridge tuple
-    of the segment, as an inner join of the funnel to the bridge gives, so
-    rates can exceed 1; ``'units'`` counts it once. A purchase of anything
-    counts for every segment the unit touched.
+    of the segment, as an inner join of the unit funnel to the bridge
+    gives, so rates can exceed 1; ``'units'`` counts it once. A purchase of
+    anything counts for every segment the unit touched.
     """
     unit_label = "users" if level.id_col == config.user_id_col else "user_sessions"
-    pairs = _unit_segments(segment_bridge(events), level, segment_col)
-    funnel = funnel_unit(events, level, config).select(level.id_col, level.variant_col,
-                                                       F.col(config.conversion_col).alias("_conv"))
-    joined = pairs.join(funnel, level.id_col, "inner")
+    assign = config.user_assignment if level.id_col == config.user_id_col else config.session_assignment
+    rows = _unit_segment_rows(events, level, segment_col, config)
     weight = F.col("_tuples") if counting == "rows" else F.lit(1)
-    return (joined.groupBy("segment", level.variant_col)
+    return (rows.groupBy("segment", assign(F.col(level.id_col)).alias(level.variant_col))
             .agg(F.count(F.lit(1)).alias(unit_label),
-                 F.sum(F.col("_conv") * weight).cast("long").alias("conversions"))
+                 F.sum(F.col("_unit_conv") * weight).cast("long").alias("conversions"))
             .select("segment", level.variant_col, unit_label, "conversions",
                     rate(F.col("conversions"), F.col(unit_label)).alias("conversion_rate")))
 
@@ -101,14 +114,18 @@ def segment_balance(events: DataFrame, segment_col: str = "brand",
 
 
 def _session_segment_counts(events: DataFrame, segment: Column) -> DataFrame:
-    """Per segment and session arm: sessions with a row of the segment, and how many purchased."""
-    sessions = (events.filter(F.col("user_session").isNotNull())
-                .groupBy("user_session").agg(F.max(is_event("purchase")).alias("_bought")))
+    """Per segment and session arm: sessions with a row of the segment, and how many purchased.
+
+    One scan: (session, segment) rows with a purchase flag, rows without a
+    segment kept so that their purchases count; the session's flag is a
+    window maximum over its segment rows.
+    """
     pairs = (events.filter(F.col("user_session").isNotNull())
-             .select("user_session", segment.alias("segment"))
-             .filter(F.col("segment").isNotNull()).distinct())
-    joined = pairs.join(sessions, "user_session", "inner")
-    return (joined.groupBy("segment", session_variant(F.col("user_session")).alias("variant"))
+             .groupBy("user_session", segment.alias("segment"))
+             .agg(F.max(is_event("purchase")).alias("_b")))
+    bought = F.max("_b").over(Window.partitionBy("user_session"))
+    flagged = pairs.select("*", bought.alias("_bought")).filter(F.col("segment").isNotNull())
+    return (flagged.groupBy("segment", session_variant(F.col("user_session")).alias("variant"))
             .agg(F.count(F.lit(1)).alias("population"),
                  F.sum("_bought").cast("long").alias("conversions")))
 
@@ -174,13 +191,12 @@ def device_conversion_session(events: DataFrame, rules: DataFrame,
                               config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sessions, conversions and rate per derived device and session arm."""
     level = config.levels[1]
-    pairs = (with_device(events, rules)
-             .filter(F.col(level.id_col).isNotNull())
-             .select(level.id_col, F.col("device").alias("segment")).distinct())
-    funnel = funnel_unit(events, level, config).select(level.id_col, level.variant_col,
-                                                       F.col(config.conversion_col).alias("_conv"))
-    return (pairs.join(funnel, level.id_col, "inner")
-            .groupBy("segment", level.variant_col)
+    conv = FLAG_EVENT[config.conversion_col]
+    pairs = (with_device(events, rules).filter(F.col(level.id_col).isNotNull())
+             .groupBy(level.id_col, F.col("device").alias("segment"))
+             .agg(F.max(is_event(conv)).alias("_c")))
+    flagged = pairs.select("*", F.max("_c").over(Window.partitionBy(level.id_col)).alias("_conv"))
+    return (flagged.groupBy("segment", config.session_assignment(F.col(level.id_col)).alias(level.variant_col))
             .agg(F.count(F.lit(1)).alias("user_sessions"),
                  F.sum("_conv").cast("long").alias("conversions"))
             .select("segment", level.variant_col, "user_sessions", "conversions",
