@@ -21,16 +21,21 @@ def first_purchase(events: DataFrame) -> DataFrame:
                     "first_purchase_time"))
 
 
-def events_after_purchase(events: DataFrame) -> DataFrame:
+def events_after_purchase(events: DataFrame, salts: int = 32) -> DataFrame:
     """Per purchaser, events with a type strictly after the first purchase (0 kept).
 
-    The purchasers' first times are joined back to the events on user id;
-    adaptive execution splits a very hot user's join partition, and the
-    count is combined map-side before the final shuffle.
+    The purchasers' first times are joined back to the events on user id.
+    The join is salted: each event row takes one of ``salts`` buckets from a
+    hash of its time and type, and each purchaser's single row is repeated
+    once per bucket, so even a user holding a large share of all rows is
+    spread over ``salts`` tasks. Counts are then combined map-side per user.
     """
-    firsts = first_purchase(events)
-    typed = events.filter(F.col("user_id").isNotNull()).select("user_id", "event_time", "event_type")
-    joined = typed.join(firsts, "user_id", "inner")
+    firsts = first_purchase(events).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    typed = (events.filter(F.col("user_id").isNotNull())
+             .select("user_id", "event_time", "event_type",
+                     F.pmod(F.xxhash64("event_time", "event_type", "product_id"), F.lit(salts)).alias("_salt")))
+    joined = typed.join(firsts, ["user_id", "_salt"], "inner")
     later = F.col("event_type").isNotNull() & (F.col("event_time") > F.col("first_purchase_time"))
     return (joined.groupBy("user_id", "variant_user")
             .agg(F.count_if(later).cast("long").alias("events_after_purchase")))

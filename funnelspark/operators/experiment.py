@@ -54,6 +54,35 @@ def arm_pair(per_arm: DataFrame, level_name: str) -> DataFrame:
     ).select(F.lit(level_name).alias("level"), "*")
 
 
+def unit_pair(groups: DataFrame, level: Level, conversion_col: str = "purchased",
+              counting: str = "rows") -> DataFrame:
+    """The arm pair of one level straight from per-unit rows, in one global aggregate.
+
+    Same counts and guard as :func:`arm_pair` over :func:`arm_totals`, one
+    shuffle fewer: each unit is reduced once, then conditional counts put the
+    arms side by side.
+    """
+    if counting not in ("rows", "units"):
+        raise ValueError(f"counting must be 'rows' or 'units', not {counting!r}")
+    combine = F.sum if counting == "rows" else F.max
+    units = groups.groupBy(F.col(level.variant_col).alias("variant"), level.id_col).agg(
+        combine(conversion_col).alias("_x"))
+    v, uid = F.col("variant"), F.col(level.id_col)
+    ok = ((F.count_if(v == "A") > 0) & (F.count_if(v == "B") > 0)
+          & (F.count_if(v.isNull() | ~v.isin("A", "B")) == 0))
+    err = F.raise_error(F.lit(f"the A/B test at level '{level.name}' needs exactly the arms A and B"))
+
+    def guarded(c: Column) -> Column:
+        return F.when(ok, c).otherwise(err).cast("long")
+
+    return units.agg(
+        guarded(F.count_if((v == "A") & uid.isNotNull())).alias("population_A"),
+        guarded(F.count_if((v == "B") & uid.isNotNull())).alias("population_B"),
+        guarded(F.coalesce(F.sum(F.when(v == "A", F.col("_x"))), F.lit(0))).alias("conversions_A"),
+        guarded(F.coalesce(F.sum(F.when(v == "B", F.col("_x"))), F.lit(0))).alias("conversions_B"),
+    ).select(F.lit(level.name).alias("level"), "*")
+
+
 def _with_statistics(pairs: DataFrame, settings: TestSettings, keys: list[str]) -> DataFrame:
     stats = two_proportion_test(F.col("population_A"), F.col("conversions_A"),
                                 F.col("population_B"), F.col("conversions_B"), settings)
@@ -72,10 +101,7 @@ def ab_test_groups(groups: DataFrame, settings: TestSettings = TestSettings(),
     lo, hi = check_date_window(date_from, date_to)
     if lo is not None:
         groups = groups.filter(F.col("event_date").between(F.lit(lo), F.lit(hi)))
-    parts = []
-    for level in config.levels:
-        per_arm = arm_totals(groups, level, config.conversion_col, counting)
-        parts.append(arm_pair(per_arm, level.name))
+    parts = [unit_pair(groups, level, config.conversion_col, counting) for level in config.levels]
     pairs = parts[0].unionByName(parts[1])
     out = _with_statistics(pairs, settings, ["level"])
     return out.select(*AB_TEST_COLUMNS[:-2],
@@ -103,8 +129,7 @@ def unit_grain_test(events: DataFrame, alpha: float = 0.01,
                     config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
     """Z-test on the unit-level funnels, where each unit converts at most once."""
     settings = TestSettings(alpha=alpha)
-    parts = [arm_pair(arm_totals(funnel_unit(events, level, config), level,
-                                 config.conversion_col, "rows"), level.name)
+    parts = [unit_pair(funnel_unit(events, level, config), level, config.conversion_col, "rows")
              for level in config.levels]
     out = _with_statistics(parts[0].unionByName(parts[1]), settings, ["level"])
     return out.select("level", "population_A", "population_B", "conversions_A", "conversions_B",

@@ -77,15 +77,18 @@ def export_csv(staged: DataFrame, path: str, min_files: int = 2) -> DataFrame:
 def clustered_write(staged: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write staged events partitioned by event type, sorted for lookups; read them back.
 
-    Rows are range-partitioned on (event_type, event_time), so each task
-    writes a few contiguous, time-sorted files per type and a hot type is
-    spread over many tasks. Files are sorted by event type, time and
-    session, so Parquet statistics skip row groups on lookups by time.
+    Rows are range-partitioned on (event_type, event_time, user_session,
+    row id), so each task writes a few contiguous, time-sorted files per
+    type; a hot type, and even a group of identical rows, is spread over
+    many tasks because the row id breaks ties. Files are sorted by event
+    type, time and session, so Parquet statistics skip row groups on
+    lookups by time.
     """
     spark = staged.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (staged.select(*STAGED_COLUMNS)
-     .repartitionByRange(n, "event_type", "event_time")
+    (staged.select(*STAGED_COLUMNS, F.monotonically_increasing_id().alias("_row"))
+     .repartitionByRange(n, "event_type", "event_time", "user_session", "_row")
+     .drop("_row")
      .sortWithinPartitions("event_type", "event_time", "user_session")
      .write.mode("errorifexists").partitionBy("event_type").parquet(path))
     return read_clustered(spark, path)
