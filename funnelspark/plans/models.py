@@ -81,3 +81,26 @@ def materialize_models(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
         models[model.name] = df
         report.append((model.name, model.kind, int(df.agg(F.count(F.lit(1))).first()[0])))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+# -- reference SQL: each model's row count stated over the raw table ----------
+MATERIALIZE_MODELS_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN user_id % 2 = 0 THEN 'A' ELSE 'B' END AS vu,
+    CASE WHEN right(user_session, 1) IN ('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E')
+         THEN 'A' ELSE 'B' END AS vs
+  FROM store_events)
+SELECT 'stg_events' AS model, 'view' AS kind, (SELECT COUNT(*) FROM s)::BIGINT AS rows
+UNION ALL SELECT 'int_funnel_flagged', 'view',
+  (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, user_session, CAST(event_time AS DATE), vu, vs FROM s) x)
+UNION ALL SELECT 'fct_funnel_user', 'table', (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, vu FROM s) x)
+UNION ALL SELECT 'fct_funnel_session', 'table', (SELECT COUNT(*) FROM (SELECT DISTINCT user_session, vs FROM s) x)
+UNION ALL SELECT 'fct_ab_test_user', 'table', (SELECT COUNT(DISTINCT vu) FROM s)
+UNION ALL SELECT 'fct_ab_test_session', 'table', (SELECT COUNT(DISTINCT vs) FROM s)
+UNION ALL SELECT 'segments', 'view',
+  (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, user_session, brand, category_code FROM s) x)
+UNION ALL SELECT 'fct_ab_brand_user', 'view',
+  (SELECT COUNT(*) FROM (SELECT DISTINCT brand, vu FROM s WHERE brand IS NOT NULL AND user_id IS NOT NULL) x)
+UNION ALL SELECT 'fct_ab_brand_session', 'view',
+  (SELECT COUNT(*) FROM (SELECT DISTINCT brand, vs FROM s WHERE brand IS NOT NULL AND user_session IS NOT NULL) x)
+"""

@@ -1,14 +1,14 @@
 """The whole workflow in one run: ingest exports, build models, check them, test A/B.
 
 This is the entry point a scheduler calls. Each stage reads what the
-previous one wrote under the run's folder, so a failed stage can be rerun
-without repeating the ones before it; ingestion resumes at the first export
-file not yet loaded.
+previous one wrote under the run's folder, which cuts the lineage between
+stages, and ingestion resumes at the first export file not yet loaded when
+the same loader folder is used again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.functions.stats import TestSettings
@@ -16,7 +16,7 @@ from funnelspark.operators.experiment import ab_test
 from funnelspark.operators.quality import DECLARED_CHECKS, run_checks
 from funnelspark.plans.loading import IncrementalLoader
 from funnelspark.plans.models import build_models, materialize_models
-from funnelspark.sources.exports import EXPORT_EVENT_SCHEMA, good_rows, rejected_lines
+from funnelspark.sources.exports import EXPORT_EVENT_SCHEMA, good_rows, line_counts, rejected_lines
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, table_path: str,
@@ -32,14 +32,18 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, table_path: str,
 
 
 def export_load_audit(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Per export file loaded in order: data lines, rejected lines, inserted rows, table total."""
-    from funnelspark.sources.exports import line_counts
+    """Per export file loaded in order: data lines, rejected lines, inserted rows, table total.
+
+    A file without good lines appends no batch and reports 0 inserted. The
+    running total spans the files, one row each, so its window is small.
+    """
     loader = ingest_exports(spark, lines, table_path)
-    audit = loader.audit().select(F.col("label").alias("file_name"), "inserted", "total")
-    return (line_counts(lines).join(audit, "file_name", "left")
-            .select("file_name", "data_lines", "rejected",
-                    F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
-                    "total")
+    audit = loader.audit().select(F.col("label").alias("file_name"), "inserted")
+    per_file = (line_counts(lines).join(audit, "file_name", "left")
+                .select("file_name", "data_lines", "rejected",
+                        F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")))
+    running = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_file.select("*", F.sum("inserted").over(running).cast("long").alias("total"))
             .orderBy("file_name"))
 
 
@@ -52,13 +56,13 @@ def end_to_end_run(spark: SparkSession, lines: DataFrame, root: str,
     (stage, item, rows, passed).
     """
     root = root.rstrip("/")
-    rejected_lines(lines).write.mode("overwrite").parquet(f"{root}/rejects")
+    rejected_lines(lines).write.mode("errorifexists").parquet(f"{root}/rejects")
     loader = ingest_exports(spark, lines, f"{root}/raw")
     raw = loader.table()
     models = materialize_models(spark, raw, f"{root}/models")
     checks = run_checks(build_models(raw), DECLARED_CHECKS)
-    checks.write.mode("overwrite").parquet(f"{root}/checks")
-    ab_test(raw, settings).write.mode("overwrite").parquet(f"{root}/ab_test")
+    checks.write.mode("errorifexists").parquet(f"{root}/checks")
+    ab_test(raw, settings).write.mode("errorifexists").parquet(f"{root}/ab_test")
     checks_done = spark.read.parquet(f"{root}/checks")
     result = spark.read.parquet(f"{root}/ab_test")
     rejects = spark.read.parquet(f"{root}/rejects").agg(F.count(F.lit(1)).alias("rows"))

@@ -20,6 +20,33 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters: many shuffle partitions that adaptive execution
+# coalesces to about 256 MB each, 512 MB file splits, skew-join splitting of
+# partitions over 5x the median, and the RocksDB state store so stream state
+# lives on local disk instead of the executor heap.
+CLUSTER_CONF = {
+    **{k: v for k, v in RECOMMENDED_CONF.items() if k != "spark.ui.showConsoleProgress"},
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app_name: str = "funnelspark", conf: dict[str, str] | None = None) -> SparkSession:
+    """A session on the cluster the launcher names, with :data:`CLUSTER_CONF` applied.
+
+    ``spark.checkpoint.dir`` must name shared storage; it is read, never set, here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for k, v in {**CLUSTER_CONF, **(conf or {})}.items():
+        builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "funnelspark") -> SparkSession:
     """A local session for development and tests."""
