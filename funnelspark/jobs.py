@@ -101,6 +101,10 @@ def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_steps(_events(spark, data_dir))
 
 
+def funnel_steps_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_steps_by_arm(_events(spark, data_dir))
+
+
 def conversion_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.conversion_user(_events(spark, data_dir))
 

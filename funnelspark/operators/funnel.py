@@ -90,6 +90,32 @@ def funnel_steps(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFr
     return parts[0].unionByName(parts[1])
 
 
+def funnel_steps_by_arm(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Funnel steps per level and arm: units, share of the arm, and step-to-step rate.
+
+    Shows where the arms diverge in the funnel. ``step_rate`` is the step's
+    units over the previous step's units (NULL for the first step or a zero
+    divisor); flags ignore order, so it can exceed 1.
+    """
+    parts = []
+    for level in config.levels:
+        labels = STEP_LABELS[level.name]
+        per_arm = funnel_unit(events, level, config).groupBy(F.col(level.variant_col).alias("variant")).agg(
+            F.count(F.lit(1)).alias("s1"), F.sum("viewed").alias("s2"),
+            F.sum("added_to_cart").alias("s3"), F.sum("purchased").alias("s4"))
+        steps = per_arm.select(
+            F.lit(level.name).alias("level"), "variant", F.col("s1").alias("_total"),
+            F.inline(F.array(*[
+                F.struct(F.lit(i + 1).alias("step_no"), F.lit(label).alias("step"),
+                         F.col(f"s{i + 1}").cast("long").alias("units"),
+                         (F.col(f"s{i}") if i else F.lit(None)).cast("long").alias("_prev"))
+                for i, label in enumerate(labels)])))
+        parts.append(steps.select("level", "variant", "step_no", "step", "units",
+                                  rate(F.col("units"), F.col("_total")).alias("share"),
+                                  rate(F.col("units"), F.col("_prev")).alias("step_rate")))
+    return parts[0].unionByName(parts[1])
+
+
 def conversion_by_arm(funnel: DataFrame, level: Level, unit_label: str, rate_label: str) -> DataFrame:
     """Units, converting units and rates per arm from a unit-level funnel."""
     return (funnel.groupBy(level.variant_col)
@@ -199,3 +225,21 @@ SELECT level, variant, population::BIGINT AS population, conversions::BIGINT AS
   UNION ALL
   SELECT 'sessions', variant_session, COUNT(DISTINCT user_session), SUM(purchased)
   FROM g GROUP BY variant_session) x"""
+
+FUNNEL_STEPS_BY_ARM_SQL = f"""
+WITH u AS ({FUNNEL_USER_SQL}), s AS ({FUNNEL_SESSION_SQL}),
+t AS (
+  SELECT 'users' AS level, variant_user AS variant, COUNT(*) AS n1, SUM(viewed) AS n2,
+         SUM(added_to_cart) AS n3, SUM(purchased) AS n4 FROM u GROUP BY variant_user
+  UNION ALL
+  SELECT 'sessions', variant_session, COUNT(*), SUM(viewed), SUM(added_to_cart), SUM(purchased)
+  FROM s GROUP BY variant_session),
+x AS (
+  SELECT level, variant, 1 AS step_no, CASE WHEN level = 'users' THEN 'Total Users' ELSE 'Total Sessions' END
+         AS step, n1 AS units, NULL AS prev, n1 FROM t
+  UNION ALL SELECT level, variant, 2, 'Viewed Listing', n2, n1, n1 FROM t
+  UNION ALL SELECT level, variant, 3, 'Added to Cart', n3, n2, n1 FROM t
+  UNION ALL SELECT level, variant, 4, 'Purchased Item', n4, n3, n1 FROM t)
+SELECT level, variant, step_no, step, units::BIGINT AS units, units::DOUBLE / NULLIF(n1, 0) AS share,
+  units::DOUBLE / NULLIF(prev, 0) AS step_rate
+FROM x"""
