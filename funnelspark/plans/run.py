@@ -17,6 +17,7 @@ from funnelspark.operators.quality import DECLARED_CHECKS, run_checks
 from funnelspark.plans.loading import IncrementalLoader
 from funnelspark.plans.models import build_models, materialize_models
 from funnelspark.sources.exports import EXPORT_EVENT_SCHEMA, good_rows, line_counts, rejected_lines
+from funnelspark.sources.files import FILE_COL, parsed_rows, quarantined_rows, read_event_csv
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, table_path: str,
@@ -31,6 +32,23 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, table_path: str,
     return loader
 
 
+def ingest_csv_files(spark: SparkSession, csv_paths: str | list[str], table_path: str,
+                     quarantine_path: str, run: str = "ingest") -> IncrementalLoader:
+    """Load raw CSV files into the raw table, one file per batch in file-name order.
+
+    The files are parsed once into a staged table under ``quarantine_path``;
+    rows that did not parse are quarantined there with their file, and the
+    rest follow the same key rule as :func:`ingest_exports`.
+    """
+    staged_path = f"{quarantine_path.rstrip('/')}/parsed"
+    read_event_csv(spark, csv_paths).write.mode("errorifexists").parquet(staged_path)
+    rows = spark.read.parquet(staged_path)
+    quarantined_rows(rows).write.mode("errorifexists").parquet(f"{quarantine_path.rstrip('/')}/rejects")
+    loader = IncrementalLoader(spark, table_path, EXPORT_EVENT_SCHEMA)
+    loader.load(parsed_rows(rows), FILE_COL, run=run)
+    return loader
+
+
 def export_load_audit(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
     """Per export file loaded in order: data lines, rejected lines, inserted rows, table total.
 

@@ -66,3 +66,24 @@ def test_lines_classified_like_plain_parser(spark):
             assert r["product_id"] == (int(fields[2]) if fields[2] else None)
             assert r["price"] == (float(fields[6]) if fields[6] else None)
     assert got[3]["brand"] == "acme, ltd" and got[4]["brand"] == 'say "hi"'
+
+
+def test_csv_reader_parses_and_quarantines(spark, tmp_path):
+    from funnelspark.sources.files import parsed_rows, quarantined_rows, read_event_csv
+    # Made-up export file: a byte-order mark, a quoted brand, a repeated header and bad rows.
+    text = "\n".join(["\ufeff" + EXPORT_HEADER,
+                      "2025-10-01 00:14:39 UTC,view,100,2000,a.b,acme,12.50,7,abc-1",
+                      '2025-10-01 00:15:00 UTC,cart,101,2000,,"acme, ltd",3,8,abc-2\r',
+                      EXPORT_HEADER,
+                      "2025/10/03 25:61:00,view,103,2000,a.b,acme,1.0,9,abc-4",
+                      "2025-10-01 10:00:00 UTC,view,N/A,2000,a.b,acme,1.0,9,abc-6",
+                      ""]) + "\n"
+    path = tmp_path / "events_2025-10_000.csv"
+    path.write_text(text, encoding="utf-8")
+    rows = read_event_csv(spark, str(path)).cache()
+    good = parsed_rows(rows).collect()
+    bad = quarantined_rows(rows).collect()
+    assert sorted(r["product_id"] for r in good) == [100, 101]
+    assert {r["brand"] for r in good} == {"acme", "acme, ltd"}
+    assert len(bad) == 2
+    rows.unpersist()
