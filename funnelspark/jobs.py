@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from funnelspark.config import SESSIONS, USERS, ABConfig
 from funnelspark.functions.stats import TestSettings
 from funnelspark.operators import engagement, experiment, funnel, metrics, monitoring, quality, segments
+from funnelspark.operators import staging as staging_ops
 from funnelspark.operators.staging import stage_events as _stage
 from funnelspark.plans import models as model_plans
 from funnelspark.plans import run as run_plans
@@ -301,12 +302,7 @@ def idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows by user and time, saved once as a sample table."""
-    ev = _events(spark, data_dir)
-    order = [F.col(c).asc_nulls_last() for c in ["user_id", "event_time"]
-             + [c for c in ev.columns if c not in ("user_id", "event_time")]]
-    path = new_work_path(spark, "sample_events")
-    ev.orderBy(*order).limit(SAMPLE_ROWS).write.mode("ignore").parquet(path)
-    return spark.read.schema(tables.STORE_EVENTS_SCHEMA).parquet(path).orderBy(*order)
+    return staging_ops.save_sample(_events(spark, data_dir), new_work_path(spark, "sample_events"), SAMPLE_ROWS)
 
 
 def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,23 @@ def stage_events(events: DataFrame, config: ABConfig = DEFAULT_CONFIG,
     )
 
 
+def sample_order(events: DataFrame, first: tuple[str, ...] = ("user_id", "event_time")) -> list[Column]:
+    """A total order: ``first`` columns, then the rest in table order, NULLs last."""
+    rest = [c for c in events.columns if c not in first]
+    return [F.col(c).asc_nulls_last() for c in (*first, *rest)]
+
+
+def sample_events(events: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` events by user and time; a top-k, not a global sort."""
+    return events.orderBy(*sample_order(events)).limit(n)
+
+
+def save_sample(events: DataFrame, path: str, n: int = 10) -> DataFrame:
+    """Write the sample table only if ``path`` does not exist yet, and read it back."""
+    sample_events(events, n).write.mode("ignore").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path).orderBy(*sample_order(events))
+
+
 def check_date_window(date_from: dt.date | str | None, date_to: dt.date | str | None
                       ) -> tuple[dt.date | None, dt.date | None]:
     """Validate an inclusive date window on the driver, before any job runs."""
