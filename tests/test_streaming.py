@@ -47,3 +47,11 @@ def test_restarted_streams_match_batch(spark):
     sessions = streams.session_funnel_result(spark, sinks["session"][0])
     assert mismatch([tuple(r) for r in sessions.collect()],
                     [tuple(r) for r in funnel.funnel_session(ev).collect()]) is None
+
+
+def test_streamed_export_ingestion_matches_batch_parse(spark, odd_dir):
+    from funnelspark import jobs
+    from funnelspark.sources import exports, tables
+    got = jobs.stream_ingest_exports(spark, odd_dir)
+    want = exports.good_rows(tables.export_lines(spark, odd_dir), keep_position=True)
+    assert mismatch([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
