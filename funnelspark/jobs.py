@@ -19,7 +19,7 @@ from funnelspark.operators import staging as staging_ops
 from funnelspark.operators.staging import stage_events as _stage
 from funnelspark.plans import models as model_plans
 from funnelspark.plans import run as run_plans
-from funnelspark.plans.loading import IDEMPOTENT, IncrementalLoader, newest_chunk_rows
+from funnelspark.plans.loading import IDEMPOTENT, IncrementalLoader, first_load_audit, newest_chunk_rows
 from funnelspark.session import new_work_path
 from funnelspark.sinks import files, jdbc
 from funnelspark.sources import exports, tables
@@ -279,9 +279,9 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    loader = _chunk_loader(spark, "load_audit")
-    audit = loader.load(_events(spark, data_dir), CHUNK_COL)
-    return audit.select(F.col("label").cast("int").alias("chunk_no"), "inserted", "total")
+    """Rows inserted per chunk of an in-order load, from each key's first chunk in one pass."""
+    audit = first_load_audit(_events(spark, data_dir), CHUNK_COL)
+    return audit.select(F.col(CHUNK_COL).cast("int").alias("chunk_no"), "inserted", "total")
 
 
 def reload_all_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
