@@ -165,6 +165,11 @@ def weekly_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weekly_uplift(_events(spark, data_dir))
 
 
+def weekly_uplift_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly test with each user or session converting at most once per week."""
+    return monitoring.weekly_uplift(_events(spark, data_dir), counting="units")
+
+
 def cumulative_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.cumulative_uplift(_events(spark, data_dir))
 
@@ -227,6 +232,11 @@ def segment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_significance(_events(spark, data_dir))
 
 
+def ab_test_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full A/B test per brand for users and sessions, Bonferroni- and Holm-adjusted."""
+    return segments.ab_test_segmented(_events(spark, data_dir), "brand")
+
+
 def derived_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.derived_segment(_events(spark, data_dir), tables.device_rules(spark, data_dir))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, is_event, session_variant, user_variant
-from funnelspark.functions.stats import TestSettings, bonferroni, rate, srm_p_value, two_sided_p_sql
+from funnelspark.functions.stats import TestSettings, bonferroni, rate, srm_p_value, two_arm_test_sql, two_sided_p_sql
 from funnelspark.operators.experiment import grouped_two_arm_test
 from funnelspark.operators.funnel import FLAG_TYPES
 
@@ -151,6 +151,51 @@ def segment_significance(events: DataFrame, segment_col: str = "brand", alpha: f
     return segment_significance_test(_session_segment_counts(events, F.col(segment_col)), alpha)
 
 
+def multiple_test_adjustments(tested: DataFrame, family: list[str], alpha: float) -> DataFrame:
+    """Bonferroni and Holm adjusted p-values within each family of tests.
+
+    With m non-NULL p-values in a family and p sorted ascending, Holm's
+    step-down value of the j-th is the running maximum of (m - j + 1) p,
+    capped at 1; tied p-values get equal values whatever their order. The
+    windows span one family, that is one row per segment of a level.
+    """
+    p = F.col("p_value")
+    fam = Window.partitionBy(*family)
+    ordered = fam.orderBy(F.asc_nulls_last("p_value"), F.asc_nulls_last("segment"))
+    m = F.count(p).over(fam)
+    step = (m - F.row_number().over(ordered) + F.lit(1)) * p
+    with_step = tested.select("*", m.alias("tests"), step.alias("_holm_step"))
+    holm = F.when(p.isNotNull(), F.least(F.lit(1.0), F.max("_holm_step").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    bonf = bonferroni(p, F.col("tests"))
+    return (with_step.select("*", bonf.alias("p_bonferroni"), holm.alias("p_holm"))
+            .drop("_holm_step")
+            .withColumn("significant_bonferroni", F.col("p_bonferroni") < F.lit(alpha))
+            .withColumn("significant_holm", F.col("p_holm") < F.lit(alpha)))
+
+
+def ab_test_segmented(events: DataFrame, segment_col: str = "brand",
+                      settings: TestSettings = TestSettings(), config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The full two-arm test per segment value, for users and sessions, with corrections.
+
+    A unit belongs to every segment it has a row of and converts at most
+    once (a purchase of anything counts). Each segment gets the interval,
+    minimum detectable effect, z-test and sample-ratio check of the A/B
+    test; Bonferroni and Holm adjust the p-values across the segments of
+    each level. Counts come from the one-scan per-unit segment rows.
+    """
+    parts = []
+    for level in config.levels:
+        label = "users" if level.id_col == config.user_id_col else "user_sessions"
+        counts = (segment_conversion(events, level, segment_col, counting="units", config=config)
+                  .select(F.lit(level.name).alias("level"), "segment",
+                          F.col(level.variant_col).alias("variant"),
+                          F.col(label).alias("population"), "conversions"))
+        parts.append(counts)
+    tested = grouped_two_arm_test(parts[0].unionByName(parts[1]), ["level", "segment"], settings)
+    return multiple_test_adjustments(tested, ["level"], settings.alpha)
+
+
 def device_rule_expression(rules: DataFrame, user_agent: Column,
                            default: str = DEFAULT_DEVICE) -> Column:
     """One ``CASE`` expression applying ordered substring rules, case-insensitively.
@@ -314,3 +359,46 @@ FROM d JOIN f ON d.user_session = f.user_session GROUP BY 1, 2"""
 DEVICE_AB_TEST_SQL = _segment_significance_sql(
     "(SELECT m.device FROM " + _AGENT_DEVICE_SQL + " m WHERE m.user_agent IS NOT DISTINCT FROM store_events.user_agent)",
     "device")
+
+
+def _segmented_counts_sql(unit: str, variant_sql: str, level: str, segment: str) -> str:
+    return f"""
+SELECT '{level}' AS level, p.seg AS segment,
+  COUNT(*) FILTER (WHERE p.v = 'A') AS nA, COUNT(*) FILTER (WHERE p.v = 'B') AS nB,
+  COUNT(b.u) FILTER (WHERE p.v = 'A') AS xA, COUNT(b.u) FILTER (WHERE p.v = 'B') AS xB
+FROM (SELECT DISTINCT {unit} AS u, {segment} AS seg, {variant_sql} AS v FROM store_events
+      WHERE {unit} IS NOT NULL AND {segment} IS NOT NULL) p
+LEFT JOIN (SELECT DISTINCT {unit} AS u FROM store_events WHERE event_type = 'purchase') b ON p.u = b.u
+GROUP BY 1, 2"""
+
+
+def _ab_test_segmented_sql(segment: str, alpha: float = 0.05) -> str:
+    counts = (f"({_segmented_counts_sql('user_id', USER_VARIANT_SQL, 'users', segment)} UNION ALL "
+              f"{_segmented_counts_sql('user_session', SESSION_VARIANT_SQL, 'sessions', segment)}) c")
+    stats = two_arm_test_sql(counts, "level, segment", alpha)
+    p = two_sided_p_sql("z")
+    srm = two_sided_p_sql("srm_stat")
+    return f"""
+WITH t AS (
+  SELECT level, segment, nA::BIGINT AS population_A, nB::BIGINT AS population_B,
+    xA::BIGINT AS conversions_A, xB::BIGINT AS conversions_B, crA AS cr_A, crB AS cr_B,
+    d AS absolute_uplift, rel AS relative_uplift, ci_low, ci_high, mde,
+    abs(d) < mde AS underpowered, z AS z_stat, {p} AS p_value, {p} < alpha AS significant,
+    alpha, {srm} < srm_threshold AS srm_detected, {srm} AS srm_p_value
+  FROM ({stats}) st),
+r AS (SELECT *, COUNT(p_value) OVER (PARTITION BY level) AS tests,
+        ROW_NUMBER() OVER (PARTITION BY level ORDER BY p_value NULLS LAST, segment) AS j FROM t),
+h AS (SELECT *, MAX((tests - j + 1) * p_value) OVER (PARTITION BY level ORDER BY p_value NULLS LAST, segment
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM r)
+SELECT level, segment, population_A, population_B, conversions_A, conversions_B, cr_A, cr_B,
+  absolute_uplift, relative_uplift, ci_low, ci_high, mde, underpowered, z_stat, p_value, significant,
+  alpha, srm_detected, srm_p_value, tests,
+  least(1.0, p_value * tests) AS p_bonferroni,
+  CASE WHEN p_value IS NOT NULL THEN least(1.0, running) END AS p_holm,
+  least(1.0, p_value * tests) < {alpha!r} AS significant_bonferroni,
+  CASE WHEN p_value IS NOT NULL THEN least(1.0, running) END < {alpha!r} AS significant_holm
+FROM h"""
+
+
+# The per-segment test over brands.
+AB_TEST_SEGMENTED_SQL = _ab_test_segmented_sql("brand")

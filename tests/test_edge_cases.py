@@ -142,3 +142,40 @@ def test_partitioning_changes_no_result(spark, small_dir):
     a = experiment.ab_test(ev).collect()
     b = experiment.ab_test(ev.repartition(13, "product_id")).collect()
     assert a == b
+
+
+def _holm(p_values):
+    """Holm's step-down adjustment, computed directly from its definition."""
+    order = sorted(range(len(p_values)), key=lambda i: p_values[i])
+    m, running, out = len(p_values), 0.0, [0.0] * len(p_values)
+    for j, i in enumerate(order):
+        running = max(running, (m - j) * p_values[i])
+        out[i] = min(1.0, running)
+    return out
+
+
+def test_segmented_test_counts_units_and_adjusts_like_holm(spark):
+    # Users 2, 4 (arm A) and 3, 5, 7 (arm B) over four brands; user 4 buys
+    # twice, a NULL brand and a NULL user carry rows, brand "z" has only arm B.
+    rows = [(t(1), "view", 2, "s2", "x"), (t(1), "purchase", 2, "s2", None), (t(2), "view", 4, "s4", "x"),
+            (t(2), "purchase", 4, "s4", "y"), (t(3), "purchase", 4, "s4", "y"), (t(1), "view", 3, "s3", "x"),
+            (t(1), "view", 5, "s5", "y"), (t(1), "purchase", 5, "s5", "w"), (t(1), "view", 7, "s7", "z"),
+            (t(1), "view", 7, "s7", "w"), (t(1), "purchase", None, "s9", "x"), (t(1), "view", 2, "s2", "w")]
+    got = segments.ab_test_segmented(events(spark, rows), "brand").collect()
+    users = {r["segment"]: r for r in got if r["level"] == "users"}
+    brands = {r[4] for r in rows if r[4] is not None}
+    buyers = {r[2] for r in rows if r[1] == "purchase" and r[2] is not None}
+    for b in brands:
+        touched = {r[2] for r in rows if r[4] == b and r[2] is not None}
+        arm_a, arm_b = {u for u in touched if u % 2 == 0}, {u for u in touched if u % 2}
+        assert (users[b]["population_A"], users[b]["population_B"]) == (len(arm_a), len(arm_b))
+        assert (users[b]["conversions_A"], users[b]["conversions_B"]) == (len(arm_a & buyers), len(arm_b & buyers))
+    for level in ("users", "sessions"):
+        part = sorted((r for r in got if r["level"] == level and r["p_value"] is not None),
+                      key=lambda r: r["segment"])
+        assert len(part) >= 2
+        want = _holm([r["p_value"] for r in part])
+        assert [r["p_holm"] for r in part] == pytest.approx(want, rel=1e-12)
+        assert [r["p_bonferroni"] for r in part] == pytest.approx(
+            [min(1.0, r["p_value"] * len(part)) for r in part], rel=1e-12)
+        assert all(r["p_holm"] is None for r in got if r["level"] == level and r["p_value"] is None)
