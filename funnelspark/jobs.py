@@ -98,6 +98,11 @@ def funnel_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_session(_events(spark, data_dir))
 
 
+def sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel steps reached in order (view, then cart, then purchase) per level."""
+    return funnel.sequential_funnel(_events(spark, data_dir))
+
+
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_steps(_events(spark, data_dir))
 

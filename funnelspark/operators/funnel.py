@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelspark.config import DEFAULT_CONFIG, LEVELS, SESSIONS, USERS, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, event_day, is_event
@@ -116,6 +117,66 @@ def funnel_steps_by_arm(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) ->
     return parts[0].unionByName(parts[1])
 
 
+def sequential_funnel(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Funnel steps counted only in order, next to the order-free counts.
+
+    A unit (all NULL ids together one unit) reaches "Viewed Listing" with
+    any view; "Added to Cart" with a cart at or after its earliest timed
+    view; "Purchased Item" with a purchase at or after the earliest such
+    cart. Rows without a time cannot be ordered and only count order-free.
+    ``step_rate`` is a step's units over the previous step's.
+
+    Per unit, one aggregate gives the earliest view, the latest purchase and
+    the order-free flags. The earliest cart after the first view needs each
+    cart time against that unit's first view: cart rows are reduced to
+    distinct (unit, time) pairs map-side and joined to the one-row-per-unit
+    aggregate (adaptive execution splits a hot unit's partition). A unit
+    buys in order when its latest purchase is not before that cart.
+    """
+    t = F.col("event_time")
+    parts = []
+    for level in config.levels:
+        uid = level.id_col
+        # The unit as two non-NULL columns, so NULL ids form one unit and every
+        # aggregate below is hash-partitioned the way the joins need.
+        blank = F.lit("") if isinstance(events.schema[uid].dataType, T.StringType) else F.lit(0)
+        keyed = events.select(F.coalesce(F.col(uid), blank).alias("_unit"),
+                              F.col(uid).isNull().alias("_null_unit"), "event_type", t)
+        unit = ["_unit", "_null_unit"]
+        firsts = keyed.groupBy(*unit).agg(
+            F.min(F.when(is_event("view") == 1, t)).alias("_first_view"),
+            F.max(F.when(is_event("purchase") == 1, t)).alias("_last_purchase"),
+            *[F.max(is_event(kind)).alias(flag) for flag, kind in FLAG_TYPES.items()])
+        carts = (keyed.filter((F.col("event_type") == "cart") & t.isNotNull())
+                 .select(*unit, t.alias("_cart_time")).distinct())
+        timed = firsts.filter(F.col("_first_view").isNotNull()).select(*unit, "_first_view")
+        first_cart = (carts.join(timed, unit)
+                      .filter(F.col("_cart_time") >= F.col("_first_view"))
+                      .groupBy(*unit).agg(F.min("_cart_time").alias("_first_cart")))
+        units = firsts.join(first_cart, unit, "left")
+        in_order = [F.lit(1), F.col("viewed"),
+                    F.col("_first_cart").isNotNull().cast("int"),
+                    (F.col("_last_purchase") >= F.col("_first_cart")).cast("int")]
+        any_order = [F.lit(1), F.col("viewed"), F.col("added_to_cart"), F.col("purchased")]
+        totals = units.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"s{i + 1}")
+                             for i, c in enumerate(in_order)],
+                           *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"a{i + 1}")
+                             for i, c in enumerate(any_order)])
+        steps = totals.select(
+            F.lit(level.name).alias("level"), F.col("s1").alias("_total"),
+            F.inline(F.array(*[
+                F.struct(F.lit(i + 1).alias("step_no"), F.lit(label).alias("step"),
+                         F.col(f"s{i + 1}").alias("units"),
+                         (F.col(f"s{i}") if i else F.lit(None)).cast("long").alias("_prev"),
+                         F.col(f"a{i + 1}").alias("units_any_order"))
+                for i, label in enumerate(STEP_LABELS[level.name])])))
+        parts.append(steps.select("level", "step_no", "step", "units",
+                                  rate(F.col("units"), F.col("_total")).alias("share"),
+                                  rate(F.col("units"), F.col("_prev")).alias("step_rate"),
+                                  "units_any_order"))
+    return parts[0].unionByName(parts[1])
+
+
 def conversion_by_arm(funnel: DataFrame, level: Level, unit_label: str, rate_label: str) -> DataFrame:
     """Units, converting units and rates per arm from a unit-level funnel."""
     return (funnel.groupBy(level.variant_col)
@@ -243,3 +304,30 @@ x AS (
 SELECT level, variant, step_no, step, units::BIGINT AS units, units::DOUBLE / NULLIF(n1, 0) AS share,
   units::DOUBLE / NULLIF(prev, 0) AS step_rate
 FROM x"""
+
+
+def _sequential_funnel_sql(unit: str, level: str, total_label: str) -> str:
+    return f"""
+SELECT '{level}' AS level, COUNT(*) AS s1, SUM(viewed) AS s2, COUNT(fc) AS s3,
+  COUNT(*) FILTER (WHERE lp >= fc) AS s4, SUM(carted) AS a3, SUM(bought) AS a4, '{total_label}' AS total_label
+FROM (
+  SELECT f.*, (SELECT MIN(e.event_time) FROM store_events e
+               WHERE e.event_type = 'cart' AND e.{unit} IS NOT DISTINCT FROM f.u AND e.event_time >= f.fv) AS fc
+  FROM (SELECT {unit} AS u,
+          MIN(event_time) FILTER (WHERE event_type = 'view') AS fv,
+          MAX(event_time) FILTER (WHERE event_type = 'purchase') AS lp,
+          MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS viewed,
+          MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS carted,
+          MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS bought
+        FROM store_events GROUP BY 1) f) g"""
+
+
+SEQUENTIAL_FUNNEL_SQL = f"""
+WITH t AS ({_sequential_funnel_sql('user_id', 'users', 'Total Users')}
+           UNION ALL {_sequential_funnel_sql('user_session', 'sessions', 'Total Sessions')})
+SELECT level, step_no, step, units::BIGINT AS units, units::DOUBLE / NULLIF(s1, 0) AS share,
+  units::DOUBLE / NULLIF(prev, 0) AS step_rate, any_order::BIGINT AS units_any_order FROM (
+  SELECT level, 1 AS step_no, total_label AS step, s1 AS units, s1, NULL AS prev, s1 AS any_order FROM t
+  UNION ALL SELECT level, 2, 'Viewed Listing', s2, s1, s1, s2 FROM t
+  UNION ALL SELECT level, 3, 'Added to Cart', s3, s1, s2, a3 FROM t
+  UNION ALL SELECT level, 4, 'Purchased Item', s4, s1, s3, a4 FROM t) x"""

@@ -179,3 +179,37 @@ def test_segmented_test_counts_units_and_adjusts_like_holm(spark):
         assert [r["p_bonferroni"] for r in part] == pytest.approx(
             [min(1.0, r["p_value"] * len(part)) for r in part], rel=1e-12)
         assert all(r["p_holm"] is None for r in got if r["level"] == level and r["p_value"] is None)
+
+
+def _ordered_steps(rows, unit):
+    """Units reaching each step in order, by scanning each unit's rows directly."""
+    by_unit = {}
+    for r in rows:
+        by_unit.setdefault(r[unit], []).append(r)
+    reached = [0, 0, 0, 0]
+    for unit_rows in by_unit.values():
+        timed = [r for r in unit_rows if r[0] is not None]
+        views = [r[0] for r in timed if r[1] == "view"]
+        carts = [r[0] for r in timed if r[1] == "cart" and views and r[0] >= min(views)]
+        buys = [r[0] for r in timed if r[1] == "purchase" and carts and r[0] >= min(carts)]
+        flags = [True, any(r[1] == "view" for r in unit_rows), bool(carts), bool(buys)]
+        reached = [n + int(f) for n, f in zip(reached, flags)]
+    return reached
+
+
+def test_sequential_funnel_counts_steps_only_in_order(spark):
+    # Cart before view, purchase before cart, steps in one second, NULL times
+    # and a NULL user, over made-up rows.
+    rows = [(t(1, 10), "cart", 1, "s1"), (t(1, 11), "view", 1, "s1"), (t(1, 12), "purchase", 1, "s1"),
+            (t(1, 10), "view", 2, "s2"), (t(1, 10), "cart", 2, "s2"), (t(1, 10), "purchase", 2, "s2"),
+            (t(1, 10), "view", 3, "s3"), (t(1, 12), "purchase", 3, "s3"), (t(1, 13), "cart", 3, "s3"),
+            (None, "view", 4, "s4"), (t(1, 9), "cart", 4, "s4"), (t(1, 10), "purchase", 4, "s4"),
+            (t(1, 8), "view", 5, "s5a"), (None, "cart", 5, "s5a"), (t(1, 9), "cart", 5, "s5b"),
+            (t(1, 10), "purchase", 5, "s5b"), (t(1, 7), "view", None, "s6"), (t(1, 8), "cart", None, "s6"),
+            (t(2, 8), "purchase", None, "s7"), (t(2, 9), "view", 8, None), (t(2, 9), "cart", 8, None)]
+    got = {(r["level"], r["step_no"]): r for r in funnel.sequential_funnel(events(spark, rows)).collect()}
+    for level, unit in (("users", 2), ("sessions", 3)):
+        want = _ordered_steps(rows, unit)
+        assert [got[(level, i + 1)]["units"] for i in range(4)] == want
+        assert got[(level, 3)]["step_rate"] == pytest.approx(want[2] / want[1])
+    assert [got[("users", i)]["units_any_order"] for i in range(1, 5)] == [7, 7, 7, 6]
