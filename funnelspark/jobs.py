@@ -192,6 +192,11 @@ def events_after_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.events_after_purchase(_events(spark, data_dir))
 
 
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level and arm: mean and exact median and 90th percentile of seconds to first purchase."""
+    return engagement.time_to_purchase(_events(spark, data_dir))
+
+
 def reengagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.reengagement(_events(spark, data_dir))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelspark.functions.arms import USER_VARIANT_SQL, user_variant
+from funnelspark.config import DEFAULT_CONFIG, ABConfig
+from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, user_variant
 
 PURCHASE = "purchase"
 
@@ -62,6 +63,42 @@ def reengagement(events: DataFrame) -> DataFrame:
                     .alias("return_rate")))
 
 
+def time_to_purchase(events: DataFrame, config: ABConfig = DEFAULT_CONFIG,
+                     quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
+    """Per level and arm: how long buying units took from their first event to their first purchase.
+
+    A unit with a non-NULL id, a timed event and a timed purchase is timed
+    in whole seconds. Quantiles are exact nearest-rank values: the smallest
+    time that at least a ``q`` share of the arm's timed units do not
+    exceed. Exact quantiles never
+    gather an arm's units in one task: units are counted per (arm, seconds),
+    whose rows are bounded by the seconds the data spans, and the running
+    count over those rows finds each rank.
+    """
+    t = F.col("event_time")
+    parts = []
+    for level in config.levels:
+        assign = config.user_assignment if level.id_col == config.user_id_col else config.session_assignment
+        per_unit = (events.filter(F.col(level.id_col).isNotNull() & t.isNotNull())
+                    .groupBy(level.id_col).agg(F.min(t).alias("_first"),
+                                               F.min(F.when(F.col("event_type") == PURCHASE, t)).alias("_buy")))
+        timed = per_unit.filter(F.col("_buy").isNotNull()).select(
+            assign(F.col(level.id_col)).alias("variant"),
+            F.timestamp_diff("SECOND", F.col("_first"), F.col("_buy")).alias("seconds"))
+        summary = timed.groupBy("variant").agg(
+            F.count(F.lit(1)).alias("units"), F.avg("seconds").alias("mean_seconds"))
+        per_value = timed.groupBy("variant", "seconds").agg(F.count(F.lit(1)).alias("_n"))
+        arm = Window.partitionBy("variant")
+        upto = arm.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = per_value.select("variant", "seconds", F.sum("_n").over(upto).alias("_upto"),
+                                  F.sum("_n").over(arm).alias("_all"))
+        exact = ranked.groupBy("variant").agg(*[
+            F.min(F.when(F.col("_upto") >= F.ceil(F.lit(q) * F.col("_all")), F.col("seconds")))
+            .alias(f"p{round(q * 100)}_seconds") for q in quantiles])
+        parts.append(summary.join(exact, "variant").select(F.lit(level.name).alias("level"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def multi_event_users(events: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` smallest user ids with more than one distinct event type.
 
@@ -116,3 +153,21 @@ WITH t AS (
   FROM store_events WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT user_id, CASE WHEN has_null THEN list_append(types, NULL) ELSE types END AS event_types
 FROM t WHERE kinds > 1 ORDER BY user_id LIMIT 5"""
+
+
+def _time_to_purchase_sql(unit: str, variant_sql: str, level: str) -> str:
+    return f"""
+SELECT '{level}' AS level, v AS variant, COUNT(*) AS units, AVG(s) AS mean_seconds,
+  MIN(s) FILTER (WHERE rn >= CEIL(0.5 * n)) AS p50_seconds, MIN(s) FILTER (WHERE rn >= CEIL(0.9 * n)) AS p90_seconds
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY v ORDER BY s) AS rn, COUNT(*) OVER (PARTITION BY v) AS n
+      FROM (SELECT {variant_sql} AS v, date_diff('second', MIN(event_time),
+                   MIN(event_time) FILTER (WHERE event_type = 'purchase')) AS s
+            FROM store_events WHERE {unit} IS NOT NULL AND event_time IS NOT NULL
+            GROUP BY {unit}, 1) u
+      WHERE s IS NOT NULL) r
+GROUP BY 1, 2"""
+
+
+TIME_TO_PURCHASE_SQL = f"""
+{_time_to_purchase_sql('user_id', USER_VARIANT_SQL, 'users')}
+UNION ALL {_time_to_purchase_sql('user_session', SESSION_VARIANT_SQL, 'sessions')}"""

@@ -213,3 +213,20 @@ def test_sequential_funnel_counts_steps_only_in_order(spark):
         assert [got[(level, i + 1)]["units"] for i in range(4)] == want
         assert got[(level, 3)]["step_rate"] == pytest.approx(want[2] / want[1])
     assert [got[("users", i)]["units_any_order"] for i in range(1, 5)] == [7, 7, 7, 6]
+
+
+def test_time_to_purchase_uses_nearest_rank_quantiles(spark):
+    # Made-up users: even ids are arm A, odd ids arm B. User 6 has an untimed
+    # purchase, user 8 never buys and the NULL user is never timed.
+    rows = [(t(1, 10), "view", 2, "s2"), (t(1, 10, 0, 30), "purchase", 2, "s2"),
+            (t(1, 10), "view", 4, "s4"), (t(1, 10, 1), "purchase", 4, "s4"), (t(1, 10, 2), "purchase", 4, "s4"),
+            (t(1, 10), "cart", 10, "s10"), (t(1, 10, 1), "purchase", 10, "s10"),
+            (t(1, 10), "view", 12, "s12"), (t(1, 12), "purchase", 12, "s12"),
+            (t(1, 10), "view", 6, "s6"), (None, "purchase", 6, "s6"), (t(1, 10), "view", 8, "s8"),
+            (t(1, 10), "purchase", 3, "s3"), (t(1, 9), "view", None, "s9"), (t(1, 10), "purchase", None, "s9")]
+    got = {(r["level"], r["variant"]): r for r in engagement.time_to_purchase(events(spark, rows)).collect()}
+    a = got[("users", "A")]
+    seconds = sorted([30, 60, 60, 7200])
+    assert a["units"] == 4 and a["mean_seconds"] == pytest.approx(sum(seconds) / 4)
+    assert (a["p50_seconds"], a["p90_seconds"]) == (seconds[1], seconds[3])
+    assert (got[("users", "B")]["units"], got[("users", "B")]["p50_seconds"]) == (1, 0)
