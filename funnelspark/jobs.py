@@ -103,6 +103,11 @@ def sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.sequential_funnel(_events(spark, data_dir))
 
 
+def sequential_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered funnel per test arm with a z-test of the arms' shares at each step."""
+    return funnel.sequential_funnel_by_arm(_events(spark, data_dir))
+
+
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_steps(_events(spark, data_dir))
 

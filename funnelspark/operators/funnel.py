@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from funnelspark.config import DEFAULT_CONFIG, LEVELS, SESSIONS, USERS, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, event_day, is_event
-from funnelspark.functions.stats import rate
+from funnelspark.functions.stats import pooled_z, rate, rates_valid, two_sided_p, two_sided_p_sql
 
 # Funnel flag columns and the raw event type that sets each.
 FLAG_TYPES = {"viewed": "view", "added_to_cart": "cart", "purchased": "purchase"}
@@ -117,51 +117,64 @@ def funnel_steps_by_arm(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) ->
     return parts[0].unionByName(parts[1])
 
 
+def ordered_unit_steps(events: DataFrame, level: Level, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per unit of ``level``: its arm and the funnel steps it reached in order and in any order.
+
+    A unit (all NULL ids together one unit) reaches step 2 with any view;
+    step 3 with a cart at or after its earliest timed view; step 4 with a
+    purchase at or after the earliest such cart. Rows without a time cannot
+    be ordered and only count order-free. Columns ``s1``..``s4`` hold the
+    ordered steps and ``a1``..``a4`` the order-free ones, as 0 or 1.
+
+    One aggregate gives each unit's earliest view, latest purchase and
+    order-free flags. The earliest cart after the first view needs each cart
+    time against that unit's first view: cart rows are reduced to distinct
+    (unit, time) pairs map-side and joined to the one-row-per-unit aggregate
+    (adaptive execution splits a hot unit's partition). A unit buys in order
+    when its latest purchase is not before that cart.
+    """
+    t = F.col("event_time")
+    uid = level.id_col
+    assign = config.user_assignment if uid == config.user_id_col else config.session_assignment
+    # The unit as two non-NULL columns, so NULL ids form one unit and every
+    # aggregate below is hash-partitioned the way the joins need.
+    blank = F.lit("") if isinstance(events.schema[uid].dataType, T.StringType) else F.lit(0)
+    keyed = events.select(F.coalesce(F.col(uid), blank).alias("_unit"),
+                          F.col(uid).isNull().alias("_null_unit"), "event_type", t)
+    unit = ["_unit", "_null_unit"]
+    firsts = keyed.groupBy(*unit).agg(
+        F.min(F.when(is_event("view") == 1, t)).alias("_first_view"),
+        F.max(F.when(is_event("purchase") == 1, t)).alias("_last_purchase"),
+        *[F.max(is_event(kind)).alias(flag) for flag, kind in FLAG_TYPES.items()])
+    carts = (keyed.filter((F.col("event_type") == "cart") & t.isNotNull())
+             .select(*unit, t.alias("_cart_time")).distinct())
+    timed = firsts.filter(F.col("_first_view").isNotNull()).select(*unit, "_first_view")
+    first_cart = (carts.join(timed, unit)
+                  .filter(F.col("_cart_time") >= F.col("_first_view"))
+                  .groupBy(*unit).agg(F.min("_cart_time").alias("_first_cart")))
+    units = firsts.join(first_cart, unit, "left")
+    original_id = F.when(~F.col("_null_unit"), F.col("_unit"))
+    in_order = [F.lit(1), F.col("viewed"), F.col("_first_cart").isNotNull().cast("int"),
+                F.coalesce((F.col("_last_purchase") >= F.col("_first_cart")).cast("int"), F.lit(0))]
+    any_order = [F.lit(1), F.col("viewed"), F.col("added_to_cart"), F.col("purchased")]
+    return units.select(assign(original_id).alias("variant"),
+                        *[c.alias(f"s{i + 1}") for i, c in enumerate(in_order)],
+                        *[c.alias(f"a{i + 1}") for i, c in enumerate(any_order)])
+
+
+def _step_sums(kind: str) -> list:
+    return [F.coalesce(F.sum(f"{kind}{i}"), F.lit(0)).cast("long").alias(f"{kind}{i}") for i in range(1, 5)]
+
+
 def sequential_funnel(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
     """Funnel steps counted only in order, next to the order-free counts.
 
-    A unit (all NULL ids together one unit) reaches "Viewed Listing" with
-    any view; "Added to Cart" with a cart at or after its earliest timed
-    view; "Purchased Item" with a purchase at or after the earliest such
-    cart. Rows without a time cannot be ordered and only count order-free.
-    ``step_rate`` is a step's units over the previous step's.
-
-    Per unit, one aggregate gives the earliest view, the latest purchase and
-    the order-free flags. The earliest cart after the first view needs each
-    cart time against that unit's first view: cart rows are reduced to
-    distinct (unit, time) pairs map-side and joined to the one-row-per-unit
-    aggregate (adaptive execution splits a hot unit's partition). A unit
-    buys in order when its latest purchase is not before that cart.
+    Steps are those of :func:`ordered_unit_steps`; ``share`` is over all
+    units and ``step_rate`` is a step's units over the previous step's.
     """
-    t = F.col("event_time")
     parts = []
     for level in config.levels:
-        uid = level.id_col
-        # The unit as two non-NULL columns, so NULL ids form one unit and every
-        # aggregate below is hash-partitioned the way the joins need.
-        blank = F.lit("") if isinstance(events.schema[uid].dataType, T.StringType) else F.lit(0)
-        keyed = events.select(F.coalesce(F.col(uid), blank).alias("_unit"),
-                              F.col(uid).isNull().alias("_null_unit"), "event_type", t)
-        unit = ["_unit", "_null_unit"]
-        firsts = keyed.groupBy(*unit).agg(
-            F.min(F.when(is_event("view") == 1, t)).alias("_first_view"),
-            F.max(F.when(is_event("purchase") == 1, t)).alias("_last_purchase"),
-            *[F.max(is_event(kind)).alias(flag) for flag, kind in FLAG_TYPES.items()])
-        carts = (keyed.filter((F.col("event_type") == "cart") & t.isNotNull())
-                 .select(*unit, t.alias("_cart_time")).distinct())
-        timed = firsts.filter(F.col("_first_view").isNotNull()).select(*unit, "_first_view")
-        first_cart = (carts.join(timed, unit)
-                      .filter(F.col("_cart_time") >= F.col("_first_view"))
-                      .groupBy(*unit).agg(F.min("_cart_time").alias("_first_cart")))
-        units = firsts.join(first_cart, unit, "left")
-        in_order = [F.lit(1), F.col("viewed"),
-                    F.col("_first_cart").isNotNull().cast("int"),
-                    (F.col("_last_purchase") >= F.col("_first_cart")).cast("int")]
-        any_order = [F.lit(1), F.col("viewed"), F.col("added_to_cart"), F.col("purchased")]
-        totals = units.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"s{i + 1}")
-                             for i, c in enumerate(in_order)],
-                           *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"a{i + 1}")
-                             for i, c in enumerate(any_order)])
+        totals = ordered_unit_steps(events, level, config).agg(*_step_sums("s"), *_step_sums("a"))
         steps = totals.select(
             F.lit(level.name).alias("level"), F.col("s1").alias("_total"),
             F.inline(F.array(*[
@@ -177,6 +190,38 @@ def sequential_funnel(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> D
     return parts[0].unionByName(parts[1])
 
 
+def sequential_funnel_by_arm(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ordered funnel of each arm side by side, with a z-test per step.
+
+    Per level and step: units reaching the step in order in each arm, their
+    share of the arm's units, the relative uplift of B's share over A's, and
+    the pooled two-proportion z-test of the shares, to show at which
+    ordered step the arms diverge. Shares outside [0, 1] cannot occur here;
+    a zero divisor gives NULL.
+    """
+    v = F.col("variant")
+    parts = []
+    for level in config.levels:
+        per_unit = ordered_unit_steps(events, level, config)
+        arms = per_unit.agg(*[F.coalesce(F.sum(F.when(v == arm, F.col(f"s{i}"))), F.lit(0)).cast("long")
+                              .alias(f"{arm}{i}") for arm in ("A", "B") for i in range(1, 5)])
+        steps = arms.select(
+            F.lit(level.name).alias("level"), F.col("A1").alias("population_A"), F.col("B1").alias("population_B"),
+            F.inline(F.array(*[
+                F.struct(F.lit(i + 1).alias("step_no"), F.lit(label).alias("step"),
+                         F.col(f"A{i + 1}").alias("units_A"), F.col(f"B{i + 1}").alias("units_B"))
+                for i, label in enumerate(STEP_LABELS[level.name])])))
+        na, nb, xa, xb = (F.col("population_A"), F.col("population_B"), F.col("units_A"), F.col("units_B"))
+        share_a, share_b = rate(xa, na), rate(xb, nb)
+        z = F.when(rates_valid(share_a, share_b), pooled_z(na, xa, nb, xb))
+        parts.append(steps.select(
+            "level", "step_no", "step", "population_A", "population_B", "units_A", "units_B",
+            share_a.alias("share_A"), share_b.alias("share_B"),
+            (F.try_divide(share_b, share_a) - F.lit(1.0)).alias("relative_uplift"),
+            z.alias("z_stat"), two_sided_p(z).alias("p_value")))
+    return parts[0].unionByName(parts[1])
+
+
 def conversion_by_arm(funnel: DataFrame, level: Level, unit_label: str, rate_label: str) -> DataFrame:
     """Units, converting units and rates per arm from a unit-level funnel."""
     return (funnel.groupBy(level.variant_col)
@@ -331,3 +376,38 @@ SELECT level, step_no, step, units::BIGINT AS units, units::DOUBLE / NULLIF(s1,
   UNION ALL SELECT level, 2, 'Viewed Listing', s2, s1, s1, s2 FROM t
   UNION ALL SELECT level, 3, 'Added to Cart', s3, s1, s2, a3 FROM t
   UNION ALL SELECT level, 4, 'Purchased Item', s4, s1, s3, a4 FROM t) x"""
+
+
+def _ordered_units_sql(unit: str, variant_sql: str, level: str) -> str:
+    return f"""
+SELECT '{level}' AS level, v, 1 AS s1, viewed AS s2, CASE WHEN fc IS NOT NULL THEN 1 ELSE 0 END AS s3,
+  CASE WHEN lp >= fc THEN 1 ELSE 0 END AS s4
+FROM (
+  SELECT f.*, (SELECT MIN(e.event_time) FROM store_events e
+               WHERE e.event_type = 'cart' AND e.{unit} IS NOT DISTINCT FROM f.u AND e.event_time >= f.fv) AS fc
+  FROM (SELECT {unit} AS u, {variant_sql} AS v,
+          MIN(event_time) FILTER (WHERE event_type = 'view') AS fv,
+          MAX(event_time) FILTER (WHERE event_type = 'purchase') AS lp,
+          MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS viewed
+        FROM store_events GROUP BY 1, 2) f) g"""
+
+
+_BY_ARM_STEP_SQL = """SELECT level, {no} AS step_no, {label} AS step, A1 AS nA, B1 AS nB, A{no} AS xA, B{no} AS xB FROM a"""
+
+SEQUENTIAL_FUNNEL_BY_ARM_SQL = f"""
+WITH u AS ({_ordered_units_sql('user_id', USER_VARIANT_SQL, 'users')}
+           UNION ALL {_ordered_units_sql('user_session', SESSION_VARIANT_SQL, 'sessions')}),
+a AS (SELECT level, {", ".join(f"COALESCE(SUM(s{i}) FILTER (WHERE v = '{arm}'), 0) AS {arm}{i}"
+                               for arm in "AB" for i in range(1, 5))} FROM u GROUP BY level),
+st AS ({_BY_ARM_STEP_SQL.format(no=1, label="CASE WHEN level = 'users' THEN 'Total Users' ELSE 'Total Sessions' END")}
+  UNION ALL {_BY_ARM_STEP_SQL.format(no=2, label="'Viewed Listing'")}
+  UNION ALL {_BY_ARM_STEP_SQL.format(no=3, label="'Added to Cart'")}
+  UNION ALL {_BY_ARM_STEP_SQL.format(no=4, label="'Purchased Item'")}),
+r AS (SELECT *, xA::DOUBLE / NULLIF(nA, 0) AS crA, xB::DOUBLE / NULLIF(nB, 0) AS crB,
+             (xA + xB)::DOUBLE / NULLIF(nA + nB, 0) AS q FROM st),
+z AS (SELECT *, CASE WHEN crA BETWEEN 0 AND 1 AND crB BETWEEN 0 AND 1
+                     THEN (crA - crB) / NULLIF(sqrt(q * (1 - q) * (1.0 / nA + 1.0 / nB)), 0) END AS z FROM r)
+SELECT level, step_no, step, nA::BIGINT AS population_A, nB::BIGINT AS population_B, xA::BIGINT AS units_A,
+  xB::BIGINT AS units_B, crA AS share_A, crB AS share_B, crB / NULLIF(crA, 0) - 1 AS relative_uplift,
+  z AS z_stat, {two_sided_p_sql('z')} AS p_value
+FROM z"""

@@ -230,3 +230,20 @@ def test_time_to_purchase_uses_nearest_rank_quantiles(spark):
     assert a["units"] == 4 and a["mean_seconds"] == pytest.approx(sum(seconds) / 4)
     assert (a["p50_seconds"], a["p90_seconds"]) == (seconds[1], seconds[3])
     assert (got[("users", "B")]["units"], got[("users", "B")]["p50_seconds"]) == (1, 0)
+
+
+def test_sequential_funnel_by_arm_splits_the_ordered_counts(spark):
+    # Made-up rows; even user ids are arm A, odd and NULL ids arm B.
+    rows = [(t(1, 10), "view", 2, "s2"), (t(1, 11), "cart", 2, "s2"), (t(1, 12), "purchase", 2, "s2"),
+            (t(1, 10), "cart", 4, "s4"), (t(1, 11), "view", 4, "s4"), (t(1, 12), "purchase", 4, "s4"),
+            (t(1, 10), "view", 3, "s3"), (t(1, 10), "cart", 3, "s3"), (t(1, 9), "purchase", 3, "s3"),
+            (t(1, 10), "view", None, "s7"), (t(1, 11), "cart", None, "s7"), (t(1, 12), "purchase", None, "s7"),
+            (t(1, 10), "view", 6, "s6")]
+    got = {r["step_no"]: r for r in funnel.sequential_funnel_by_arm(events(spark, rows)).collect()
+           if r["level"] == "users"}
+    arm_a = [r for r in rows if r[2] is not None and r[2] % 2 == 0]
+    arm_b = [r for r in rows if r[2] is None or r[2] % 2 == 1]
+    want_a, want_b = _ordered_steps(arm_a, 2), _ordered_steps(arm_b, 2)
+    assert [got[i]["units_A"] for i in range(1, 5)] == want_a == [3, 3, 1, 1]
+    assert [got[i]["units_B"] for i in range(1, 5)] == want_b == [2, 2, 2, 1]
+    assert got[4]["share_A"] == pytest.approx(1 / 3) and got[4]["share_B"] == pytest.approx(1 / 2)
