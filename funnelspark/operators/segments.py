@@ -36,19 +36,26 @@ def segment_bridge(events: DataFrame) -> DataFrame:
 
 
 def _unit_segment_rows(events: DataFrame, level: Level, segment_col: str,
-                       config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+                       config: ABConfig = DEFAULT_CONFIG, count_tuples: bool = True) -> DataFrame:
     """One row per (unit, segment) with its bridge tuples and the unit's conversion flag.
 
     One scan: the bridge tuples carry a purchase flag, each (unit, segment)
     counts its tuples, and the unit's own flag (a purchase of any segment,
     rows without a segment included) is a window maximum over that unit's
-    segment rows, whose number is bounded by the number of segments.
+    segment rows, whose number is bounded by the number of segments. Without
+    ``count_tuples`` (unit counting) the pairs come straight from the events,
+    one shuffle fewer, and ``_tuples`` is 1.
     """
     conv = FLAG_EVENT[config.conversion_col]
-    tuples = events.groupBy(*BRIDGE_COLUMNS).agg(F.max(is_event(conv)).alias("_conv"))
-    per_pair = (tuples.filter(F.col(level.id_col).isNotNull())
-                .groupBy(level.id_col, F.col(segment_col).alias("segment"))
-                .agg(F.count(F.lit(1)).alias("_tuples"), F.max("_conv").alias("_conv")))
+    if count_tuples:
+        tuples = events.groupBy(*BRIDGE_COLUMNS).agg(F.max(is_event(conv)).alias("_conv"))
+        per_pair = (tuples.filter(F.col(level.id_col).isNotNull())
+                    .groupBy(level.id_col, F.col(segment_col).alias("segment"))
+                    .agg(F.count(F.lit(1)).alias("_tuples"), F.max("_conv").alias("_conv")))
+    else:
+        per_pair = (events.filter(F.col(level.id_col).isNotNull())
+                    .groupBy(level.id_col, F.col(segment_col).alias("segment"))
+                    .agg(F.lit(1).cast("long").alias("_tuples"), F.max(is_event(conv)).alias("_conv")))
     unit_flag = F.max("_conv").over(Window.partitionBy(level.id_col))
     return (per_pair.select("*", unit_flag.alias("_unit_conv"))
             .filter(F.col("segment").isNotNull()))
@@ -65,7 +72,9 @@ def segment_conversion(events: DataFrame, level: Level, segment_col: str = "bran
     """
     unit_label = "users" if level.id_col == config.user_id_col else "user_sessions"
     assign = config.user_assignment if level.id_col == config.user_id_col else config.session_assignment
-    rows = _unit_segment_rows(events, level, segment_col, config)
+    if counting not in ("rows", "units"):
+        raise ValueError(f"counting must be 'rows' or 'units', not {counting!r}")
+    rows = _unit_segment_rows(events, level, segment_col, config, count_tuples=counting == "rows")
     weight = F.col("_tuples") if counting == "rows" else F.lit(1)
     return (rows.groupBy("segment", assign(F.col(level.id_col)).alias(level.variant_col))
             .agg(F.count(F.lit(1)).alias(unit_label),
