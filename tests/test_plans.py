@@ -27,3 +27,24 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_no_python_udf(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.sequential_funnel, jobs.sequential_funnel_by_arm, jobs.time_to_purchase,
+                                 jobs.ab_test_segmented, jobs.weekly_uplift_units, jobs.load_audit])
+def test_added_reports_stay_in_the_jvm(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_load_audit_combines_copies_before_shuffling(spark, small_dir):
+    plan = _plan(jobs.load_audit(spark, small_dir))
+    assert "partial_count" in plan and "partial_min_by" in plan
+    assert "ReadSchema: struct<event_time:timestamp_ntz,event_type:string,user_id:bigint,user_session:string,chunk_no:int>" in plan
+
+
+def test_ordered_funnel_reads_only_time_type_and_unit(spark, small_dir):
+    plan = _plan(jobs.sequential_funnel(spark, small_dir))
+    for schema in ("struct<event_time:timestamp_ntz,event_type:string,user_id:bigint>",
+                   "struct<event_time:timestamp_ntz,event_type:string,user_session:string>"):
+        assert f"ReadSchema: {schema}" in plan
+    assert "EqualTo(event_type,cart)" in plan
