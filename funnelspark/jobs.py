@@ -108,6 +108,11 @@ def sequential_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.sequential_funnel_by_arm(_events(spark, data_dir))
 
 
+def sequential_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered funnel per day, level and arm, each day's rows ordered on their own."""
+    return funnel.sequential_funnel_daily(_events(spark, data_dir))
+
+
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_steps(_events(spark, data_dir))
 

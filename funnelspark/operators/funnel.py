@@ -117,9 +117,14 @@ def funnel_steps_by_arm(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) ->
     return parts[0].unionByName(parts[1])
 
 
-def ordered_unit_steps(events: DataFrame, level: Level, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+def ordered_unit_steps(events: DataFrame, level: Level, config: ABConfig = DEFAULT_CONFIG,
+                       by_day: bool = False) -> DataFrame:
     """Per unit of ``level``: its arm and the funnel steps it reached in order and in any order.
 
+    With ``by_day`` each unit and calendar day is ordered on its own (an
+    ``event_date`` column is added) and rows without a time, which have no
+    day, are left out.
+
     A unit (all NULL ids together one unit) reaches step 2 with any view;
     step 3 with a cart at or after its earliest timed view; step 4 with a
     purchase at or after the earliest such cart. Rows without a time cannot
@@ -142,6 +147,9 @@ def ordered_unit_steps(events: DataFrame, level: Level, config: ABConfig = DEFAU
     keyed = events.select(F.coalesce(F.col(uid), blank).alias("_unit"),
                           F.col(uid).isNull().alias("_null_unit"), "event_type", t)
     unit = ["_unit", "_null_unit"]
+    if by_day:
+        keyed = keyed.filter(t.isNotNull()).withColumn("event_date", event_day(t))
+        unit.append("event_date")
     firsts = keyed.groupBy(*unit).agg(
         F.min(F.when(is_event("view") == 1, t)).alias("_first_view"),
         F.max(F.when(is_event("purchase") == 1, t)).alias("_last_purchase"),
@@ -157,7 +165,7 @@ def ordered_unit_steps(events: DataFrame, level: Level, config: ABConfig = DEFAU
     in_order = [F.lit(1), F.col("viewed"), F.col("_first_cart").isNotNull().cast("int"),
                 F.coalesce((F.col("_last_purchase") >= F.col("_first_cart")).cast("int"), F.lit(0))]
     any_order = [F.lit(1), F.col("viewed"), F.col("added_to_cart"), F.col("purchased")]
-    return units.select(assign(original_id).alias("variant"),
+    return units.select(*(["event_date"] if by_day else []), assign(original_id).alias("variant"),
                         *[c.alias(f"s{i + 1}") for i, c in enumerate(in_order)],
                         *[c.alias(f"a{i + 1}") for i, c in enumerate(any_order)])
 
@@ -222,6 +230,25 @@ def sequential_funnel_by_arm(events: DataFrame, config: ABConfig = DEFAULT_CONFI
     return parts[0].unionByName(parts[1])
 
 
+def sequential_funnel_daily(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day, level and arm: active units and the units reaching each step in order that day.
+
+    Each unit's rows of one day are ordered on their own, so a unit that
+    views on one day and buys on the next reaches neither in-order step on
+    either day. ``purchase_share`` is in-order purchasers over active units.
+    """
+    parts = []
+    for level in config.levels:
+        per_day = (ordered_unit_steps(events, level, config, by_day=True)
+                   .groupBy("event_date", "variant").agg(*_step_sums("s")))
+        parts.append(per_day.select(
+            "event_date", F.lit(level.name).alias("level"), "variant", F.col("s1").alias("units"),
+            F.col("s2").alias("viewed"), F.col("s3").alias("carted_in_order"),
+            F.col("s4").alias("purchased_in_order"),
+            rate(F.col("s4"), F.col("s1")).alias("purchase_share")))
+    return parts[0].unionByName(parts[1])
+
+
 def conversion_by_arm(funnel: DataFrame, level: Level, unit_label: str, rate_label: str) -> DataFrame:
     """Units, converting units and rates per arm from a unit-level funnel."""
     return (funnel.groupBy(level.variant_col)
@@ -411,3 +438,26 @@ SELECT level, step_no, step, nA::BIGINT AS population_A, nB::BIGINT AS populatio
   xB::BIGINT AS units_B, crA AS share_A, crB AS share_B, crB / NULLIF(crA, 0) - 1 AS relative_uplift,
   z AS z_stat, {two_sided_p_sql('z')} AS p_value
 FROM z"""
+
+
+def _ordered_daily_sql(unit: str, variant_sql: str, level: str) -> str:
+    return f"""
+SELECT d AS event_date, '{level}' AS level, v AS variant, COUNT(*) AS s1, SUM(viewed) AS s2,
+  COUNT(fc) AS s3, COUNT(*) FILTER (WHERE lp >= fc) AS s4
+FROM (
+  SELECT f.*, (SELECT MIN(e.event_time) FROM store_events e
+               WHERE e.event_type = 'cart' AND e.{unit} IS NOT DISTINCT FROM f.u
+                 AND CAST(e.event_time AS DATE) = f.d AND e.event_time >= f.fv) AS fc
+  FROM (SELECT {unit} AS u, CAST(event_time AS DATE) AS d, {variant_sql} AS v,
+          MIN(event_time) FILTER (WHERE event_type = 'view') AS fv,
+          MAX(event_time) FILTER (WHERE event_type = 'purchase') AS lp,
+          MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS viewed
+        FROM store_events WHERE event_time IS NOT NULL GROUP BY 1, 2, 3) f) g
+GROUP BY 1, 2, 3"""
+
+
+SEQUENTIAL_FUNNEL_DAILY_SQL = f"""
+SELECT event_date, level, variant, s1::BIGINT AS units, s2::BIGINT AS viewed, s3::BIGINT AS carted_in_order,
+  s4::BIGINT AS purchased_in_order, s4::DOUBLE / NULLIF(s1, 0) AS purchase_share
+FROM ({_ordered_daily_sql('user_id', USER_VARIANT_SQL, 'users')}
+      UNION ALL {_ordered_daily_sql('user_session', SESSION_VARIANT_SQL, 'sessions')}) t"""

@@ -247,3 +247,20 @@ def test_sequential_funnel_by_arm_splits_the_ordered_counts(spark):
     assert [got[i]["units_A"] for i in range(1, 5)] == want_a == [3, 3, 1, 1]
     assert [got[i]["units_B"] for i in range(1, 5)] == want_b == [2, 2, 2, 1]
     assert got[4]["share_A"] == pytest.approx(1 / 3) and got[4]["share_B"] == pytest.approx(1 / 2)
+
+
+def test_sequential_funnel_daily_orders_each_day_on_its_own(spark):
+    # Made-up rows: user 2 views on day 1 and carts and buys on day 2, user 4
+    # does all three on day 1, and an untimed row has no day.
+    rows = [(t(1, 10), "view", 2, "s2"), (t(2, 10), "cart", 2, "s2"), (t(2, 11), "purchase", 2, "s2"),
+            (t(1, 9), "view", 4, "s4"), (t(1, 10), "cart", 4, "s4"), (t(1, 11), "purchase", 4, "s4"),
+            (None, "view", 6, "s6"), (t(2, 9), "cart", 3, "s3"), (t(2, 9), "view", 3, "s3")]
+    got = {(r["event_date"].day, r["variant"]): r
+           for r in funnel.sequential_funnel_daily(events(spark, rows)).collect() if r["level"] == "users"}
+    for (day, arm), r in got.items():
+        day_rows = [x for x in rows if x[0] is not None and x[0].day == day
+                    and ("A" if x[2] % 2 == 0 else "B") == arm]
+        assert [r["units"], r["viewed"], r["carted_in_order"], r["purchased_in_order"]] == \
+            _ordered_steps(day_rows, 2)
+    assert (got[(1, "A")]["purchased_in_order"], got[(2, "A")]["purchased_in_order"]) == (1, 0)
+    assert got[(2, "B")]["carted_in_order"] == 1
