@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import packing, token_files
+from funnelspark.llm import bpe, packing, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token files and reports each document as read back from them."""
     return token_files.read_token_files(
         spark, token_files.write_token_files(spark, _table(spark, data_dir, "documents")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes and decodes every document and reports checksums of its ids and its decoded text."""
+    return bpe.encoded_documents(spark, _table(spark, data_dir, "documents"), digests_only=True)

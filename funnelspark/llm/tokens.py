@@ -1,18 +1,20 @@
 """Token ids of whole texts, encoded through the tokenizers library word by word.
 
-The vocabulary's split rule drops white space and never joins text across
-it, so a text's ids are the ids of its space-separated parts in order. Each
-worker process keeps the ids of parts it has met, which leaves only new parts
-to the library.
+The vocabulary's split rule drops white space, never joins text across it and
+always cuts between a letter and an ASCII symbol, so a text's ids are the ids of
+such parts in order. Each worker process keeps the ids of parts it has met,
+which leaves only new parts to the library.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,23 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 # Parts kept by a worker process: about 100 MB. A full store starts afresh.
 KEPT_PARTS = 400_000
 LONGEST_KEPT = 64
+# Bytes of text whose parts a worker holds at once.
+SPLIT_TOGETHER = 2_000_000
+
+# Lower-case ASCII letters and the letters of Latin-1 in UTF-8.
+WORD = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
+# A word or ASCII symbols, where what follows cannot change how they are cut;
+# else all up to the next white space.
+PART = re.compile(WORD + rb"(?![\x80-\xff])|[^a-z\s\x80-\xff]++(?=\s|\Z|(?<!')[a-z])|\S+")
+ONE_WORD = re.compile(WORD)
+
+
+def split_parts(text: bytes) -> list[bytes]:
+    """Parts of a UTF-8 text that encode on their own, ASCII letters in lower case.
+
+    A text that may name a special token is only cut at white space.
+    """
+    return text.split() if b"<|" in text else PART.findall(text.lower())
 
 
 def vocabulary_json(path: str | None = None) -> str:
@@ -30,25 +49,35 @@ def vocabulary_json(path: str | None = None) -> str:
 
 
 class PartStore:
-    """Maps the white-space separated parts of UTF-8 texts to values made in batches."""
+    """Maps the parts of UTF-8 texts to values made in batches."""
 
     def __init__(self, make: Callable[[list[bytes]], Iterable], kept: int = KEPT_PARTS):
         self.make, self.kept, self.known = make, kept, {}
 
-    def parts(self, texts: Iterable[bytes | None]) -> list[list]:
+    def parts(self, texts: Iterable[bytes | None]) -> Iterator[list]:
         """For each text the values of its parts, in order; None has no parts."""
-        split = [t.split() if t else [] for t in texts]
+        held, size = [], 0
+        for t in texts:
+            held.append(t or b"")
+            size += len(held[-1])
+            if size >= SPLIT_TOGETHER:
+                yield from self._values(held)
+                held, size = [], 0
+        yield from self._values(held)
+
+    def _values(self, texts: list[bytes]) -> Iterator[list]:
+        split = [split_parts(t) for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > self.kept:
             self.known = {}
             new = set().union(*split)
         fresh = list(new)
-        values = dict(zip(fresh, self.make(fresh)))
-        known = self.known
-        known.update((k, v) for k, v in values.items() if len(k) <= LONGEST_KEPT)
-        if len(values) and any(len(k) > LONGEST_KEPT for k in values):
-            return [[known[p] if len(p) <= LONGEST_KEPT else values[p] for p in parts] for parts in split]
-        return [[known[p] for p in parts] for parts in split]
+        self.known.update(zip(fresh, self.make(fresh)))
+        for parts in split:
+            yield [self.known[p] for p in parts]
+        for p in fresh:
+            if len(p) > LONGEST_KEPT:
+                del self.known[p]
 
 
 @lru_cache(maxsize=1)
@@ -60,11 +89,23 @@ def _library_store(vocabulary: str) -> PartStore:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(parts: list[bytes]) -> Iterator[bytes]:
-        for i in range(0, len(parts), 10_000):
-            texts = [p.decode("utf-8", "replace") for p in parts[i:i + 10_000]]
-            for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("I", e.ids).tobytes()
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for t, i in tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
+
+    def encode(parts: list[bytes]) -> list[bytes]:
+        words = [p for p in parts if ONE_WORD.fullmatch(p)]
+        found = {}
+        for i in range(0, len(words), 2_000):  # words in one text, told apart by their last tokens
+            some = words[i:i + 2_000]
+            ids = np.array(tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            found.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends))))
+        rest = [p for p in parts if p not in found]
+        for p, e in zip(rest, tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in rest],
+                                                          add_special_tokens=False)):
+            found[p] = array("I", e.ids).tobytes()
+        return [found[p] for p in parts]
 
     return PartStore(encode)
 
