@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import bpe, packing, token_files
+from funnelspark.llm import bpe, exact_dedup, packing, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,9 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes every document and reports checksums of its ids and its decoded text."""
     return bpe.encoded_documents(spark, _table(spark, data_dir, "documents"), digests_only=True)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of those with an equal text."""
+    found = exact_dedup.duplicates(spark, _table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
