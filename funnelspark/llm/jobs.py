@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import bpe, exact_dedup, packing, token_files
+from funnelspark.llm import bpe, exact_dedup, packing, secrets, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays of those with an equal text."""
     found = exact_dedup.duplicates(spark, _table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document; the base ones are those of a known form."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs).select("doc_id", "secrets")
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    counts = [secrets.number_of("secrets", kind).alias(f"n_{kind}") for kind, *_ in secrets.KNOWN_FORMS]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(known), 256).alias("base_sha256"),
+                        secrets.written(F.col("secrets")).alias("spans"))
