@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import bpe, exact_dedup, packing, secrets, token_files
+from funnelspark.llm import bpe, exact_dedup, packing, secrets, token_files, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [secrets.number_of("secrets", kind).alias(f"n_{kind}") for kind, *_ in secrets.KNOWN_FORMS]
     return found.select("doc_id", *counts, F.sha2(secrets.written(known), 256).alias("base_sha256"),
                         secrets.written(F.col("secrets")).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its spelling."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judged(pages).select("page_id", "host", "path", "rule", "verdict")
