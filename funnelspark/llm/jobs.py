@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import bpe, exact_dedup, packing, secrets, token_files, url_filter
+from funnelspark.llm import bpe, exact_dedup, near_dedup, packing, secrets, token_files, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by its spelling."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judged(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, named by its smallest id."""
+    return near_dedup.near_duplicates(spark, _table(spark, data_dir, "documents"))
