@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import bpe, exact_dedup, near_dedup, packing, secrets, token_files, url_filter
+from funnelspark.llm import bpe, exact_dedup, near_dedup, packing, repeats, secrets, token_files, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, named by its smallest id."""
     return near_dedup.near_duplicates(spark, _table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages found earlier, and a checksum of what stays."""
+    return repeats.repeated_passages(spark, _table(spark, data_dir, "documents"), digests_only=True)
