@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.llm import bpe, exact_dedup, near_dedup, packing, repeats, secrets, token_files, url_filter
+from funnelspark.llm import bpe, exact_dedup, near_dedup, packing, quality, repeats, secrets, token_files, top_k, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages found earlier, and a checksum of what stays."""
     return repeats.repeated_passages(spark, _table(spark, data_dir, "documents"), digests_only=True)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document to be good, learnt from labels of documents that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    network = quality.learned(spark, docs, _table(spark, data_dir, "labels"))
+    return quality.scored(spark, docs, network).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others with the highest inner product."""
+    return top_k.largest_products(spark, _table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
