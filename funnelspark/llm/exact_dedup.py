@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from funnelspark.session import new_work_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State lies on disk, and tasks close it when done, as no further batch comes soon.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -47,8 +51,9 @@ class SeenDocuments:
     def add(self, keyed: DataFrame) -> None:
         """Takes in rows of ``digest``, ``doc_id`` and ``place`` and updates the state."""
         keyed.write.mode("append").parquet(f"{self.folder}/arrivals")
-        had = self.spark.conf.get(PROVIDER)
-        self.spark.conf.set(PROVIDER, ROCKSDB)
+        had = {k: self.spark.conf.get(k) for k in STATE_SETTINGS}
+        for k, v in STATE_SETTINGS.items():
+            self.spark.conf.set(k, v)
         try:
             (self.spark.readStream.schema(keyed.schema).parquet(f"{self.folder}/arrivals")
              .groupBy("digest")
@@ -57,7 +62,8 @@ class SeenDocuments:
              .option("checkpointLocation", f"{self.folder}/state")
              .trigger(availableNow=True).start().awaitTermination())
         finally:
-            self.spark.conf.set(PROVIDER, had)
+            for k, v in had.items():
+                self.spark.conf.set(k, v)
 
     def arrivals(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/arrivals")
