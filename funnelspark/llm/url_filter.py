@@ -108,8 +108,10 @@ def best_cut(scored: DataFrame) -> float | None:
     everything = Window.partitionBy()
     gain = F.try_divide(F.sum("n_1").over(from_here), F.sum("n_1").over(everything)) - F.try_divide(
         F.sum("n_0").over(from_here), F.sum("n_0").over(everything))
-    row = steps.select("step", gain.alias("gain")).where("gain is not null").agg(F.max_by("step", "gain")).first()
-    return None if row[0] is None else row[0] / 100
+    # Between two scores that occur, the cut-off lies in the middle.
+    middle = (F.col("step") + F.coalesce(F.lead("step").over(Window.orderBy(F.desc("step"))), F.col("step"))) / 200
+    row = steps.select(middle.alias("cut"), gain.alias("gain")).where("gain is not null").agg(F.max_by("cut", "gain")).first()
+    return row[0]
 
 
 def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
