@@ -9,9 +9,11 @@ distance"). Documents that share a sketch are candidates, and a candidate pair i
 a link if an alignment of both sequences shows a similarity of 0.8 or more.
 
 Candidates aren't compared each with each. Equal texts count once. The documents
-of a sketch are first compared with one among them, chosen anew for each sketch,
-which ties large groups together. Then only documents that share a sketch but not
-yet a group are compared, so no link between candidates is lost.
+of a sketch are first compared with the one among them that shares most sketches
+with others: the original of a group of altered copies is like all of them, even
+where they differ more from each other. Documents unlike the centre can still be
+like others of the sketch, but only if they differ from the centre in much the same
+way. Only such pairs are compared, and no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.llm.components import components
@@ -141,6 +143,29 @@ def _shingled(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(shingle, "doc_id long, shingles binary")
 
 
+def differences(own: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Shingles that only one of two documents has, repeated ones told apart by their occurrence."""
+    return np.setxor1d(labelled(own.astype(np.uint64)), labelled(centre.astype(np.uint64)), assume_unique=True)
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Documents ``a`` against centres ``b``: whether they are linked, and the :func:`differences`."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, sizes, changes = [], [], []
+            for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
+                own, centre = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+                linked.append(aligned_similarity(own, centre, least) > 0)
+                sizes.append(len(own))
+                changes.append(differences(own, centre).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+                 pa.array(changes, pa.list_(pa.int64()))], ["a", "b", "linked", "size", "changes"])
+
+    return _with_texts(pairs, texts).mapInArrow(
+        compare, "a long, b long, linked boolean, size long, changes array<long>")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Of the pairs ``a`` and ``b`` those whose texts are similar."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +174,52 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                        for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    return _with_texts(pairs, texts).mapInArrow(verify, "a long, b long")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     of = {side: texts.select(F.col("doc_id").alias(side), F.col("shingles").alias(name))
           for side, name in (("a", "x"), ("b", "y"))}
-    return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "x", "y")
+
+
+def _still_possible(compared: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs compared with the same centre that may be similar and aren't in one group yet.
+
+    Similar documents x and y differ in few shingles. What they differ in is what
+    only one of their lists of changes from the centre has, so the lists of n_x and
+    n_y changes share at least (n_x + n_y - differences allowed) / 2. If all changes
+    are put in order, rarest first, the first one shared stands early in both lists.
+    """
+    def root_of(side: str) -> DataFrame:
+        return groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+
+    def allowed(size_x: Column, size_y: Column) -> Column:
+        return (size_x + size_y) * ((1 - least) / (1 + least)) + 1e-9
+
+    grouped = (compared.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+               .select("b", "a", "size", "changes", F.size("changes").alias("n"), F.coalesce("root_a", "a").alias("root"),
+                       (F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).alias("apart")))
+    grouped = grouped.join(grouped.where("apart").select("b").distinct(), "b", "left_semi")
+    certain = F.greatest(F.col("n") - allowed(F.col("size"), F.col("size") / least), F.lit(1))
+    ranked = (grouped.withColumn("change", F.explode("changes"))
+              .withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("b", "change")))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("b", "a").orderBy("times", "change")))
+              .where((F.col("times") > 1) & (F.col("rank") <= F.col("n") - certain + 1)))
+
+    def side(table: DataFrame, name: str, *keys: str) -> DataFrame:
+        return table.select(*keys, *(F.col(c).alias(f"{c}_{name}") for c in table.columns if c not in (*keys, "changes")))
+
+    shared = (F.col("n_x") + F.col("n_y") - allowed(F.col("size_x"), F.col("size_y"))) / 2
+    early = (F.col("rank_x") <= F.col("n_x") - shared + 1) & (F.col("rank_y") <= F.col("n_y") - shared + 1)
+    other_group = F.col("root_x") != F.col("root_y")
+    alike = (side(ranked.where("apart"), "x", "b", "change").join(side(ranked, "y", "b", "change"), ["b", "change"])
+             .where(other_group & early))
+    # Shingles in another order can keep a document apart that hardly differs otherwise.
+    reordered = grouped.where(F.col("apart") & (F.col("n") <= allowed(F.col("size"), F.col("size") / least)))
+    moved = side(reordered, "x", "b").join(side(grouped, "y", "b"), "b").where(other_group & (shared <= 0))
+    pairs = [p.select(F.least("a_x", "a_y").alias("a"), F.greatest("a_x", "a_y").alias("b")) for p in (alike, moved)]
+    return pairs[0].unionByName(pairs[1]).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -173,27 +241,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILAR
     distinct = stored(sketched.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")),
                       "distinct")
     members = distinct.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
-    centre = F.min_by("doc_id", F.xxhash64("doc_id", "key"))
-    shared = stored(members.join(members.groupBy("key").agg(centre.alias("centre"), F.count(F.lit(1)).alias("n"))
-                                 .where("n > 1"), "key").select("key", "doc_id", "centre"), "shared")
+    counted = stored(members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"), "counted")
+    common = counted.join(counted.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id")
+    centre = F.max_by("doc_id", F.struct("company", "doc_id"))
+    shared = stored(counted.select("key", "doc_id").join(common.groupBy("key").agg(centre.alias("centre")), "key"), "shared")
     ids = shared.select("doc_id").distinct()
     texts = stored(_shingled(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                              .join(ids, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
 
     to_centre = shared.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_verified(to_centre, texts, least), "links")
-    groups = components(spark, links)
-
-    root = F.coalesce("root", "doc_id")
-    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", root.alias("root"))
-    apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_ = stored(grouped.join(apart, "key", "left_semi"), "open")
-    pairs = (open_.select("key", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-             .join(open_.select("key", F.col("doc_id").alias("b"), F.col("root").alias("root_b")), "key")
-             .where("a < b and root_a != root_b").select("a", "b").distinct())
-    more = stored(_verified(pairs, texts, least), "more-links")
+    compared = stored(_compared(to_centre, texts, least), "compared")
+    links = compared.where("linked").select("a", "b")
+    more = stored(_verified(_still_possible(compared, components(spark, links), least), texts, least), "more-links")
     classes = components(spark, links.unionByName(more)).withColumnRenamed("node", "doc_id")
-    named = distinct.join(classes, "doc_id", "left").select("content", root.alias("class_id"))
+    named = (distinct.join(classes, "doc_id", "left")
+             .select("content", F.coalesce("root", "doc_id").alias("class_id")))
     return sketched.select("doc_id", "content").join(named, "content").select("doc_id", "class_id")
 
 
