@@ -82,6 +82,7 @@ def slices(text: bytes, ends: np.ndarray, length: int = LENGTH) -> np.ndarray:
 
 
 def _found_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per slice; ``strings`` is negative where the slice holds its part more than once."""
     for b in batches:
         texts = [t or b"" for t in b["text"].to_pylist()]
         at = 0
@@ -98,8 +99,8 @@ def _found_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             begin = found[:, 1] - np.r_[0, ends][document]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[:, 0]), b["doc_id"].take(row), b["row"].take(row), pa.array(begin, pa.int32()),
-                 pa.array(found[:, 2], pa.int32()), pa.array(found[:, 3], pa.int32())],
-                ["part", "doc_id", "row", "begin", "strings", "times"])
+                 pa.array(np.where(found[:, 3] > 1, -found[:, 2], found[:, 2]), pa.int32())],
+                ["part", "doc_id", "row", "begin", "strings"])
             at += len(held)
 
 
@@ -178,7 +179,7 @@ def _repeats_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from shard.repeats()
 
     names, held = ["doc_id", "row", "begin", "end"], []
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
     for found in rows():
         held.append(found)
         if len(held) == 50_000:
@@ -213,16 +214,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, digests_only: bool =
     """
     source = docs.metadataColumn("_metadata")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                        F.xxhash64(source["file_path"], source["row_index"]).alias("row"),
+                        F.hash(source["file_path"], source["row_index"]).alias("row"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    found = texts.mapInArrow(_found_slices, "part long, doc_id long, row long, begin int, strings int, times int")
-    times = F.sum("times").over(Window.partitionBy("part"))
-    shared = found.withColumn("all_times", times).where("all_times > 1")
-    by_document = shared.groupBy("doc_id", "row").agg(F.collect_list(F.struct("part", "begin", "strings")).alias("slices"))
+    found = texts.mapInArrow(_found_slices, "part long, doc_id long, row int, begin int, strings int")
+    shared = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("n > 1 or strings < 0")
+    by_document = shared.groupBy("doc_id", "row").agg(F.collect_list(F.struct("part", "begin", F.abs("strings").alias("strings"))).alias("slices"))
     repeats = (texts.join(by_document, ["doc_id", "row"]).select("doc_id", "row", "text", "slices")
-               .mapInArrow(_cut_slices, "part long, doc_id long, row long, begin int, slice binary")
+               .mapInArrow(_cut_slices, "part long, doc_id long, row int, begin int, slice binary")
                .repartition("part").sortWithinPartitions("part", "doc_id", "row", "begin")
-               .mapInArrow(_repeats_by_shard, "doc_id long, row long, begin int, end int"))
+               .mapInArrow(_repeats_by_shard, "doc_id long, row int, begin int, end int"))
     passages = repeats.groupBy("doc_id", "row").agg(F.collect_list(F.struct("begin", "end")).alias("passages"))
     kept = "kept_sha256 string" if digests_only else "kept binary"
 
