@@ -6,6 +6,8 @@ stays inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -84,3 +86,8 @@ def week_start(day: str | Column) -> Column:
 USER_VARIANT_SQL = "CASE WHEN user_id % 2 = 0 THEN 'A' ELSE 'B' END"
 SESSION_VARIANT_SQL = ("CASE WHEN right(user_session, 1) IN "
                        "('0', '2', '4', '6', '8', 'a', 'c', 'e', 'A', 'C', 'E') THEN 'A' ELSE 'B' END")
+
+
+def wall_clock(time: dt.date) -> Column:
+    """A date or time as a literal without a time zone, as event times are."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

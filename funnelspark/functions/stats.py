@@ -119,23 +119,28 @@ def srm_p_value(n_a: Column, n_b: Column) -> Column:
 
 
 def two_proportion_test(n_a: Column, x_a: Column, n_b: Column, x_b: Column,
-                        settings: TestSettings = TestSettings()) -> dict[str, Column]:
+                        settings: TestSettings = TestSettings(), p_value: Column | None = None,
+                        srm_p: Column | None = None) -> dict[str, Column]:
     """Every statistic of the A/B test, keyed by output column name.
 
     ``n`` are populations and ``x`` conversions of the control (A) and
-    treatment (B) arms. Uplift is B minus A while z is A minus B.
+    treatment (B) arms. Uplift is B minus A while z is A minus B. The minimum
+    detectable effect needs only the control's rate. Callers that have computed
+    the two p-values in an earlier step pass them in, which keeps the long tail
+    formula from being repeated in every verdict.
     """
     za, zb = settings.z_alpha, settings.z_power
     cr_a, cr_b = rate(x_a, n_a), rate(x_b, n_b)
     ok = rates_valid(cr_a, cr_b)
     d = cr_b - cr_a
     z = F.when(ok, pooled_z(n_a, x_a, n_b, x_b))
-    p = two_sided_p(z)
+    p = two_sided_p(z) if p_value is None else p_value
     se = F.sqrt(F.try_add(F.try_divide(cr_a * (F.lit(1.0) - cr_a), n_a.cast("double")),
                           F.try_divide(cr_b * (F.lit(1.0) - cr_b), n_b.cast("double"))))
-    mde = F.when(ok, F.lit(za + zb) * F.sqrt(
+    plausible = (cr_a >= 0) & (cr_a <= 1) & F.coalesce(cr_b.between(0, 1), F.lit(True))
+    mde = F.when(plausible, F.lit(za + zb) * F.sqrt(
         F.try_divide(F.lit(2.0) * cr_a * (F.lit(1.0) - cr_a), n_a.cast("double"))))
-    srm_p = srm_p_value(n_a, n_b)
+    srm_p = srm_p_value(n_a, n_b) if srm_p is None else srm_p
     return {
         "cr_A": cr_a,
         "cr_B": cr_b,
@@ -207,7 +212,7 @@ SELECT {keys}, nA, nB, xA, xB, crA, crB,
   crB / NULLIF(crA, 0) - 1 AS rel,
   CASE WHEN ok THEN (crB - crA) - {za!r} * sqrt(crA * (1 - crA) / nA + crB * (1 - crB) / nB) END AS ci_low,
   CASE WHEN ok THEN (crB - crA) + {za!r} * sqrt(crA * (1 - crA) / nA + crB * (1 - crB) / nB) END AS ci_high,
-  CASE WHEN ok THEN {za + zb!r} * sqrt(2 * crA * (1 - crA) / nA) END AS mde,
+  CASE WHEN crA BETWEEN 0 AND 1 AND COALESCE(crB BETWEEN 0 AND 1, TRUE) THEN {za + zb!r} * sqrt(2 * crA * (1 - crA) / nA) END AS mde,
   CASE WHEN ok THEN (crA - crB) / NULLIF(sqrt(q * (1 - q) * (1.0 / nA + 1.0 / nB)), 0) END AS z,
   abs(nA - nB) / NULLIF(sqrt(nA + nB), 0) AS srm_stat,
   {alpha!r}::DOUBLE AS alpha, {srm_threshold!r}::DOUBLE AS srm_threshold

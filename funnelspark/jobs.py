@@ -386,8 +386,8 @@ def _run_stream(spark: SparkSession, name: str, aggregated: DataFrame) -> str:
 
 
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_events.read_event_stream(spark, data_dir, tables.STORE_EVENTS_SCHEMA,
-                                           files_per_trigger=1, pattern="store_events.parquet")
+    files = stream_events.table_files(f"{data_dir}/store_events.parquet")
+    return stream_events.read_event_stream(spark, files, tables.STORE_EVENTS_SCHEMA, files_per_trigger=1)
 
 
 def stream_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +414,8 @@ def stream_experiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = stream_exports.read_line_stream(spark, data_dir, 1, pattern="export_lines.parquet")
+    lines = stream_exports.read_line_stream(
+        spark, stream_events.table_files(f"{data_dir}/export_lines.parquet"), 1)
     sink = new_work_path(spark, "stream_ingest_exports-sink")
     query = stream_exports.start_export_ingest(lines, sink, new_work_path(spark, "stream_ingest_exports-checkpoint"))
     query.awaitTermination()

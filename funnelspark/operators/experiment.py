@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL
+from funnelspark.functions.stages import evaluated_once
 from funnelspark.functions.stats import (
-    TestSettings, ab_result_sql, cohens_h, normal_quantile, normal_upper_tail, power_at, rate,
-    rates_valid, two_arm_test_sql, two_proportion_test, two_sided_p_sql, upper_tail_sql,
+    ab_result_sql, cohens_h, normal_quantile, normal_upper_tail, pooled_z, power_at, rate, rates_valid,
+    srm_p_value, TestSettings, two_arm_test_sql, two_proportion_test, two_sided_p, two_sided_p_sql,
+    upper_tail_sql,
 )
 from funnelspark.operators.funnel import arm_totals, funnel_daily, funnel_unit
 from funnelspark.operators.staging import check_date_window
@@ -191,8 +193,12 @@ def experiment_stats(arm_counts: DataFrame, settings: TestSettings = TestSetting
     statistics.
     """
     pairs = _reported_pairs(arm_counts)
-    stats = two_proportion_test(F.col("population_A"), F.col("conversions_A"),
-                                F.col("population_B"), F.col("conversions_B"), settings)
+    arms = [F.col(c) for c in ("population_A", "conversions_A", "population_B", "conversions_B")]
+    rates_ok = rates_valid(rate(arms[1], arms[0]), rate(arms[3], arms[2]))
+    # Each stage is computed once, so that the generated code stays within the compiler's limits.
+    pairs = evaluated_once(pairs.withColumn("_z", F.when(rates_ok, pooled_z(*arms))))
+    pairs = evaluated_once(pairs.withColumns({"_p": two_sided_p(F.col("_z")), "_srm_p": srm_p_value(arms[0], arms[2])}))
+    stats = two_proportion_test(*arms, settings, F.col("_p"), F.col("_srm_p"))
     stats.pop("alpha")
     valid = F.col("valid")
     cols = ["population_A", "population_B", "conversions_A", "conversions_B"]

@@ -86,12 +86,12 @@ def segment_conversion(events: DataFrame, level: Level, segment_col: str = "bran
 def top_segments(conversion: DataFrame, n: int = 8, size_col: str = "user_sessions") -> DataFrame:
     """Rows of the ``n`` segments with most units over both arms.
 
-    Ties go to the smaller segment name. The kept set has at most ``n``
-    names, so the semi join broadcasts a side of proven size.
+    Ties go to the smaller segment name. A segment's few rows, one per arm,
+    stay together while segments are ranked, so the conversions are computed once.
     """
-    top = (conversion.groupBy("segment").agg(F.sum(size_col).alias("_size"))
-           .orderBy(F.desc("_size"), F.asc("segment")).limit(n).select("segment"))
-    return conversion.join(F.broadcast(top), "segment", "left_semi")
+    return (conversion.groupBy("segment")
+            .agg(F.sum(size_col).alias("_size"), F.collect_list(F.struct(*conversion.columns)).alias("_rows"))
+            .orderBy(F.desc("_size"), F.asc("segment")).limit(n).select(F.inline("_rows")))
 
 
 def segment_pivot(conversion: DataFrame, n: int = 8, variant_col: str = "variant_session",

@@ -63,6 +63,15 @@ def build_models(raw: DataFrame) -> dict[str, DataFrame]:
     return models
 
 
+def published_models(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
+    """The models as published under ``root``: tables as written, views over ``raw`` and the tables."""
+    models: dict[str, DataFrame] = {}
+    for model in MODELS:
+        models[model.name] = (spark.read.parquet(f"{root.rstrip('/')}/{model.name}") if model.kind == "table"
+                              else model.build(models, raw))
+    return models
+
+
 def materialize_models(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Publish the nine models under ``root`` and report each model's row count.
 

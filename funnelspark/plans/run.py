@@ -8,6 +8,8 @@ the same loader folder is used again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from funnelspark.functions.stats import TestSettings
 from funnelspark.operators.experiment import ab_test
 from funnelspark.operators.quality import DECLARED_CHECKS, run_checks
 from funnelspark.plans.loading import IncrementalLoader
-from funnelspark.plans.models import build_models, materialize_models
+from funnelspark.plans.models import materialize_models, published_models
 from funnelspark.sources.exports import EXPORT_EVENT_SCHEMA, good_rows, line_counts, rejected_lines
 from funnelspark.sources.files import FILE_COL, parsed_rows, quarantined_rows, read_event_csv
 
@@ -36,14 +38,19 @@ def ingest_csv_files(spark: SparkSession, csv_paths: str | list[str], table_path
                      quarantine_path: str, run: str = "ingest") -> IncrementalLoader:
     """Load raw CSV files into the raw table, one file per batch in file-name order.
 
-    The files are parsed once into a staged table under ``quarantine_path``;
-    rows that did not parse are quarantined there with their file, and the
-    rest follow the same key rule as :func:`ingest_exports`.
+    The files are parsed once into a new staged table under ``quarantine_path``;
+    rows that did not parse are added to the quarantine there with their file,
+    and the rest follow the same key rule as :func:`ingest_exports`. Called again
+    with the same folders it goes on with files not yet quarantined or loaded.
     """
-    staged_path = f"{quarantine_path.rstrip('/')}/parsed"
-    read_event_csv(spark, csv_paths).write.mode("errorifexists").parquet(staged_path)
+    folder = quarantine_path.rstrip("/")
+    staged_path = f"{folder}/parsed-{uuid.uuid4().hex[:12]}"
+    read_event_csv(spark, csv_paths).write.parquet(staged_path)
     rows = spark.read.parquet(staged_path)
-    quarantined_rows(rows).write.mode("errorifexists").parquet(f"{quarantine_path.rstrip('/')}/rejects")
+    rejects = quarantined_rows(rows)
+    rejects.limit(0).write.mode("append").parquet(f"{folder}/rejects")
+    known = spark.read.schema(rejects.schema).parquet(f"{folder}/rejects").select(FILE_COL).distinct()
+    rejects.join(known, FILE_COL, "left_anti").select(*rejects.columns).write.mode("append").parquet(f"{folder}/rejects")
     loader = IncrementalLoader(spark, table_path, EXPORT_EVENT_SCHEMA)
     loader.load(parsed_rows(rows), FILE_COL, run=run)
     return loader
@@ -78,7 +85,7 @@ def end_to_end_run(spark: SparkSession, lines: DataFrame, root: str,
     loader = ingest_exports(spark, lines, f"{root}/raw")
     raw = loader.table()
     models = materialize_models(spark, raw, f"{root}/models")
-    checks = run_checks(build_models(raw), DECLARED_CHECKS)
+    checks = run_checks(published_models(spark, raw, f"{root}/models"), DECLARED_CHECKS)
     checks.write.mode("errorifexists").parquet(f"{root}/checks")
     ab_test(raw, settings).write.mode("errorifexists").parquet(f"{root}/ab_test")
     checks_done = spark.read.parquet(f"{root}/checks")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelspark.functions.arms import wall_clock
 from funnelspark.operators.staging import STAGED_COLUMNS
 
 STAGED_SCHEMA = T.StructType([
@@ -43,6 +44,9 @@ CSV_OPTIONS = {
 }
 
 
+CORRUPT = "_corrupt_record"
+
+
 def write_csv(df: DataFrame, path: str, min_files: int = 2) -> None:
     """Write ``df`` as a folder of CSV files, each with a header line.
 
@@ -104,22 +108,30 @@ def lookup_events(spark: SparkSession, path: str, event_type: str,
     """Rows of one event type in [start, end): a partition pick plus a pushed time range."""
     return (read_clustered(spark, path)
             .filter((F.col("event_type") == event_type)
-                    & (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))))
+                    & (F.col("event_time") >= wall_clock(start)) & (F.col("event_time") < wall_clock(end))))
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, out_dir: str, chunk_rows: int = 10_000_000,
                    schema: T.StructType | None = None) -> DataFrame:
     """Convert CSV files to Parquet files of at most ``chunk_rows`` rows each.
 
-    With no ``schema`` the column types are inferred from the data. Each
+    With no ``schema`` the column types are inferred from the data. A line that
+    doesn't fit them, such as one with surplus fields, is kept as text in the
+    column ``_corrupt_record``; repeated header lines are left out. Each
     task caps its own files, so the cap holds at any scale; the files are
     numbered by Spark's part sequence. Returns one row per written file with
     its row count.
     """
     reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(csv_path)
-    df.write.mode("errorifexists").option("maxRecordsPerFile", chunk_rows).parquet(out_dir)
+    schema = schema or reader.option("inferSchema", "true").csv(csv_path).schema
+    names = schema.fieldNames()
+    if CORRUPT not in names:
+        schema = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    df = reader.schema(schema).option("columnNameOfCorruptRecord", CORRUPT).csv(csv_path)
+    is_header = F.coalesce(F.regexp_replace(CORRUPT, "^\ufeff|\r$", "") == ",".join(names), F.lit(False))
+    if all(isinstance(f.dataType, T.StringType) for f in schema.fields):
+        is_header = is_header | F.coalesce(F.concat_ws(",", *(F.col(f"`{n}`") for n in names)) == ",".join(names), F.lit(False))
+    df.filter(~is_header).write.mode("errorifexists").option("maxRecordsPerFile", chunk_rows).parquet(out_dir)
     written = spark.read.parquet(out_dir)
     return (written.groupBy(F.input_file_name().alias("file"))
             .agg(F.count(F.lit(1)).alias("rows")).orderBy("file"))

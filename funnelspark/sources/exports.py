@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelspark.functions.stages import evaluated_once
+
 # Header line of every export file, and its columns in order.
 EXPORT_HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 EXPORT_COLUMNS = tuple(EXPORT_HEADER.split(","))
@@ -58,19 +60,6 @@ def _parse_time(text: Column) -> Column:
     return F.when(valid, ts)
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Materialise the columns computed so far once per row.
-
-    Catalyst inlines a projected expression into every later reference and
-    into filters pushed below it, which would repeat the split and the
-    regular expressions many times per line and grow the generated code
-    past the compiler's limits. A one-element ``inline`` is a generator
-    node: later projections do not collapse into it and filters on its
-    output are not pushed below it, so each stage is evaluated once.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` ('blank', 'header' or 'data'), the parsed fields and ``reason``.
 
@@ -82,19 +71,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (F.when(F.col("_text") == "", F.lit("blank"))
             .when(bare == EXPORT_HEADER, F.lit("header"))
             .otherwise(F.lit("data")))
-    split = _stage(lines.select("file_name", "line_no", "line", text.alias("_text")))
-    split = _stage(split.select("file_name", "line_no", "line", kind.alias("kind"),
+    split = evaluated_once(lines.select("file_name", "line_no", "line", text.alias("_text")))
+    split = evaluated_once(split.select("file_name", "line_no", "line", kind.alias("kind"),
                                 F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1).alias("_raw")))
     fields = {name: _unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1)))
               for i, name in enumerate(EXPORT_COLUMNS)}
-    parsed = _stage(split.select("file_name", "line_no", "line", "kind", F.size("_raw").alias("_n"),
+    parsed = evaluated_once(split.select("file_name", "line_no", "line", "kind", F.size("_raw").alias("_n"),
                                  *[c.alias(f"_f_{n}") for n, c in fields.items()]))
 
     def whole(name: str, pattern: str, cast: str) -> Column:
         f = F.col(f"_f_{name}")
         return F.when(f.rlike(pattern), F.expr(f"try_cast(`_f_{name}` as {cast})"))
 
-    typed = _stage(parsed.select(
+    typed = evaluated_once(parsed.select(
         "file_name", "line_no", "line", "kind", "_n",
         _parse_time(F.col("_f_event_time")).alias("event_time"),
         F.col("_f_event_type").alias("event_type"),

@@ -31,7 +31,8 @@ EPOCH_COL = "epoch"
 def read_event_stream(spark: SparkSession, folder: str, schema: T.StructType,
                       files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` (optionally only names matching
-    ``pattern``) as a stream with a fixed schema."""
+    ``pattern``) as a stream with a fixed schema. ``folder`` may itself be a
+    pattern of paths, see :func:`table_files`."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -40,6 +41,14 @@ def read_event_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def table_files(path: str) -> str:
+    """A path pattern for a table that is one file or a folder of part files.
+
+    A stream takes a plain path for a folder; only a pattern may also name a file.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _epoch_writer(sink: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/{EPOCH_COL}={epoch_id}")
@@ -90,11 +99,12 @@ DEDUP_KEY = [c for c in RAW_EVENT_COLUMNS if c != "chunk_no"]
 
 
 def dedup_stream(events: DataFrame) -> DataFrame:
-    """One row per distinct event (NULL equals NULL) with the first chunk it arrived in."""
-    return events.groupBy(*DEDUP_KEY).agg(F.min("chunk_no").alias("chunk_no"))
+    """The events as they arrive. The stream keeps no state; copies go on reading."""
+    return events.select(*RAW_EVENT_COLUMNS)
 
 
 def dedup_result(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """One row per distinct event (NULL equals NULL) with the first chunk it arrived in."""
     rows = read_epochs(spark, sink, schema)
     return rows.groupBy(*DEDUP_KEY).agg(F.min("chunk_no").alias("chunk_no")).select(*RAW_EVENT_COLUMNS)
 

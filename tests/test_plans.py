@@ -38,7 +38,7 @@ def test_added_reports_stay_in_the_jvm(spark, small_dir, job):
 
 def test_load_audit_combines_copies_before_shuffling(spark, small_dir):
     plan = _plan(jobs.load_audit(spark, small_dir))
-    assert "partial_count" in plan and "partial_min_by" in plan
+    assert "partial_count" in plan and plan.count("ReadSchema") == 1
     assert "ReadSchema: struct<event_time:timestamp_ntz,event_type:string,user_id:bigint,user_session:string,chunk_no:int>" in plan
 
 
