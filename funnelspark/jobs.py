@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from funnelspark.config import SESSIONS, USERS, ABConfig
 from funnelspark.functions.stats import TestSettings
-from funnelspark.operators import engagement, experiment, funnel, metrics, monitoring, quality, segments
+from funnelspark.operators import (
+    carts, engagement, experiment, exposure, funnel, metrics, monitoring, quality, revenue, segments,
+)
 from funnelspark.operators import staging as staging_ops
 from funnelspark.operators.staging import stage_events as _stage
 from funnelspark.plans import models as model_plans
@@ -377,6 +379,26 @@ def export_serving_table(spark: SparkSession, data_dir: str, url: str | None = N
     return jdbc.export_serving_table(_stage(_events(spark, data_dir)), url)
 
 
+# -- shoppers and experiments ---------------------------------------------------
+def open_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items each shopper left in the cart, to follow up on."""
+    return carts.open_cart_items(_events(spark, data_dir))
+
+
+def revenue_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether arm B earns more per user and per session."""
+    return revenue.revenue_ab_test(_events(spark, data_dir))
+
+
+def exposure_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of every logged experiment; assignments that don't count are set aside with their reason."""
+    experiments = tables.read_table(spark, data_dir, "experiments")
+    path = new_work_path(spark, "assignments")
+    exposure.judged_assignments(tables.read_table(spark, data_dir, "assignments"), experiments).withColumn(
+        "counts", F.col("reason").isNull()).write.partitionBy("counts").parquet(path)
+    return exposure.exposure_ab_test(spark.read.parquet(path).drop("counts"), experiments, _events(spark, data_dir))
+
+
 # -- streams -----------------------------------------------------------------
 def _run_stream(spark: SparkSession, name: str, aggregated: DataFrame) -> str:
     sink = new_work_path(spark, f"{name}-sink")

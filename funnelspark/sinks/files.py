@@ -128,9 +128,11 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, out_dir: str, chunk_rows:
     if CORRUPT not in names:
         schema = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     df = reader.schema(schema).option("columnNameOfCorruptRecord", CORRUPT).csv(csv_path)
-    is_header = F.coalesce(F.regexp_replace(CORRUPT, "^\ufeff|\r$", "") == ",".join(names), F.lit(False))
-    if all(isinstance(f.dataType, T.StringType) for f in schema.fields):
-        is_header = is_header | F.coalesce(F.concat_ws(",", *(F.col(f"`{n}`") for n in names)) == ",".join(names), F.lit(False))
+    # Columns that stand in folder names aren't in the header line.
+    folder = next(iter(df.inputFiles()), "")
+    header = [n for n in names if n != CORRUPT and f"/{n}=" not in folder]
+    text = F.coalesce(CORRUPT, F.concat_ws(",", *(F.col(f"`{n}`").cast("string") for n in header)))
+    is_header = F.regexp_replace(text, "^\ufeff|\r$", "") == ",".join(header)
     df.filter(~is_header).write.mode("errorifexists").option("maxRecordsPerFile", chunk_rows).parquet(out_dir)
     written = spark.read.parquet(out_dir)
     return (written.groupBy(F.input_file_name().alias("file"))

@@ -55,7 +55,23 @@ DEVICE_RULES_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
 ])
 
+EXPERIMENTS_SCHEMA = T.StructType([
+    T.StructField("experiment_id", T.LongType()),
+    T.StructField("goal", T.StringType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("ended_at", T.TimestampNTZType()),
+])
+
+ASSIGNMENTS_SCHEMA = T.StructType([
+    T.StructField("experiment_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("variant", T.StringType()),
+    T.StructField("assigned_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
+    "experiments": EXPERIMENTS_SCHEMA,
+    "assignments": ASSIGNMENTS_SCHEMA,
     "store_events": STORE_EVENTS_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
     "daily_flags": DAILY_FLAGS_SCHEMA,

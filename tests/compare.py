@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("store_events", "export_lines", "daily_flags", "arm_counts", "device_rules")
+TABLES = ("store_events", "export_lines", "daily_flags", "arm_counts", "device_rules", "experiments", "assignments")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
