@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelspark.config import DEFAULT_CONFIG, LEVELS, SESSIONS, USERS, ABConfig, Level
+from funnelspark.config import DEFAULT_CONFIG, LEVELS, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, event_day, is_event
 from funnelspark.functions.stats import pooled_z, rate, rates_valid, two_sided_p, two_sided_p_sql
 
