@@ -218,7 +218,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, digests_only: bool =
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     found = texts.mapInArrow(_found_slices, "part long, doc_id long, row int, begin int, strings int")
     shared = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("n > 1 or strings < 0")
-    by_document = shared.groupBy("doc_id", "row").agg(F.collect_list(F.struct("part", "begin", F.abs("strings").alias("strings"))).alias("slices"))
+    found_slice = F.struct("part", "begin", F.abs("strings").alias("strings"))
+    by_document = shared.groupBy("doc_id", "row").agg(F.collect_list(found_slice).alias("slices"))
     repeats = (texts.join(by_document, ["doc_id", "row"]).select("doc_id", "row", "text", "slices")
                .mapInArrow(_cut_slices, "part long, doc_id long, row int, begin int, slice binary")
                .repartition("part").sortWithinPartitions("part", "doc_id", "row", "begin")
