@@ -8,6 +8,10 @@ need no further look. The others are brought together by that part and joined
 to shards of bounded size. Each shard is sorted as a suffix array; equal strings
 are neighbours there, told by their common prefixes, and all but the first of
 them are repeats.
+
+A short line that stands in many documents, with other text around it each time,
+gives one part more slices than a shard can hold. The strings of such a part are
+dealt out once more, each by its whole content.
 """
 
 from __future__ import annotations
@@ -22,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.llm.suffixes import common_prefixes, suffix_array
+from funnelspark.session import new_work_path
 
 LENGTH = 100
 PART = 16
 # Bytes of text hashed, or sorted, at once.
 HASHED_TOGETHER = 1_000_000
 SHARD_BYTES = 2_000_000
+# Longer slices, as of a text that repeats one letter, are taken in parts of so many strings.
+STRINGS_TOGETHER = 1_000
 # Stands for a missing doc_id, before all others.
 NO_ID = -2**63
 FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -128,6 +135,19 @@ class Shard:
     owners: list[tuple] = field(default_factory=list)
     size: int = 0
 
+    def add(self, text: bytes, owner: tuple) -> None:
+        self.texts.append(text)
+        self.owners.append(owner)
+        self.size += len(text)
+
+    def take_last(self, n: int) -> list[tuple]:
+        """Removes the last ``n`` slices and returns each one's owner and text."""
+        at = len(self.texts) - n
+        taken = list(zip(self.owners[at:], self.texts[at:]))
+        del self.texts[at:], self.owners[at:]
+        self.size -= sum(len(text) for _, text in taken)
+        return taken
+
     def repeats(self) -> Iterator[tuple]:
         """``doc_id``, ``row``, ``begin`` and ``end`` of passages made of strings that occur earlier."""
         if not self.texts:
@@ -159,27 +179,41 @@ class Shard:
 
 
 def _repeats_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes slices sorted by part, document and place; a shard ends between two parts."""
-    def rows() -> Iterator[tuple]:
-        shard, part, seen = Shard(), None, set()
+    """Takes slices sorted by part, document and place; a shard ends between two parts.
+
+    Returns repeated passages, and with their text (``crowded``) the slices of
+    parts that no shard can hold, whose strings are still to be compared.
+    """
+    def pieces() -> Iterator[tuple]:
         for b in batches:
             for key, doc_id, row, begin, text in zip(*(c.to_pylist() for c in b.columns)):
-                if key != part:
-                    part, seen = key, set()
-                    if shard.size >= SHARD_BYTES:
-                        yield from shard.repeats()
-                        shard = Shard()
-                if text in seen:  # an equal slice came earlier, so all of this one repeats
-                    yield doc_id, row, begin, begin + len(text)
-                    continue
-                seen.add(text)
-                shard.texts.append(text)
-                shard.owners.append((doc_id, row, begin))
-                shard.size += len(text)
-        yield from shard.repeats()
-
-    names, held = ["doc_id", "row", "begin", "end"], []
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                for i in range(0, len(text) - LENGTH + 1, STRINGS_TOGETHER):
+                    yield key, (doc_id, row, begin + i), text[i:i + STRINGS_TOGETHER + LENGTH - 1]
+
+    def rows() -> Iterator[tuple]:
+        shard, part, seen, size = Shard(), None, set(), 0
+        for key, owner, text in pieces():
+            if key != part:
+                part, seen, size = key, set(), 0
+                if shard.size >= SHARD_BYTES:
+                    yield from ((*found, None) for found in shard.repeats())
+                    shard = Shard()
+            if text in seen:  # an equal slice came earlier, so all of this one repeats
+                yield *owner, owner[2] + len(text), None
+                continue
+            if size <= SHARD_BYTES < size + len(text):
+                for earlier, its_text in shard.take_last(len(seen)):
+                    yield *earlier, earlier[2] + len(its_text), its_text
+            size += len(text)
+            if size > SHARD_BYTES:
+                yield *owner, owner[2] + len(text), text
+                continue
+            seen.add(text)
+            shard.add(text, owner)
+        yield from ((*found, None) for found in shard.repeats())
+
+    names, held = ["doc_id", "row", "begin", "end", "crowded"], []
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
     for found in rows():
         held.append(found)
         if len(held) == 50_000:
@@ -189,6 +223,17 @@ def _repeats_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
 
 
+def _repeats_by_string(crowded: DataFrame) -> DataFrame:
+    """Of the strings in ``crowded`` slices all but the first of equal ones."""
+    at = F.explode(F.sequence(F.lit(0), F.length("crowded") - LENGTH)).alias("at")
+    strings = (crowded.select("doc_id", "row", "begin", "crowded", at)
+               .select("doc_id", "row", (F.col("begin") + F.col("at")).alias("begin"),
+                       F.substring("crowded", F.col("at") + 1, F.lit(LENGTH)).alias("string")))
+    earlier = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "row", "begin")) - 1
+    return (strings.withColumn("earlier", earlier).where("earlier > 0")
+            .select("doc_id", "row", "begin", (F.col("begin") + LENGTH).alias("end")))
+
+
 def joined(passages: list[dict]) -> list[tuple[int, int]]:
     """Overlapping or touching passages as one, in text order."""
     out: list[tuple[int, int]] = []
@@ -220,10 +265,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, digests_only: bool =
     shared = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("n > 1 or strings < 0")
     found_slice = F.struct("part", "begin", F.abs("strings").alias("strings"))
     by_document = shared.groupBy("doc_id", "row").agg(F.collect_list(found_slice).alias("slices"))
-    repeats = (texts.join(by_document, ["doc_id", "row"]).select("doc_id", "row", "text", "slices")
-               .mapInArrow(_cut_slices, "part long, doc_id long, row int, begin int, slice binary")
-               .repartition("part").sortWithinPartitions("part", "doc_id", "row", "begin")
-               .mapInArrow(_repeats_by_shard, "doc_id long, row int, begin int, end int"))
+    path = new_work_path(spark, "repeats")
+    (texts.join(by_document, ["doc_id", "row"]).select("doc_id", "row", "text", "slices")
+     .mapInArrow(_cut_slices, "part long, doc_id long, row int, begin int, slice binary")
+     .repartition("part").sortWithinPartitions("part", "doc_id", "row", "begin")
+     .mapInArrow(_repeats_by_shard, "doc_id long, row int, begin int, end int, crowded binary")
+     .write.parquet(f"{path}/found"))
+    found = spark.read.parquet(f"{path}/found")
+    repeats = found.where("crowded is null").drop("crowded").unionByName(
+        _repeats_by_string(found.where("crowded is not null")))
     passages = repeats.groupBy("doc_id", "row").agg(F.collect_list(F.struct("begin", "end")).alias("passages"))
     kept = "kept_sha256 string" if digests_only else "kept binary"
 

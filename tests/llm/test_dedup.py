@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,22 @@ def test_repeated_rows_and_missing_ids_have_an_order(spark, documents):
     text = _text(60)
     rows = repeats.repeated_passages(spark, documents([(4, text), (4, text), (None, text), (2, "b")])).collect()
     assert sorted((x.doc_id or 0, x.n_removed > 0) for x in rows) == [(0, False), (2, False), (4, True), (4, True)]
+
+
+def test_a_line_among_different_texts_fills_no_shard(spark, documents, monkeypatch):
+    line, sizes = " this line stands in every document, whatever is around it ", []
+    texts = [f"{r.getrandbits(300):x}{line}{r.getrandbits(300):x}" for _ in range(15_000)]
+    texts += [t[20:] for t in texts[::50]]
+    rows = repeats.repeated_passages(spark, documents(list(enumerate(texts))), digests_only=True).collect()
+    assert [tuple(x)[1:] for x in sorted(rows)] == _without_repeats(texts)
+
+    sort = repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda text: sizes.append(len(text)) or sort(text))
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 20_000)
+    slices = [t.encode()[:180] for t in texts[:1000]]
+    places = range(len(slices))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([i // 990 for i in places]), pa.array(places), pa.array(places), pa.array([0] * len(slices), pa.int32()),
+         pa.array(slices)], ["part", "doc_id", "row", "begin", "slice"])
+    handed_on = sum(b.num_rows - b["crowded"].null_count for b in repeats._repeats_by_shard(iter([batch])))
+    assert handed_on == 990 and 0 < max(sizes) <= 2 * 20_000
