@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.llm.suffixes import common_prefixes, suffix_array
@@ -213,7 +213,7 @@ def _repeats_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from ((*found, None) for found in shard.repeats())
 
     names, held = ["doc_id", "row", "begin", "end", "crowded"], []
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     for found in rows():
         held.append(found)
         if len(held) == 50_000:
@@ -245,6 +245,16 @@ def joined(passages: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A number for every row of a table read from Parquet files.
+
+    Rows of one file always differ, and those of two files unless the 64-bit
+    hashes of their paths agree in all but the bits that count rows.
+    """
+    source = docs.metadataColumn("_metadata")
+    return F.xxhash64(source["file_path"]).bitwiseXOR(source["row_index"])
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame, digests_only: bool = False) -> DataFrame:
     """What stays of every document once repeated passages are removed.
 
@@ -253,23 +263,21 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, digests_only: bool =
     the texts as given, in UTF-8, and never reach over a document's end. Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``
     (bytes), or with ``digests_only`` its ``kept_sha256``. Null and empty texts
-    lose nothing. Rows that share a ``doc_id`` are ordered by a hash of their
-    file and row, so ``docs`` must be read from Parquet files. Rows without one
-    come first.
+    lose nothing. Rows that share a ``doc_id`` are ordered by their :func:`row_key`,
+    so ``docs`` must be read from Parquet files. Rows without one come first.
     """
-    source = docs.metadataColumn("_metadata")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                        F.hash(source["file_path"], source["row_index"]).alias("row"),
+                        row_key(docs).alias("row"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    found = texts.mapInArrow(_found_slices, "part long, doc_id long, row int, begin int, strings int")
+    found = texts.mapInArrow(_found_slices, "part long, doc_id long, row long, begin int, strings int")
     shared = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("part"))).where("n > 1 or strings < 0")
     found_slice = F.struct("part", "begin", F.abs("strings").alias("strings"))
     by_document = shared.groupBy("doc_id", "row").agg(F.collect_list(found_slice).alias("slices"))
     path = new_work_path(spark, "repeats")
     (texts.join(by_document, ["doc_id", "row"]).select("doc_id", "row", "text", "slices")
-     .mapInArrow(_cut_slices, "part long, doc_id long, row int, begin int, slice binary")
+     .mapInArrow(_cut_slices, "part long, doc_id long, row long, begin int, slice binary")
      .repartition("part").sortWithinPartitions("part", "doc_id", "row", "begin")
-     .mapInArrow(_repeats_by_shard, "doc_id long, row int, begin int, end int, crowded binary")
+     .mapInArrow(_repeats_by_shard, "doc_id long, row long, begin int, end int, crowded binary")
      .write.parquet(f"{path}/found"))
     found = spark.read.parquet(f"{path}/found")
     repeats = found.where("crowded is null").drop("crowded").unionByName(

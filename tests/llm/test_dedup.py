@@ -169,3 +169,8 @@ def test_a_line_among_different_texts_fills_no_shard(spark, documents, monkeypat
          pa.array(slices)], ["part", "doc_id", "row", "begin", "slice"])
     handed_on = sum(b.num_rows - b["crowded"].null_count for b in repeats._repeats_by_shard(iter([batch])))
     assert handed_on == 990 and 0 < max(sizes) <= 2 * 20_000
+
+
+def test_rows_without_ids_are_told_apart(spark, documents):
+    docs = documents([(None, "")] * 300_000)
+    assert docs.select(repeats.row_key(docs).alias("row")).distinct().count() == 300_000
