@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.llm.components import components
+from funnelspark.llm.repeats import row_key
 from funnelspark.session import new_work_path
 
 SHINGLE_WORDS = 5
@@ -127,20 +128,21 @@ def _sketched(docs: DataFrame) -> DataFrame:
         for b in batches:
             texts = [shingles(t or "") for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in texts], pa.binary()),
-                 pa.array([sketches(h) for h in texts], pa.list_(pa.int64()))], ["doc_id", "content", "keys"])
+                [b["doc_id"], b["row"], pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in texts], pa.binary()),
+                 pa.array([sketches(h) for h in texts], pa.list_(pa.int64()))],
+                ["doc_id", "row", "content", "keys"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(sketch, "doc_id long, content binary, keys array<long>"))
+    return (docs.select(F.col("doc_id").cast("long"), row_key(docs).alias("row"), F.col("text").cast("string"))
+            .mapInArrow(sketch, "doc_id long, row long, content binary, keys array<long>"))
 
 
 def _shingled(docs: DataFrame) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             hashes = [shingles(t or "").astype(np.uint32).tobytes() for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(hashes, pa.binary())], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([b["node"], pa.array(hashes, pa.binary())], ["node", "shingles"])
 
-    return docs.mapInArrow(shingle, "doc_id long, shingles binary")
+    return docs.mapInArrow(shingle, "node long, shingles binary")
 
 
 def differences(own: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -178,7 +180,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    of = {side: texts.select(F.col("doc_id").alias(side), F.col("shingles").alias(name))
+    of = {side: texts.select(F.col("node").alias(side), F.col("shingles").alias(name))
           for side, name in (("a", "x"), ("b", "y"))}
     return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "x", "y")
 
@@ -222,14 +224,8 @@ def _still_possible(compared: DataFrame, groups: DataFrame, least: float) -> Dat
     return pairs[0].unionByName(pairs[1]).distinct()
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every row: the smallest ``doc_id`` linked to it, at last its own.
-
-    Texts that differ only in letter case or white space are equal; null and
-    blank texts are equal to each other alone. Rows without a ``doc_id`` get the
-    class of an equal text, null if there is none. Repeated rows are returned as
-    often as they occur. Other columns are not read.
-    """
+def _classes(spark: SparkSession, docs: DataFrame, least: float) -> DataFrame:
+    """``doc_id``, ``row`` (its :func:`row_key`) and ``root`` of every row; near duplicates share the root."""
     path = new_work_path(spark, "near-duplicates")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
@@ -237,32 +233,44 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILAR
         return spark.read.parquet(f"{path}/{name}")
 
     sketched = stored(_sketched(docs), "sketches")
-    # Equal texts have equal sketches, and one of them stands for all.
-    distinct = stored(sketched.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")),
+    # Equal texts have equal sketches, and the row of one of them stands for all.
+    distinct = stored(sketched.groupBy("content").agg(F.min("row").alias("node"), F.any_value("keys").alias("keys")),
                       "distinct")
-    members = distinct.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+    members = distinct.select("node", F.explode("keys").alias("key"))
     counted = stored(members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"), "counted")
-    common = counted.join(counted.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id")
-    centre = F.max_by("doc_id", F.struct("company", "doc_id"))
-    shared = stored(counted.select("key", "doc_id").join(common.groupBy("key").agg(centre.alias("centre")), "key"), "shared")
-    ids = shared.select("doc_id").distinct()
-    texts = stored(_shingled(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                             .join(ids, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
-
-    to_centre = shared.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    common = counted.join(counted.groupBy("node").agg(F.sum("n").alias("company")), "node")
+    centre = F.max_by("node", F.struct("company", "node"))
+    shared = stored(counted.select("key", "node").join(common.groupBy("key").agg(centre.alias("centre")), "key"), "shared")
+    texts = stored(_shingled(docs.select(row_key(docs).alias("node"), F.col("text").cast("string"))
+                             .join(shared.select("node").distinct(), "node", "left_semi")), "shingles")
+
+    to_centre = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     compared = stored(_compared(to_centre, texts, least), "compared")
     links = compared.where("linked").select("a", "b")
     more = stored(_verified(_still_possible(compared, components(spark, links), least), texts, least), "more-links")
-    classes = components(spark, links.unionByName(more)).withColumnRenamed("node", "doc_id")
-    named = (distinct.join(classes, "doc_id", "left")
-             .select("content", F.coalesce("root", "doc_id").alias("class_id")))
-    return sketched.select("doc_id", "content").join(named, "content").select("doc_id", "class_id")
+    named = (distinct.join(components(spark, links.unionByName(more)), "node", "left")
+             .select("content", F.coalesce("root", "node").alias("root")))
+    return sketched.select("doc_id", "row", "content").join(named, "content").select("doc_id", "row", "root")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every row: the smallest ``doc_id`` linked to it, at last its own.
+
+    Texts that differ only in letter case or white space are equal; null and
+    blank texts are equal to each other alone. Rows are told apart by their place
+    in the Parquet files that ``docs`` must be read from, so a ``doc_id`` may be
+    missing or stand for several texts. A class without any has a null
+    ``class_id``. Repeated rows are returned as often as they occur.
+    """
+    least_id = F.min("doc_id").over(Window.partitionBy("root"))
+    return _classes(spark, docs, least).select("doc_id", least_id.alias("class_id"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` that name their class, with all their columns: one text of each class.
+    """One row of each class of ``docs``, with all its columns: that with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay.
+    A row without a ``doc_id`` stays only where its whole class has none.
     """
-    others = near_duplicates(spark, docs, least).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rank = F.row_number().over(Window.partitionBy("root").orderBy(F.asc_nulls_last("doc_id"), "row"))
+    copies = _classes(spark, docs, least).withColumn("rank", rank).where("rank > 1").select(F.col("row").alias("_copy"))
+    return docs.join(copies, row_key(docs) == F.col("_copy"), "left_anti").select(*docs.columns)

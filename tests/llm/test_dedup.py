@@ -90,6 +90,18 @@ def test_near_duplicates_are_found_and_others_left_alone(spark, documents):
     assert near_dedup.near_duplicates(spark, documents([])).count() == 0
 
 
+def test_near_copies_are_found_whatever_their_ids(spark, documents):
+    words = [_text(200).split() for _ in range(3)]
+    a, b, c = (" ".join(w) for w in words)
+    a_copy, b_copy, c_copy = (" ".join([*w[:90], "changed", *w[91:]]) for w in words)
+    # Two texts share the id 5, and those of c have none.
+    docs = documents([(1, a), (5, a_copy), (5, b), (7, b_copy), (None, c), (None, c_copy), (None, a_copy + " end")])
+    found = near_dedup.near_duplicates(spark, docs).collect()
+    assert sorted((x.doc_id or 0, x.class_id or 0) for x in found) == [(0, 0), (0, 0), (0, 1), (1, 1), (5, 1), (5, 5), (7, 5)]
+    kept = [x.text for x in near_dedup.without_near_duplicates(spark, docs).collect()]
+    assert len(kept) == 3 and {a, b} < set(kept) and set(kept) & {c, c_copy}
+
+
 def test_documents_linked_only_through_others_share_a_class(spark, documents):
     words = _text(300).split()
     chain = [" ".join(words)]
