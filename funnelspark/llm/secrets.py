@@ -2,9 +2,9 @@
 
 Known forms are assignments to names such as ``password``, access keys and long
 hexadecimal strings. Beyond them, every long token whose letters and digits fit
-a binary-to-text encoding takes four tests of randomness: chi-squared for even use
-of the alphabet, the share of one class of its characters, runs above and below
-its middle, and correlation of neighbours. The smallest p-value counts, corrected
+a binary-to-text encoding takes five tests of randomness: chi-squared for even use
+of the alphabet, the share of one class of its characters, that of the letters most
+common in words, runs above and below its middle, and correlation of neighbours. The smallest p-value counts, corrected
 for their number. Ordinary names fail; a token that isn't dismissed is a secret. Dismissals are controlled for false
 discovery by Benjamini and Hochberg's rule, for each encoding and length band
 on its own, as the tests tell more of long tokens than of short ones.
@@ -31,21 +31,25 @@ KNOWN_FORMS = (
 RANDOM = "random"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Encoding, what its tokens look like (with every class of character it uses), and its
-# alphabet; it starts with the class whose share is tested.
+COMMON_LETTERS = "etaoinsrlETAOINSRL"
+# Encoding, the characters its tokens are made of, and its alphabet, which starts with
+# the class whose share is tested. A token counts for the first that it fits; a short
+# random one can lack a whole class, so none is demanded.
 ENCODINGS = (
-    ("hex", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + "abcdef"),
-    ("upper hex", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + "ABCDEF"),
-    ("base32", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "234567" + UPPER),
-    ("base36", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", DIGITS + UPPER),
-    ("base62", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$", LOWER + UPPER + DIGITS),
-    ("base64", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$", LOWER + UPPER + DIGITS + "+/"),
-    ("base64url", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$", LOWER + UPPER + DIGITS + "-_"),
+    ("hex", r"^[0-9a-f]+$", DIGITS + "abcdef"),
+    ("upper hex", r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    ("base32", r"^[A-Z2-7]+$", "234567" + UPPER),
+    ("lower base32", r"^[a-z2-7]+$", "234567" + LOWER),
+    ("base36", r"^[A-Z0-9]+$", DIGITS + UPPER),
+    ("lower base36", r"^[a-z0-9]+$", DIGITS + LOWER),
+    ("base62", r"^[A-Za-z0-9]+$", LOWER + UPPER + DIGITS),
+    ("base64", r"^[A-Za-z0-9+/]+$", LOWER + UPPER + DIGITS + "+/"),
+    ("base64url", r"^[A-Za-z0-9_-]+$", LOWER + UPPER + DIGITS + "-_"),
 )
 FALSE_DISCOVERIES = 0.05
 # p-values are compared in steps of a twentieth of a power of ten.
 STEPS, PER_TEN = 400, 20
-TESTS = 4
+TESTS = 5
 REPLACEMENT = "[secret]"
 
 MATCHES = "array<struct<start:int,end:int,match:string>>"
@@ -104,7 +108,7 @@ def tested_tokens(text: Column) -> Column:
         F.split(m["match"], ""), lambda c: (F.instr(m["alphabet"], c) - 1).cast("double"))))
     measured = F.transform(coded, lambda m: m.withField("z", _statistics(m)))
     with_p = F.transform(measured, lambda m: m.withField("p", F.array_min(F.array(
-        normal_upper_tail(m["z"]["uneven"]), *(two_sided_p(m["z"][t]) for t in ("share", "runs", "serial"))))))
+        normal_upper_tail(m["z"]["uneven"]), *(two_sided_p(m["z"][t]) for t in ("share", "common", "runs", "serial"))))))
     return F.transform(with_p, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("match"),
         F.concat_ws(" ", m["encoding"], F.floor(F.log2(F.length(m["match"]))).cast("string")).alias("stratum"),
@@ -112,16 +116,22 @@ def tested_tokens(text: Column) -> Column:
         .cast("int").alias("step")))
 
 
+def _common_letters(text: Column) -> Column:
+    return (F.length(text) - F.length(F.translate(text, COMMON_LETTERS, ""))).cast("double")
+
+
 def _statistics(m: Column) -> Column:
-    """Standard normal values of the four tests, under even and independent use of the alphabet."""
+    """Standard normal values of the five tests, under even and independent use of the alphabet."""
     x, n, k = m["codes"], F.length(m["match"]).cast("double"), F.length(m["alphabet"]).cast("double")
     squares = F.aggregate(F.array_distinct(x), F.lit(0.0), lambda s, c: s + F.pow(
         F.size(F.filter(x, lambda y: y == c)).cast("double"), F.lit(2.0)))
     uneven = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
     digits, lower = F.lit(len(DIGITS)), F.lit(len(LOWER))
-    tested = F.when(m["encoding"] == "base32", F.lit(6)).when(k > 36, lower).otherwise(digits).cast("double")
+    tested = F.when(k == 32, F.lit(6)).when(k > 36, lower).otherwise(digits).cast("double")
     expected = n * tested / k
     share = (F.size(F.filter(x, lambda c: c < tested)).cast("double") - expected) / F.sqrt(expected * (1 - tested / k))
+    in_alphabet, in_token = (_common_letters(m[c]) for c in ("alphabet", "match"))
+    common = (in_token - n * in_alphabet / k) / F.sqrt(n * in_alphabet / k * (1 - in_alphabet / k))
     middle = (k - 1) / 2
     pairs = F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
@@ -131,7 +141,7 @@ def _statistics(m: Column) -> Column:
     # Neighbours' products around the known mean have the known variance squared.
     products = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
     serial = products / (F.sqrt(n - 1) * (k * k - 1) / 12)
-    return F.struct(uneven.alias("uneven"), share.alias("share"), runs.alias("runs"), serial.alias("serial"))
+    return F.struct(uneven.alias("uneven"), share.alias("share"), common.alias("common"), runs.alias("runs"), serial.alias("serial"))
 
 
 def dismissal_steps(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> dict[str, int]:

@@ -53,6 +53,19 @@ def test_random_tokens_are_secrets_and_names_are_not(spark, documents):
     assert not random_ones & set(range(len(drawn), len(texts)))
 
 
+def test_random_tokens_may_lack_a_class_of_characters(spark, documents):
+    # All credentials here are made up.
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    drawn = [_drawn(lower + "234567", 52) for _ in range(40)] + [_drawn(lower + "0123456789", 40) for _ in range(40)]
+    drawn += [_drawn(BASE62[:52], 20) for _ in range(40)]
+    words = ["uncharacteristically", "counterrevolutionaries", "electroencephalography", "some-long-name-with-hyphens",
+             "TheQuickBrownFoxJumpsOverTheLazyDog", "INTERNATIONALISATION", "path/to/the/other/folder"]
+    rows = secrets.with_secrets(documents([(i, f"see {t} here") for i, t in enumerate(drawn + words)])).collect()
+    found = {x.doc_id for x in rows if any(s.kind == secrets.RANDOM for s in x.secrets)}
+    assert len(found & set(range(len(drawn)))) >= 0.9 * len(drawn)
+    assert not found & set(range(len(drawn), len(drawn) + len(words))), found
+
+
 def test_secrets_are_replaced_and_the_rest_stays(spark, documents):
     docs = documents([(1, "é my token=abcdefgh, and AKIA" + "Z" * 16 + "."), (2, "nothing here"), (3, None), (4, "")])
     found = {x.doc_id: x.text for x in secrets.without_secrets(docs).collect()}
