@@ -61,9 +61,9 @@ def _by_rule(host: Column, path: Column, rules: tuple[Rule, ...], value: str) ->
     return chosen
 
 
-def spelled(host: Column, path: Column) -> Column:
-    """The URL in :data:`LETTERS`, between marks of its begin and end."""
-    text = F.translate(F.concat(host, path), UPPER + "123456789", LOWER + "0" * 9)
+def spelled(url: Column) -> Column:
+    """The whole URL in :data:`LETTERS`, between marks of its begin and end; a null one as empty."""
+    text = F.translate(F.coalesce(url, F.lit("")), UPPER + "123456789", LOWER + "0" * 9)
     return F.concat(F.lit("^^"), F.regexp_replace(text, "[^a-z0./_%-]", "*"), F.lit("$"))
 
 
@@ -117,7 +117,7 @@ def best_cut(scored: DataFrame) -> float | None:
 def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every ``url``.
 
-    The longest fitting rule decides, else the models. A null URL, or one without
+    The longest fitting rule decides, else the models, which read the whole URL. A null URL, or one without
     ``://``, has an empty host and path. Without examples of both verdicts, URLs
     that no rule decides are allowed. Other columns are kept; columns of these
     four names are replaced.
@@ -127,7 +127,7 @@ def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ruled = addressed.withColumns({"rule": _by_rule(host, path, rules, "name"),
                                    "verdict": _by_rule(host, path, rules, "verdict")})
     label = F.when(F.col("verdict") == ALLOW, 1).when(F.col("verdict") == BLOCK, 0)
-    urls = ruled.select(spelled(host, path).alias("spelling"), label.alias("label"))
+    urls = ruled.select(spelled(F.col("url")).alias("spelling"), label.alias("label"))
     held = F.pmod(F.xxhash64("spelling"), F.lit(HELD_BACK)) == 0
     models = character_models(urls.select("spelling", F.when(~held, F.col("label")).alias("label")))
     scores = (urls.distinct().select("spelling", "label", held.alias("held"), F.explode(triples("spelling")).alias("triple"))
@@ -139,6 +139,6 @@ def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     told = scores.where("label is null").select(F.col("spelling").alias("_spelling"), F.col("score").alias("_score"))
     by_model = F.when(F.col("_score") >= cut, ALLOW).otherwise(BLOCK)
     # Only URLs that no rule decides look for their score.
-    wanted = F.when(F.col("verdict").isNull(), spelled(host, path))
+    wanted = F.when(F.col("verdict").isNull(), spelled(F.col("url")))
     return (ruled.join(told, wanted == F.col("_spelling"), "left")
             .withColumn("verdict", F.coalesce("verdict", by_model)).drop("_spelling", "_score"))

@@ -99,6 +99,15 @@ def test_models_tell_spellings_apart(spark):
     assert url_filter.judged(spark.createDataFrame([], "url string")).count() == 0
 
 
+def test_models_read_the_whole_url(spark):
+    good = [f"http://news{i}.example.org/fr/story-of-the-day-{i}" for i in range(150)]
+    poor = [f"http://xq{i}.net/zzkx-casino-win-{i}xx" for i in range(150)]
+    told = {"paper.io/story-of-the-week": "allow", "qx.io/casino-zzkx-win-xx": "block",
+            "http://a.io/?story-of-the-day-story-of-the-day": "allow", "http://a.io/?zzkx-casino-win-zzkx-casino-win": "block"}
+    rows = url_filter.judged(spark.createDataFrame([(u,) for u in [*good, *poor, *told]], "url string")).collect()
+    assert {x.url: x.verdict for x in rows if x.url in told} == told
+
+
 def test_network_slopes_are_those_of_the_loss():
     network = quality.Network.fresh(1)
     network.values = {k: v.astype(np.float64) for k, v in network.values.items()}
