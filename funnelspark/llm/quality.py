@@ -43,13 +43,18 @@ def chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repetition(text: bytes) -> np.ndarray:
-    """For every lag the largest share of a chunk's bytes that equal the byte so far before."""
+    """For every lag the largest share of a chunk's bytes that equal the byte so far before.
+
+    The last chunk ends with the text and may overlap the one before. What a
+    shorter text lacks of a chunk counts as not repeated.
+    """
     x = np.frombuffer(text, np.uint8)
     out = np.zeros(len(LAGS), np.float32)
     for i, lag in enumerate(LAGS.tolist()):
         same = x[lag:] == x[:-lag]
-        if whole := len(same) // LAG_CHUNK * LAG_CHUNK:
-            out[i] = same[:whole].reshape(-1, LAG_CHUNK).sum(axis=1).max() / LAG_CHUNK
+        whole = len(same) // LAG_CHUNK * LAG_CHUNK
+        most = same[:whole].reshape(-1, LAG_CHUNK).sum(axis=1).max(initial=0)
+        out[i] = max(most, same[-LAG_CHUNK:].sum()) / LAG_CHUNK
     return out
 
 

@@ -108,6 +108,13 @@ def test_models_read_the_whole_url(spark):
     assert {x.url: x.verdict for x in rows if x.url in told} == told
 
 
+def test_repetition_is_measured_to_the_end():
+    plain = bytes(range(128))
+    assert quality.repetition(plain).max() == 0 and quality.repetition(b"").max() == 0
+    assert quality.repetition(plain[:100] + b"\xf0\xf1\xf2" * 20)[1] == 57 / 64
+    assert quality.repetition(b"abc" * 10)[1] == 27 / 64
+
+
 def test_network_slopes_are_those_of_the_loss():
     network = quality.Network.fresh(1)
     network.values = {k: v.astype(np.float64) for k, v in network.values.items()}
