@@ -29,6 +29,11 @@ from funnelspark.llm.tokens import ONE_WORD, PartStore, vocabulary_json
 WORD_END = "</w>"
 # The vocabulary file's split rule.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Capitals of Unicode 16 and 17 and their small letters, which Python may not know yet.
+LATER_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+    0xA7DC: 0x019B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
 NEVER = np.iinfo(np.int64).max
 
 
@@ -140,14 +145,26 @@ class Merges:
             yield made[i[0]] if len(i) == 1 else tuple(b"".join(made[w][k] for w in i) for k in (0, 1))
 
 
+@lru_cache(maxsize=1)
+def _later_kinds() -> dict[str, str]:
+    """A letter or digit to stand for each character that Python doesn't know and the tokenizers library takes for one."""
+    from tokenizers import Regex, pre_tokenizers
+
+    unknown = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    kinds = {}
+    for kind, example in ((r"\p{L}+", "a"), (r"\p{N}+", "1")):
+        found = pre_tokenizers.Split(Regex(kind), "removed", invert=True).pre_tokenize_str(unknown)
+        kinds |= dict.fromkeys("".join(piece for piece, _ in found), example)
+    return kinds
+
+
 def _words(text: str) -> list[str]:
     if text.isascii():
         return WORDS.findall(text.lower())
     text = unicodedata.normalize("NFC", text)
     # Letter by letter: the form of a sigma doesn't depend on its place in the word.
-    text = "".join(c.lower() for c in text)
-    # Code points that are letters only in later versions of Unicode count as symbols.
-    known = "".join("\0" if unicodedata.category(c) == "Cn" else c for c in text)
+    text = "".join(c.lower() for c in text).translate(LATER_CAPITALS)
+    known = "".join(_later_kinds().get(c, "\0") if unicodedata.category(c) == "Cn" else c for c in text)
     return [text[slice(*m.span())] for m in WORDS.finditer(known)]
 
 

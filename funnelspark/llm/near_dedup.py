@@ -1,12 +1,14 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-A document is its sequence of five-word shingles. Each of its sketches takes the
-few shingles with the smallest hashes, repeated shingles told apart by their
+Candidates are found by five-word shingles. Each of a document's sketches takes the
+three shingles with the smallest hashes, repeated shingles told apart by their
 occurrence, and keeps them in text order. Two documents share a sketch only if
 the same shingles stand in the same order, so sketches follow edit similarity
 rather than mere overlap (Marcais et al., "Locality-sensitive hashing for the edit
 distance"). Documents that share a sketch are candidates, and a candidate pair is
-a link if an alignment of both sequences shows a similarity of 0.8 or more.
+a link if an alignment of both texts, word by word, shows a similarity of 0.8 or
+more. Shingles alone can't judge that: one changed word breaks five of them, so a copy
+with one word in twenty changed shares only 0.6 of its shingles with the original.
 
 Candidates aren't compared each with each. Equal texts count once. The documents
 of a sketch are first compared with the one among them that shares most sketches
@@ -33,9 +35,9 @@ from funnelspark.session import new_work_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8 one sketch of four shingles is shared with probability
-# 0.4, and none of 24 with 0.000004.
-SKETCHES, SKETCH_SHINGLES = 24, 4
+# Copies with one word in twenty changed share a sketch of three shingles with
+# probability 0.25, and none of 32 with 0.0001; with one in ten, 0.07 and 0.1.
+SKETCHES, SKETCH_SHINGLES = 32, 3
 HASHED_TOGETHER = 2_000_000
 
 _random = np.random.default_rng(20)
@@ -49,14 +51,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of the text's five-word shingles in order; a shorter text is one shingle, a blank one none."""
+def word_hashes(text: str) -> np.ndarray:
     words = text.lower().split()
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """Hashes of the five-word shingles in order; a shorter text is one shingle, a blank one none."""
     if len(words) < SHINGLE_WORDS:
-        return _mixed((hashes * PLACES[:len(words)]).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(words)))[:len(words)]
+        return _mixed((words * PLACES[:len(words)]).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(words)))[:len(words)]
     n = len(words) - SHINGLE_WORDS + 1
-    return _mixed(sum(hashes[i:i + n] * PLACES[i] for i in range(SHINGLE_WORDS)))
+    return _mixed(sum(words[i:i + n] * PLACES[i] for i in range(SHINGLE_WORDS)))
 
 
 def labelled(hashes: np.ndarray) -> np.ndarray:
@@ -91,11 +96,11 @@ def sketches(hashes: np.ndarray) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles that match in order, as a share of all shingles of both; 0 when below ``least``.
+    """Words that match in order, as a share of all words of both; 0 when below ``least``.
 
-    At the least similarity only so many shingles can lack a partner, so matches
+    At the least similarity only so many words can lack a partner, so matches
     lie within that distance of the diagonal. The longest common subsequence of
-    this band is found for a whole row at once, with one bit per shingle.
+    this band is found for a whole row at once, with one bit per word.
     """
     together = len(a) + len(b)
     needed = int(np.ceil(least * together / (1 + least) - 1e-9))
@@ -126,7 +131,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 def _sketched(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [shingles(t or "") for t in b["text"].to_pylist()]
+            texts = [shingles(word_hashes(t or "")) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], b["row"], pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in texts], pa.binary()),
                  pa.array([sketches(h) for h in texts], pa.list_(pa.int64()))],
@@ -136,17 +141,17 @@ def _sketched(docs: DataFrame) -> DataFrame:
             .mapInArrow(sketch, "doc_id long, row long, content binary, keys array<long>"))
 
 
-def _shingled(docs: DataFrame) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_words(docs: DataFrame) -> DataFrame:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            hashes = [shingles(t or "").astype(np.uint32).tobytes() for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b["node"], pa.array(hashes, pa.binary())], ["node", "shingles"])
+            hashes = [word_hashes(t or "").astype(np.uint32).tobytes() for t in b["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([b["node"], pa.array(hashes, pa.binary())], ["node", "words"])
 
-    return docs.mapInArrow(shingle, "node long, shingles binary")
+    return docs.mapInArrow(hashed, "node long, words binary")
 
 
 def differences(own: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """Shingles that only one of two documents has, repeated ones told apart by their occurrence."""
+    """Words that only one of two documents has, repeated ones told apart by their occurrence."""
     return np.setxor1d(labelled(own.astype(np.uint64)), labelled(centre.astype(np.uint64)), assume_unique=True)
 
 
@@ -180,7 +185,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    of = {side: texts.select(F.col("node").alias(side), F.col("shingles").alias(name))
+    of = {side: texts.select(F.col("node").alias(side), F.col("words").alias(name))
           for side, name in (("a", "x"), ("b", "y"))}
     return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "x", "y")
 
@@ -188,7 +193,7 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _still_possible(compared: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """Pairs compared with the same centre that may be similar and aren't in one group yet.
 
-    Similar documents x and y differ in few shingles. What they differ in is what
+    Similar documents x and y differ in few words. What they differ in is what
     only one of their lists of changes from the centre has, so the lists of n_x and
     n_y changes share at least (n_x + n_y - differences allowed) / 2. If all changes
     are put in order, rarest first, the first one shared stands early in both lists.
@@ -213,19 +218,23 @@ def _still_possible(compared: DataFrame, groups: DataFrame, least: float) -> Dat
         return table.select(*keys, *(F.col(c).alias(f"{c}_{name}") for c in table.columns if c not in (*keys, "changes")))
 
     shared = (F.col("n_x") + F.col("n_y") - allowed(F.col("size_x"), F.col("size_y"))) / 2
-    early = (F.col("rank_x") <= F.col("n_x") - shared + 1) & (F.col("rank_y") <= F.col("n_y") - shared + 1)
+    fits = F.least("size_x", "size_y") >= least * F.greatest("size_x", "size_y")
+    early = fits & (F.col("rank_x") <= F.col("n_x") - shared + 1) & (F.col("rank_y") <= F.col("n_y") - shared + 1)
     other_group = F.col("root_x") != F.col("root_y")
     alike = (side(ranked.where("apart"), "x", "b", "change").join(side(ranked, "y", "b", "change"), ["b", "change"])
              .where(other_group & early))
-    # Shingles in another order can keep a document apart that hardly differs otherwise.
+    # Words in another order can keep a document apart that hardly differs otherwise.
     reordered = grouped.where(F.col("apart") & (F.col("n") <= allowed(F.col("size"), F.col("size") / least)))
     moved = side(reordered, "x", "b").join(side(grouped, "y", "b"), "b").where(other_group & (shared <= 0))
     pairs = [p.select(F.least("a_x", "a_y").alias("a"), F.greatest("a_x", "a_y").alias("b")) for p in (alike, moved)]
     return pairs[0].unionByName(pairs[1]).distinct()
 
 
-def _classes(spark: SparkSession, docs: DataFrame, least: float) -> DataFrame:
-    """``doc_id``, ``row`` (its :func:`row_key`) and ``root`` of every row; near duplicates share the root."""
+def _classes(spark: SparkSession, docs: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``content`` of every row, and for each ``content`` the row ``kept`` of its class.
+
+    ``kept`` has the class's smallest ``doc_id`` and the :func:`row_key` of that row.
+    """
     path = new_work_path(spark, "near-duplicates")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
@@ -234,23 +243,25 @@ def _classes(spark: SparkSession, docs: DataFrame, least: float) -> DataFrame:
 
     sketched = stored(_sketched(docs), "sketches")
     # Equal texts have equal sketches, and the row of one of them stands for all.
-    distinct = stored(sketched.groupBy("content").agg(F.min("row").alias("node"), F.any_value("keys").alias("keys")),
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    distinct = stored(sketched.groupBy("content").agg(F.min("row").alias("node"), F.any_value("keys").alias("keys"), first),
                       "distinct")
     members = distinct.select("node", F.explode("keys").alias("key"))
     counted = stored(members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"), "counted")
     common = counted.join(counted.groupBy("node").agg(F.sum("n").alias("company")), "node")
     centre = F.max_by("node", F.struct("company", "node"))
     shared = stored(counted.select("key", "node").join(common.groupBy("key").agg(centre.alias("centre")), "key"), "shared")
-    texts = stored(_shingled(docs.select(row_key(docs).alias("node"), F.col("text").cast("string"))
-                             .join(shared.select("node").distinct(), "node", "left_semi")), "shingles")
+    texts = stored(_in_words(docs.select(row_key(docs).alias("node"), F.col("text").cast("string"))
+                             .join(shared.select("node").distinct(), "node", "left_semi")), "words")
 
     to_centre = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     compared = stored(_compared(to_centre, texts, least), "compared")
     links = compared.where("linked").select("a", "b")
     more = stored(_verified(_still_possible(compared, components(spark, links), least), texts, least), "more-links")
-    named = (distinct.join(components(spark, links.unionByName(more)), "node", "left")
-             .select("content", F.coalesce("root", "node").alias("root")))
-    return sketched.select("doc_id", "row", "content").join(named, "content").select("doc_id", "row", "root")
+    named = stored(distinct.join(components(spark, links.unionByName(more)), "node", "left")
+                   .select("content", "first", F.coalesce("root", "node").alias("root")), "roots")
+    kept = named.groupBy("root").agg(F.min("first").alias("kept"))
+    return sketched.select("doc_id", "content"), named.join(kept, "root").select("content", "kept")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -262,8 +273,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILAR
     missing or stand for several texts. A class without any has a null
     ``class_id``. Repeated rows are returned as often as they occur.
     """
-    least_id = F.min("doc_id").over(Window.partitionBy("root"))
-    return _classes(spark, docs, least).select("doc_id", least_id.alias("class_id"))
+    rows, classes = _classes(spark, docs, least)
+    return rows.join(classes, "content").select("doc_id", F.col("kept.doc_id").alias("class_id"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -271,6 +282,5 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, least: float =
 
     A row without a ``doc_id`` stays only where its whole class has none.
     """
-    rank = F.row_number().over(Window.partitionBy("root").orderBy(F.asc_nulls_last("doc_id"), "row"))
-    copies = _classes(spark, docs, least).withColumn("rank", rank).where("rank > 1").select(F.col("row").alias("_copy"))
-    return docs.join(copies, row_key(docs) == F.col("_copy"), "left_anti").select(*docs.columns)
+    kept = _classes(spark, docs, least)[1].select(F.col("kept.row").alias("_kept")).distinct()
+    return docs.join(kept, row_key(docs) == F.col("_kept"), "left_semi").select(*docs.columns)

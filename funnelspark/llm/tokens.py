@@ -32,14 +32,18 @@ WORD = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
 # else all up to the next white space.
 PART = re.compile(WORD + rb"(?![\x80-\xff])|[^a-z\s\x80-\xff]++(?=\s|\Z|(?<!')[a-z])|\S+")
 ONE_WORD = re.compile(WORD)
+# A capital and a combining mark can make up one letter only in the other case, like J and a caron.
+MARKED_CAPITAL = re.compile(rb"[A-Z][\xcc\xcd]")
 
 
 def split_parts(text: bytes) -> list[bytes]:
     """Parts of a UTF-8 text that encode on their own, ASCII letters in lower case.
 
-    A text that may name a special token is only cut at white space.
+    A text that may name a special token or has a capital with a combining mark is
+    only cut at white space.
     """
-    return text.split() if b"<|" in text else PART.findall(text.lower())
+    marked = (b"\xcc" in text or b"\xcd" in text) and MARKED_CAPITAL.search(text)
+    return text.split() if marked or b"<|" in text else PART.findall(text.lower())
 
 
 def vocabulary_json(path: str | None = None) -> str:

@@ -90,6 +90,42 @@ def test_near_duplicates_are_found_and_others_left_alone(spark, documents):
     assert near_dedup.near_duplicates(spark, documents([])).count() == 0
 
 
+def test_copies_with_some_changed_words_are_found(spark, documents):
+    texts, groups = [], []
+    for g in range(60):
+        words = _text(r.randrange(60, 500)).split()
+        texts.append(" ".join(words))
+        for share in (0.02, 0.05, 0.08):
+            copy = list(words)
+            for i in r.sample(range(len(copy)), int(share * len(copy))):  # changed, left out or doubled
+                copy[i] = r.choice([r.choice(WORDS), "", f"{copy[i]} {copy[i]}"])
+            texts.append(" ".join(copy))
+        groups += [4 * g] * 4
+    rows = near_dedup.near_duplicates(spark, documents(list(enumerate(texts)))).collect()
+    found = {x.doc_id: x.class_id for x in rows}
+    assert sum(found[i] == group for i, group in enumerate(groups)) >= 0.98 * len(groups)
+    assert all(groups[i] == groups[c] for i, c in found.items())
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark, documents):
+    texts = [_text(80) for _ in range(12)]
+    for _ in range(100):  # copies of copies drift away from the first
+        words = r.choice(texts).split()
+        for i in r.sample(range(len(words)), r.choice([1, 3, 6, 30])):
+            words[i] = r.choice(WORDS)
+        texts.append(" ".join(words))
+    hashes = [near_dedup.word_hashes(t) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_dedup.aligned_similarity(hashes[i], hashes[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    found = {x.doc_id: x.class_id for x in near_dedup.near_duplicates(spark, documents(list(enumerate(texts)))).collect()}
+    assert sum(found[i] == c for i, c in enumerate(root)) >= 0.97 * len(root)
+    assert all(root[c] == root[i] for i, c in found.items())
+
+
 def test_near_copies_are_found_whatever_their_ids(spark, documents):
     words = [_text(200).split() for _ in range(3)]
     a, b, c = (" ".join(w) for w in words)
