@@ -114,4 +114,4 @@ def duplicates(spark: SparkSession, docs: DataFrame,
 def without_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; see :func:`duplicates`."""
     copies = duplicates(spark, docs).where(~F.col("kept")).select(F.col("place").alias("_copy"))
-    return docs.join(copies, place(docs) == F.col("_copy"), "left_anti")
+    return docs.join(copies, place(docs) == copies["_copy"], "left_anti")

@@ -283,4 +283,4 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, least: float =
     A row without a ``doc_id`` stays only where its whole class has none.
     """
     kept = _classes(spark, docs, least)[1].select(F.col("kept.row").alias("_kept")).distinct()
-    return docs.join(kept, row_key(docs) == F.col("_kept"), "left_semi").select(*docs.columns)
+    return docs.join(kept, row_key(docs) == kept["_kept"], "left_semi").select(*docs.columns)

@@ -180,8 +180,24 @@ def scored(spark: SparkSession, docs: DataFrame, network: Network) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scores = shared.value.scores([t or b"" for t in b["_bytes"].to_pylist()])
-            yield b.drop_columns(["_bytes"]).append_column("score", pa.array(scores, pa.float64()))
+            yield b.append_column("score", pa.array(shared.value.scores(_bytes(b)), pa.float64()))
 
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
-    return docs.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(score, schema)
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+
+
+def without_poor(spark: SparkSession, docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is good with a probability of ``least`` or more.
+
+    All columns are kept as they are, also one named ``score``. A null text counts as empty.
+    """
+    shared = spark.sparkContext.broadcast(network)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array(shared.value.scores(_bytes(b)) >= least, pa.bool_()))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
+def _bytes(batch: pa.RecordBatch) -> list[bytes]:
+    return [t.encode() if t else b"" for t in batch["text"].to_pylist()]

@@ -157,13 +157,13 @@ def dismissal_steps(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIE
     return {r["stratum"]: r["step"] for r in rows}
 
 
-def with_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
-    """``docs`` and ``secrets``: the spans of every secret in the whole ``text``.
+def with_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES, column: str = "secrets") -> DataFrame:
+    """``docs`` and ``column``: the spans of every secret in the whole ``text``.
 
     A span has ``start``, ``end`` (code points, exclusive), ``kind`` and the
     ``order`` of its kind, and spans are sorted by start, then kind. Spans of
     different kinds may overlap. A null or empty text has none. Columns of
-    ``docs`` are kept, but for one named ``secrets``, which is replaced.
+    ``docs`` are kept, but for one of the same name as ``column``, which is replaced.
     """
     steps = dismissal_steps(docs, false_discoveries)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -175,7 +175,7 @@ def with_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
         return ~out
 
     random = _spans(F.filter(tested_tokens(text), stays), len(KNOWN_FORMS), RANDOM)
-    return docs.withColumn("secrets", F.array_sort(F.concat(*known_spans(text).values(), random)))
+    return docs.withColumn(column, F.array_sort(F.concat(*known_spans(text).values(), random)))
 
 
 def number_of(spans: str, kind: str) -> Column:
@@ -189,7 +189,8 @@ def written(spans: Column) -> Column:
 
 
 def without_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced; rows without one are unchanged."""
+    """``docs`` with every secret in ``text`` replaced; rows without one and all other columns are unchanged."""
+    spans = "_" * (1 + max(map(len, docs.columns)))  # longer than any name in use
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(done: Column, s: Column) -> Column:
@@ -199,8 +200,8 @@ def without_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIE
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
 
     rest = F.length("text")
-    clean = F.aggregate("secrets", start, cut, lambda done: F.concat(
+    clean = F.aggregate(spans, start, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, rest)))
-    return (with_secrets(docs, false_discoveries)
-            .withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    return (with_secrets(docs, false_discoveries, spans)
+            .withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
             .select(*docs.columns))

@@ -100,7 +100,8 @@ def best_cut(scored: DataFrame) -> float | None:
     """The score from which URLs are accepted, by examples with a ``score`` and a ``label``.
 
     It gives the highest sum of the shares of accepted and of rejected examples
-    that are judged rightly, in steps of a hundredth. None without examples of both.
+    that are judged rightly, in steps of a hundredth; of equally good ones the
+    highest counts. None without examples of both.
     """
     steps = (scored.groupBy(F.floor(F.col("score") * 100).alias("step"))
              .agg(F.count_if(F.col("label") == 1).alias("n_1"), F.count_if(F.col("label") == 0).alias("n_0")))
@@ -110,8 +111,8 @@ def best_cut(scored: DataFrame) -> float | None:
         F.sum("n_0").over(from_here), F.sum("n_0").over(everything))
     # Between two scores that occur, the cut-off lies in the middle.
     middle = (F.col("step") + F.coalesce(F.lead("step").over(Window.orderBy(F.desc("step"))), F.col("step"))) / 200
-    row = steps.select(middle.alias("cut"), gain.alias("gain")).where("gain is not null").agg(F.max_by("cut", "gain")).first()
-    return row[0]
+    steps = steps.select(gain.alias("gain"), middle.alias("cut")).where("gain is not null")
+    return steps.agg(F.max(F.struct("gain", "cut"))["cut"]).first()[0]
 
 
 def judged(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -210,3 +210,25 @@ def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
     assert {texts[i] for i in clean} <= {texts[i] for i in kept} | {rows[1][1]}
     assert len({texts[i] for i in kept}) == len(kept)
     assert near_dedup.SIMILARITY == 0.8
+
+
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, documents, tmp_path):
+    rows, labels = _labelled(spark, 120)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(500, None), (501, ""), (502, None), (None, rows[1][1]), rows[1], rows[1], (503, "token=abcdefgh " + rows[2][1])]
+    plain = documents([*rows, *odd])
+    names = ("score", "secrets", "runs", "content", "node", "digest", "place", "row", "kept", "length", "_bytes", "_copy")
+    docs = plain.select("*", *(F.lit(n).alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        path = f"{tmp_path}/{name.replace(' ', '-')}"
+        stage(spark, docs, str(tmp_path)).write.parquet(path)
+        kept = spark.read.parquet(path)
+        assert kept.columns == docs.columns and kept.dtypes == docs.dtypes
+        assert all(x[n] == n for x in kept.distinct().collect() for n in names), name
+        assert 0 < kept.count() <= docs.count(), name
+        docs = kept
+    assert docs.where("text is null or text = ''").count() <= 1
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).select("doc_id").distinct().count() == docs.count()
+    empty = documents([])
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).count() == 0, name
