@@ -16,23 +16,38 @@ from funnelspark.session import new_work_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents that the quality network finds good, learnt from the labels in ``data_dir``."""
+    """Keeps documents that the quality network finds good, learnt from the labels in ``data_dir``.
+
+    A null text is judged as an empty one. Repeated rows are judged alike. Without any
+    label every document stays.
+    """
     network = quality.learned(spark, docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.scored(spark, docs, network).where("score >= 0.5").select(*docs.columns)
+    return quality.without_poor(spark, docs, network)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
+    """Keeps one document of each text, the one with the largest ``doc_id``.
+
+    Null and empty texts are equal. Of rows that share text and ``doc_id`` one stays;
+    a row without a ``doc_id`` stays only where no other has the text.
+    """
     return exact_dedup.without_duplicates(spark, docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Null, empty and blank texts are one group. A row without a ``doc_id`` stays only
+    where its whole group has none.
+    """
     return near_dedup.without_near_duplicates(spark, docs)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps every document, with the secrets in its text replaced."""
+    """Keeps every document, with the secrets in its text replaced.
+
+    Null and empty texts stay as they are. Where ``n_chars`` is given, it follows the new text.
+    """
     clean = secrets.without_secrets(docs)
     if "n_chars" in docs.columns:
         changed = clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
@@ -41,7 +56,11 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, cut and packed into sequences of 2048."""
+    """The token ids of every document, cut and packed into sequences of 2048.
+
+    A null or empty text is a piece with the end id alone. Pieces of equal length are
+    placed in the order of their ids.
+    """
     return packing.pack_documents(spark, docs)
 
 
