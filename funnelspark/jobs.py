@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from funnelspark.config import SESSIONS, USERS, ABConfig
 from funnelspark.functions.stats import TestSettings
 from funnelspark.operators import (
-    carts, engagement, experiment, exposure, funnel, metrics, monitoring, quality, revenue, segments,
+    balance, carts, engagement, experiment, exposure, funnel, metrics, monitoring, quality, revenue, segments,
 )
 from funnelspark.operators import staging as staging_ops
 from funnelspark.operators.staging import stage_events as _stage
 from funnelspark.plans import models as model_plans
+from funnelspark.plans import refresh, releases
 from funnelspark.plans import run as run_plans
 from funnelspark.plans.loading import IDEMPOTENT, IncrementalLoader, first_load_audit, newest_chunk_rows
 from funnelspark.session import new_work_path
-from funnelspark.sinks import files, jdbc
+from funnelspark.sinks import chunks, files, jdbc
 from funnelspark.sources import exports, tables
 from funnelspark.streaming import events as stream_events
 from funnelspark.streaming import exports as stream_exports
@@ -32,6 +33,7 @@ from funnelspark.streaming import exports as stream_exports
 DATE_WINDOW = ("2025-10-15", "2025-11-14")
 CHUNK_COL = "chunk_no"
 SAMPLE_ROWS = 10
+FILE_ROWS = 500
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +219,11 @@ def multi_event_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.multi_event_users(_events(spark, data_dir))
 
 
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many first-time buyers return and buy again, by week of first purchase, arm and week since."""
+    return engagement.buyer_retention(_events(spark, data_dir))
+
+
 # -- segments ----------------------------------------------------------------
 def segment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_bridge(_events(spark, data_dir))
@@ -271,6 +278,11 @@ def device_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.device_ab_test(_events(spark, data_dir), tables.device_rules(spark, data_dir))
 
 
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far product mix, price level and devices differ between the arms."""
+    return balance.covariate_balance(_events(spark, data_dir), tables.device_rules(spark, data_dir))
+
+
 # -- data quality ------------------------------------------------------------
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_not_null(_events(spark, data_dir))
@@ -342,11 +354,47 @@ def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                           new_work_path(spark, "models"))
 
 
+def _new_database(spark: SparkSession, name: str) -> tuple[str, str]:
+    """The name and folder of a catalog database that no other run uses."""
+    folder = new_work_path(spark, name)
+    return folder.rsplit("/", 1)[-1].replace("-", "_"), folder
+
+
+def refresh_daily_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds delivery after delivery to a catalog's event table and returns the daily flags it keeps up to date."""
+    events = _events(spark, data_dir)
+    name, folder = _new_database(spark, "daily_flags")
+    for delivery in refresh.delivery_numbers(events):
+        refresh.FlagRefresh(spark, name, folder).run(refresh.delivered_rows(events, delivery), delivery)
+    return refresh.FlagRefresh(spark, name, folder).flags()
+
+
+def publish_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes all models after every delivery and returns the test results of all releases."""
+    events = _events(spark, data_dir)
+    name, folder = _new_database(spark, "releases")
+    for delivery in refresh.delivery_numbers(events):
+        releases.ModelReleases(spark, name, folder).publish(refresh.delivered_rows(events, delivery), delivery)
+    return releases.ModelReleases(spark, name, folder).test_results()
+
+
 # -- exports -----------------------------------------------------------------
 def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.rejected_lines(tables.export_lines(spark, data_dir))
 
 
+def typed_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuts each CSV export into numbered, typed Parquet chunks and reports where a column's type departs."""
+    return chunks.write_typed_chunks(spark, tables.export_lines(spark, data_dir), new_work_path(spark, "typed-chunks"))
+
+
+def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converts each CSV export to numbered Parquet files of at most 500 rows and lists them."""
+    path = new_work_path(spark, "csv-to-parquet")
+    chunks.write_typed_chunks(spark, tables.export_lines(spark, data_dir), path, FILE_ROWS)
+    return chunks.written_chunks(spark, path)
+
+
 def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = run_plans.ingest_exports(spark, tables.export_lines(spark, data_dir),
                                       new_work_path(spark, "ingest_exports"))
@@ -390,13 +438,23 @@ def revenue_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_ab_test(_events(spark, data_dir))
 
 
-def exposure_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test of every logged experiment; assignments that don't count are set aside with their reason."""
-    experiments = tables.read_table(spark, data_dir, "experiments")
+def _judged_assignments(spark: SparkSession, data_dir: str, experiments: DataFrame) -> DataFrame:
     path = new_work_path(spark, "assignments")
     exposure.judged_assignments(tables.read_table(spark, data_dir, "assignments"), experiments).withColumn(
         "counts", F.col("reason").isNull()).write.partitionBy("counts").parquet(path)
-    return exposure.exposure_ab_test(spark.read.parquet(path).drop("counts"), experiments, _events(spark, data_dir))
+    return spark.read.parquet(path).drop("counts")
+
+
+def exposure_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of every logged experiment; assignments that don't count are set aside with their reason."""
+    experiments = tables.read_table(spark, data_dir, "experiments")
+    return exposure.exposure_ab_test(_judged_assignments(spark, data_dir, experiments), experiments, _events(spark, data_dir))
+
+
+def adjusted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged experiment's uplift, sharpened by how active its users were before exposure."""
+    experiments = tables.read_table(spark, data_dir, "experiments")
+    return exposure.adjusted_uplift(_judged_assignments(spark, data_dir, experiments), experiments, _events(spark, data_dir))
 
 
 # -- streams -----------------------------------------------------------------

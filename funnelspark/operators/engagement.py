@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig
-from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, user_variant
+from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, user_variant, week_start
 
 PURCHASE = "purchase"
 
@@ -63,6 +63,41 @@ def reengagement(events: DataFrame) -> DataFrame:
                     .alias("return_rate")))
 
 
+def buyer_retention(events: DataFrame, weeks: int = 8, salts: int = 32) -> DataFrame:
+    """Per cohort of first-time buyers, arm and week since purchase: how many came back and how many bought again.
+
+    A cohort is everyone whose first purchase fell in one calendar week. A buyer's week
+    k ends 7k days after that purchase, to the microsecond, and counts only if the
+    events reach that far, so a young cohort isn't taken for one that stays away.
+    Anything at the very time of the first purchase belongs to that order.
+
+    The join with first purchases is salted like :func:`events_after_purchase`, and
+    each task reduces an account to its weeks before they are shuffled.
+    """
+    timed = events.where("event_time is not null")
+    latest = timed.select(F.max("event_time")).scalar()
+    firsts = (first_purchase(timed).select("user_id", "variant_user", F.col("first_purchase_time").alias("first")))
+    week = F.lit(7 * 24 * 3600 * 1_000_000)
+    seen = (timed.where("user_id is not null and event_type is not null")
+            .select("user_id", "event_time", (F.col("event_type") == PURCHASE).cast("int").alias("bought"),
+                    F.pmod(F.xxhash64("event_time", "event_type", "product_id"), F.lit(salts)).alias("_salt")))
+    salted = firsts.select("user_id", "first", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    after = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("event_time"))
+    active = (seen.join(salted, ["user_id", "_salt"]).where(F.col("event_time") > F.col("first"))
+              .select("user_id", F.ceil(after / week).cast("int").alias("week_no"), F.lit(1).alias("returned"), "bought")
+              .where(F.col("week_no") <= weeks))
+    whole = F.floor(F.timestamp_diff("MICROSECOND", F.col("first"), latest) / week).cast("int")
+    observed = (firsts.withColumn("whole", F.least(whole, F.lit(weeks))).where("whole > 0")
+                .select("user_id", "variant_user", week_start(F.to_date("first")).alias("cohort_week"),
+                        F.explode(F.sequence(F.lit(1), F.col("whole"))).alias("week_no")))
+    per_week = active.groupBy("user_id", "week_no").agg(F.max("returned").alias("returned"), F.max("bought").alias("bought"))
+    return (observed.join(per_week, ["user_id", "week_no"], "left").groupBy("cohort_week", "variant_user", "week_no")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count("returned").alias("returned"),
+                 F.count_if(F.col("bought") == 1).alias("bought_again"))
+            .select("*", (F.col("returned") / F.col("buyers")).alias("return_rate"),
+                    (F.col("bought_again") / F.col("buyers")).alias("repurchase_rate")))
+
+
 def time_to_purchase(events: DataFrame, config: ABConfig = DEFAULT_CONFIG,
                      quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
     """Per level and arm: how long buying units took from their first event to their first purchase.
@@ -171,3 +206,15 @@ GROUP BY 1, 2"""
 TIME_TO_PURCHASE_SQL = f"""
 {_time_to_purchase_sql('user_id', USER_VARIANT_SQL, 'users')}
 UNION ALL {_time_to_purchase_sql('user_session', SESSION_VARIANT_SQL, 'sessions')}"""
+
+BUYER_RETENTION_SQL = f"""
+WITH f AS (SELECT user_id, MIN(event_time) AS t0 FROM store_events
+           WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1),
+w AS (SELECT f.*, k, t0 + to_days(7 * (k - 1)::INT) AS low, t0 + to_days(7 * k::INT) AS high FROM f, range(1, 9) r(k)
+      WHERE high <= (SELECT MAX(event_time) FROM store_events)),
+r AS (SELECT w.user_id, w.t0, w.k, COUNT(e.event_type) > 0 AS came, COUNT(*) FILTER (e.event_type = 'purchase') > 0 AS bought
+      FROM w LEFT JOIN store_events e ON e.user_id = w.user_id AND e.event_time > low AND e.event_time <= high GROUP BY 1, 2, 3)
+SELECT date_trunc('week', t0)::DATE AS cohort_week, {USER_VARIANT_SQL} AS variant_user, k::INT AS week_no,
+  COUNT(*)::BIGINT AS buyers, COUNT(*) FILTER (came)::BIGINT AS returned, COUNT(*) FILTER (bought)::BIGINT AS bought_again,
+  returned / buyers AS return_rate, bought_again / buyers AS repurchase_rate
+FROM r GROUP BY 1, 2, 3"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig, Level
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, is_event, session_variant, user_variant
+from funnelspark.functions.stages import evaluated_once
 from funnelspark.functions.stats import TestSettings, bonferroni, rate, srm_p_value, two_arm_test_sql, two_sided_p_sql
 from funnelspark.operators.experiment import grouped_two_arm_test
 from funnelspark.operators.funnel import FLAG_TYPES
@@ -26,8 +27,6 @@ BRIDGE_COLUMNS = ("user_id", "user_session", "brand", "category_code")
 
 # Label given when no device rule matches or the user agent is NULL.
 DEFAULT_DEVICE = "desktop"
-# Largest rule table that is turned into one expression on the driver.
-MAX_DEVICE_RULES = 2000
 
 
 def segment_bridge(events: DataFrame) -> DataFrame:
@@ -132,6 +131,10 @@ def _session_segment_counts(events: DataFrame, segment: Column) -> DataFrame:
     pairs = (events.filter(F.col("user_session").isNotNull())
              .groupBy("user_session", segment.alias("segment"))
              .agg(F.max(is_event("purchase")).alias("_b")))
+    return _counts_per_segment(pairs)
+
+
+def _counts_per_segment(pairs: DataFrame) -> DataFrame:
     bought = F.max("_b").over(Window.partitionBy("user_session"))
     flagged = pairs.select("*", bought.alias("_bought")).filter(F.col("segment").isNotNull())
     return (flagged.groupBy("segment", session_variant(F.col("user_session")).alias("variant"))
@@ -205,40 +208,38 @@ def ab_test_segmented(events: DataFrame, segment_col: str = "brand",
     return multiple_test_adjustments(tested, ["level"], settings.alpha)
 
 
-def device_rule_expression(rules: DataFrame, user_agent: Column,
-                           default: str = DEFAULT_DEVICE) -> Column:
-    """One ``CASE`` expression applying ordered substring rules, case-insensitively.
+def with_device(agents: DataFrame, rules: DataFrame, default: str = DEFAULT_DEVICE) -> DataFrame:
+    """``agents`` and ``device``: the label of the first rule, by ``rule_no``, whose pattern occurs in ``user_agent``.
 
-    The rule table is small and fixed; its size is checked before it is
-    brought to the driver, and the resulting expression runs inside
-    whole-stage code generation with no join.
+    Case is ignored. The ordered rules are one array that Spark computes once as a
+    subquery, so any number of them works without a join. ``agents`` should hold
+    distinct user agents rather than events.
     """
-    bounded = rules.select("rule_no", "pattern", "label").limit(MAX_DEVICE_RULES + 1).collect()
-    if len(bounded) > MAX_DEVICE_RULES:
-        raise ValueError(f"more than {MAX_DEVICE_RULES} device rules; split the rule table")
-    ordered = sorted((r for r in bounded if r["pattern"] is not None and r["rule_no"] is not None),
-                     key=lambda r: r["rule_no"])
-    ua = F.lower(user_agent)
-    expr = None
-    for r in ordered:
-        hit = ua.contains(r["pattern"].lower())
-        expr = F.when(hit, F.lit(r["label"])) if expr is None else expr.when(hit, F.lit(r["label"]))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+    usable = rules.where("pattern is not null and rule_no is not null")
+    rule = F.struct("rule_no", F.lower("pattern").alias("pattern"), "label")
+    ordered = usable.agg(F.array_sort(F.collect_list(rule))).scalar()
+    staged = evaluated_once(agents.select("*", F.lower("user_agent").alias("_agent"), ordered.alias("_rules")))
+    hits = F.filter("_rules", lambda r: F.contains(F.col("_agent"), r["pattern"]))
+    staged = staged.withColumn("_hit", F.try_element_at(hits, F.lit(1)))
+    label = F.when(F.col("_hit").isNull(), F.lit(default)).otherwise(F.col("_hit.label"))
+    return staged.select(*agents.columns, label.alias("device"))
 
 
 def derived_segment(events: DataFrame, rules: DataFrame, default: str = DEFAULT_DEVICE) -> DataFrame:
-    """Device label and event count per distinct user agent (NULL included).
-
-    Labels are computed after the count, once per distinct agent.
-    """
+    """Device label and event count per distinct user agent (NULL included)."""
     agents = events.groupBy("user_agent").agg(F.count(F.lit(1)).alias("events"))
-    return agents.select("user_agent",
-                         device_rule_expression(rules, F.col("user_agent"), default).alias("device"),
-                         "events")
+    return with_device(agents, rules, default).select("user_agent", "device", "events")
+
 
+def per_device(pairs: DataFrame, rules: DataFrame, unit: str, flag: str) -> DataFrame:
+    """``pairs`` of a ``unit`` and a ``user_agent`` with the agent's label as ``segment``, one row per unit and label.
 
-def with_device(events: DataFrame, rules: DataFrame, default: str = DEFAULT_DEVICE) -> DataFrame:
-    return events.withColumn("device", device_rule_expression(rules, F.col("user_agent"), default))
+    Each distinct agent is labelled once. ``flag`` is 1 where any of the unit's rows has it.
+    """
+    agents = pairs.select("user_agent").distinct()
+    labels = with_device(agents, rules).select(F.col("user_agent").alias("_agent"), F.col("device").alias("segment"))
+    return (pairs.join(labels, F.col("user_agent").eqNullSafe(F.col("_agent")))
+            .groupBy(unit, "segment").agg(F.max(flag).alias(flag)))
 
 
 def device_conversion_session(events: DataFrame, rules: DataFrame,
@@ -246,9 +247,9 @@ def device_conversion_session(events: DataFrame, rules: DataFrame,
     """Sessions, conversions and rate per derived device and session arm."""
     level = config.levels[1]
     conv = FLAG_EVENT[config.conversion_col]
-    pairs = (with_device(events, rules).filter(F.col(level.id_col).isNotNull())
-             .groupBy(level.id_col, F.col("device").alias("segment"))
-             .agg(F.max(is_event(conv)).alias("_c")))
+    agents = (events.filter(F.col(level.id_col).isNotNull()).groupBy(level.id_col, "user_agent")
+              .agg(F.max(is_event(conv)).alias("_c")))
+    pairs = per_device(agents, rules, level.id_col, "_c")
     flagged = pairs.select("*", F.max("_c").over(Window.partitionBy(level.id_col)).alias("_conv"))
     return (flagged.groupBy("segment", config.session_assignment(F.col(level.id_col)).alias(level.variant_col))
             .agg(F.count(F.lit(1)).alias("user_sessions"),
@@ -259,7 +260,9 @@ def device_conversion_session(events: DataFrame, rules: DataFrame,
 
 def device_ab_test(events: DataFrame, rules: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Session conversion test per derived device, Bonferroni-corrected across devices."""
-    counts = _session_segment_counts(with_device(events, rules), F.col("device"))
+    agents = (events.filter(F.col("user_session").isNotNull()).groupBy("user_session", "user_agent")
+              .agg(F.max(is_event("purchase")).alias("_b")))
+    counts = _counts_per_segment(per_device(agents, rules, "user_session", "_b"))
     return (segment_significance_test(counts, alpha)
             .withColumnRenamed("segment", "device"))
 

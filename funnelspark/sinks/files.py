@@ -1,4 +1,4 @@
-"""File sinks: CSV export, a lookup-friendly Parquet layout, and CSV-to-Parquet chunking.
+"""File sinks: CSV export and a lookup-friendly Parquet layout.
 
 Every writer is one distributed write: each task writes its own files, and
 nothing passes through the driver.
@@ -44,9 +44,6 @@ CSV_OPTIONS = {
 }
 
 
-CORRUPT = "_corrupt_record"
-
-
 def write_csv(df: DataFrame, path: str, min_files: int = 2) -> None:
     """Write ``df`` as a folder of CSV files, each with a header line.
 
@@ -109,31 +106,3 @@ def lookup_events(spark: SparkSession, path: str, event_type: str,
     return (read_clustered(spark, path)
             .filter((F.col("event_type") == event_type)
                     & (F.col("event_time") >= wall_clock(start)) & (F.col("event_time") < wall_clock(end))))
-
-
-def csv_to_parquet(spark: SparkSession, csv_path: str, out_dir: str, chunk_rows: int = 10_000_000,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """Convert CSV files to Parquet files of at most ``chunk_rows`` rows each.
-
-    With no ``schema`` the column types are inferred from the data. A line that
-    doesn't fit them, such as one with surplus fields, is kept as text in the
-    column ``_corrupt_record``; repeated header lines are left out. Each
-    task caps its own files, so the cap holds at any scale; the files are
-    numbered by Spark's part sequence. Returns one row per written file with
-    its row count.
-    """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    schema = schema or reader.option("inferSchema", "true").csv(csv_path).schema
-    names = schema.fieldNames()
-    if CORRUPT not in names:
-        schema = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    df = reader.schema(schema).option("columnNameOfCorruptRecord", CORRUPT).csv(csv_path)
-    # Columns that stand in folder names aren't in the header line.
-    folder = next(iter(df.inputFiles()), "")
-    header = [n for n in names if n != CORRUPT and f"/{n}=" not in folder]
-    text = F.coalesce(CORRUPT, F.concat_ws(",", *(F.col(f"`{n}`").cast("string") for n in header)))
-    is_header = F.regexp_replace(text, "^\ufeff|\r$", "") == ",".join(header)
-    df.filter(~is_header).write.mode("errorifexists").option("maxRecordsPerFile", chunk_rows).parquet(out_dir)
-    written = spark.read.parquet(out_dir)
-    return (written.groupBy(F.input_file_name().alias("file"))
-            .agg(F.count(F.lit(1)).alias("rows")).orderBy("file"))

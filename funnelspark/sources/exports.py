@@ -51,7 +51,7 @@ def _unquote(field: Column) -> Column:
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
 
 
-def _parse_time(text: Column) -> Column:
+def parse_time(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss UTC' as a wall-clock timestamp; NULL when invalid."""
     part = [F.regexp_extract(text, _TIME, i).cast("int") for i in range(1, 7)]
     valid = text.rlike(_TIME) & (part[5] <= 59)
@@ -60,11 +60,10 @@ def _parse_time(text: Column) -> Column:
     return F.when(valid, ts)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind`` ('blank', 'header' or 'data'), the parsed fields and ``reason``.
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``kind`` ('blank', 'header' or 'data'), the number of fields ``_n`` and each field as text.
 
-    ``reason`` is NULL for a good data line and the first failing rule of a
-    bad one. Parsed columns are only meaningful for good lines.
+    The text of a field is in ``_f_<column>``; an empty one is NULL.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     bare = F.regexp_replace(F.col("_text"), f"^{BYTE_ORDER_MARK}", "")
@@ -76,8 +75,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                                 F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1).alias("_raw")))
     fields = {name: _unquote(F.try_element_at(F.col("_raw"), F.lit(i + 1)))
               for i, name in enumerate(EXPORT_COLUMNS)}
-    parsed = evaluated_once(split.select("file_name", "line_no", "line", "kind", F.size("_raw").alias("_n"),
-                                 *[c.alias(f"_f_{n}") for n, c in fields.items()]))
+    return evaluated_once(split.select("file_name", "line_no", "line", "kind", F.size("_raw").alias("_n"),
+                                       *[c.alias(f"_f_{n}") for n, c in fields.items()]))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``kind`` ('blank', 'header' or 'data'), the parsed fields and ``reason``.
+
+    ``reason`` is NULL for a good data line and the first failing rule of a
+    bad one. Parsed columns are only meaningful for good lines.
+    """
+    parsed = split_lines(lines)
 
     def whole(name: str, pattern: str, cast: str) -> Column:
         f = F.col(f"_f_{name}")
@@ -85,7 +93,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     typed = evaluated_once(parsed.select(
         "file_name", "line_no", "line", "kind", "_n",
-        _parse_time(F.col("_f_event_time")).alias("event_time"),
+        parse_time(F.col("_f_event_time")).alias("event_time"),
         F.col("_f_event_type").alias("event_type"),
         F.col("_f_product_id"), whole("product_id", _INTEGER, "bigint").alias("product_id"),
         F.col("_f_category_id"), whole("category_id", _INTEGER, "bigint").alias("category_id"),

@@ -18,7 +18,6 @@ from funnelspark.plans.loading import IncrementalLoader
 from funnelspark.plans.models import materialize_models, published_models
 from funnelspark.plans.run import ingest_csv_files
 from funnelspark.session import new_work_path
-from funnelspark.sinks.files import csv_to_parquet
 from funnelspark.sinks.jdbc import serving_types
 from funnelspark.operators.staging import stage_events
 from funnelspark.sources.tables import store_events
@@ -83,15 +82,6 @@ def test_detectable_effect_needs_only_the_control(spark):
     assert found[3].mde is None and found[1].z_stat is None and found[1].underpowered is None
 
 
-def test_csv_chunks_keep_surplus_fields_and_drop_repeated_headers(spark, tmp_path):
-    os.makedirs(tmp_path / "in")
-    (tmp_path / "in" / "a.csv").write_text("x,y\n1,2\n3,4,5\nx,y\n6,7\n")
-    assert csv_to_parquet(spark, str(tmp_path / "in"), str(tmp_path / "out")).agg(F.sum("rows")).first()[0] == 3
-    rows = spark.read.parquet(str(tmp_path / "out")).collect()
-    assert {(r.x, r.y) for r in rows if r._corrupt_record is None} == {(1, 2), (6, 7)}
-    assert [r._corrupt_record for r in rows if r._corrupt_record] == ["3,4,5"]
-
-
 def test_csv_ingestion_goes_on_with_its_own_folders(spark, tmp_path):
     header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
     line = "2025-10-0{} 00:00:00 UTC,view,1,2,a.b,c,1.5,{},s\n"
@@ -141,7 +131,7 @@ def test_estimated_daily_users_lie_near_the_exact_counts(spark, small_dir):
     exact = {r[0]: r[1] for r in events.groupBy(F.to_date("event_time")).agg(F.count_distinct("user_id")).collect()}
     found = [tuple(r)[:2] for r in jobs.approx_daily_users(spark, small_dir).collect()]
     assert {day for day, _ in found} == set(exact)
-    assert all(abs(n - exact[day]) <= max(2, 0.1 * exact[day]) for day, n in found)
+    assert all(abs(n - exact[day]) <= max(2, 0.05 * exact[day]) for day, n in found)
 
 
 def test_estimated_session_lengths_have_ranks_near_the_quantiles(spark, small_dir):
