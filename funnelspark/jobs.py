@@ -411,6 +411,15 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                     new_work_path(spark, "end_to_end_run"))
 
 
+def restarted_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run over the exports, stopped after every stage and started again; returns its A/B test."""
+    lines, root = tables.export_lines(spark, data_dir), new_work_path(spark, "restarted_run")
+    while next(run_plans.run_stages(spark, lines, root), None):
+        pass
+    return run_plans.RecordedRun(spark, root).read("ab_test").select(
+        "level", "population_A", "population_B", "conversions_A", "conversions_B", "z_stat", "p_value")
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.export_csv(_stage(_events(spark, data_dir)), new_work_path(spark, "export_csv"))
 

@@ -2,16 +2,19 @@
 
 This is the entry point a scheduler calls. Each stage reads what the
 previous one wrote under the run's folder, which cuts the lineage between
-stages, and ingestion resumes at the first export file not yet loaded when
-the same loader folder is used again.
+stages. A run that was stopped goes on with its first unfinished stage when it
+is called again with the same folder.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelspark.functions.stats import TestSettings
 from funnelspark.operators.experiment import ab_test
@@ -72,40 +75,90 @@ def export_load_audit(spark: SparkSession, lines: DataFrame, table_path: str) ->
             .orderBy("file_name"))
 
 
-def end_to_end_run(spark: SparkSession, lines: DataFrame, root: str,
-                   settings: TestSettings = TestSettings()) -> DataFrame:
-    """Ingest, publish models, run the data checks and the A/B test.
+class RecordedRun:
+    """Work in stages of which each is done once, however often the run is stopped and started.
+
+    A stage writes to a folder of its own under ``root``. Its name and folder are
+    recorded when it has finished. A stage that was cut short leaves no record and is
+    done again in a new folder, so nothing half-written is ever read.
+    """
+
+    SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("folder", T.StringType())])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._record([])
+
+    def _record(self, rows: list[tuple[str, str]]) -> None:
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+
+    def folder(self, stage: str) -> str | None:
+        """Where a finished stage left its result."""
+        row = self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/finished").where(F.col("stage") == stage).first()
+        return row and row["folder"]
+
+    def read(self, stage: str, table: str = "result") -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder(stage)}/{table}")
 
-    Writes ``rejects``, ``raw``, ``models``, ``checks`` and ``ab_test``
-    under ``root`` and returns a report with one row per stage output:
-    (stage, item, rows, passed).
+    def do(self, stage: str, work: Callable[[str], None]) -> bool:
+        """Calls ``work`` with a new folder unless the stage has finished before; True if it was called."""
+        if self.folder(stage):
+            return False
+        folder = f"{self.root}/{stage}-{uuid.uuid4().hex[:12]}"
+        work(folder)
+        self._record([(stage, folder)])
+        return True
+
+
+def run_stages(spark: SparkSession, lines: DataFrame, root: str, settings: TestSettings = TestSettings()) -> Iterator[str]:
+    """Ingests exports, publishes the models, runs the data checks and the A/B test, and yields after every stage.
+
+    Bad lines are set aside first, each file's load is a stage, then come ``models``,
+    ``checks`` and ``ab_test``. Whoever stops asking, or fails, can call this again with
+    the same ``root``, also in another session: it goes on with the first stage that
+    hasn't finished. Once all have, it yields nothing.
     """
-    root = root.rstrip("/")
-    rejected_lines(lines).write.mode("errorifexists").parquet(f"{root}/rejects")
-    loader = ingest_exports(spark, lines, f"{root}/raw")
+    run = RecordedRun(spark, root)
+    if run.do("rejects", lambda folder: rejected_lines(lines).write.parquet(f"{folder}/result")):
+        yield "rejects"
+    loader = IncrementalLoader(spark, f"{run.root}/raw", EXPORT_EVENT_SCHEMA)
+    if not run.folder("models"):
+        good = good_rows(lines, keep_position=True)
+        loaded = loader.audit().count()
+        while loader.load(good, "file_name", run="ingest", stop_after=1).count() > loaded:
+            loaded += 1
+            yield "load"
     raw = loader.table()
-    models = materialize_models(spark, raw, f"{root}/models")
-    checks = run_checks(published_models(spark, raw, f"{root}/models"), DECLARED_CHECKS)
-    checks.write.mode("errorifexists").parquet(f"{root}/checks")
-    ab_test(raw, settings).write.mode("errorifexists").parquet(f"{root}/ab_test")
-    checks_done = spark.read.parquet(f"{root}/checks")
-    result = spark.read.parquet(f"{root}/ab_test")
-    rejects = spark.read.parquet(f"{root}/rejects").agg(F.count(F.lit(1)).alias("rows"))
+
+    def publish(folder: str) -> None:
+        materialize_models(spark, raw, f"{folder}/tables").write.parquet(f"{folder}/result")
+
+    if run.do("models", publish):
+        yield "models"
+    models = published_models(spark, raw, f"{run.folder('models')}/tables")
+    if run.do("checks", lambda folder: run_checks(models, DECLARED_CHECKS).write.parquet(f"{folder}/result")):
+        yield "checks"
+    if run.do("ab_test", lambda folder: ab_test(raw, settings).write.parquet(f"{folder}/result")):
+        yield "ab_test"
+
+
+def end_to_end_run(spark: SparkSession, lines: DataFrame, root: str,
+                   settings: TestSettings = TestSettings()) -> DataFrame:
+    """All of :func:`run_stages`, with one row per stage output: (stage, item, rows, passed)."""
+    for _ in run_stages(spark, lines, root, settings):
+        pass
+    run = RecordedRun(spark, root)
+    audit = IncrementalLoader(spark, f"{run.root}/raw", EXPORT_EVENT_SCHEMA).audit()
+    unjudged = F.lit(None).cast("boolean").alias("passed")
     parts = [
-        rejects.select(F.lit("ingest").alias("stage"), F.lit("rejected_lines").alias("item"),
-                       F.col("rows").cast("long"), F.lit(None).cast("boolean").alias("passed")),
-        loader.audit().select(F.lit("ingest").alias("stage"), F.col("label").alias("item"),
-                              F.col("inserted").alias("rows"), F.lit(None).cast("boolean").alias("passed")),
-        models.select(F.lit("models").alias("stage"), F.col("model").alias("item"), "rows",
-                      F.lit(None).cast("boolean").alias("passed")),
-        checks_done.groupBy().agg(F.count(F.lit(1)).alias("rows"), F.bool_and("passed").alias("passed"))
-        .select(F.lit("checks").alias("stage"), F.lit("declared_checks").alias("item"),
-                F.col("rows").cast("long"), "passed"),
-        result.select(F.lit("ab_test").alias("stage"), F.col("level").alias("item"),
-                      (F.col("population_A") + F.col("population_B")).alias("rows"),
-                      F.col("significant").alias("passed")),
+        run.read("rejects").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit("ingest").alias("stage"), F.lit("rejected_lines").alias("item"), "rows", unjudged),
+        audit.select(F.lit("ingest").alias("stage"), F.col("label").alias("item"), F.col("inserted").alias("rows"), unjudged),
+        run.read("models").select(F.lit("models").alias("stage"), F.col("model").alias("item"), "rows", unjudged),
+        run.read("checks").agg(F.count(F.lit(1)).alias("rows"), F.bool_and("passed").alias("passed"))
+        .select(F.lit("checks").alias("stage"), F.lit("declared_checks").alias("item"), "rows", "passed"),
+        run.read("ab_test").select(F.lit("ab_test").alias("stage"), F.col("level").alias("item"),
+                                   (F.col("population_A") + F.col("population_B")).alias("rows"),
+                                   F.col("significant").alias("passed")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -84,5 +84,11 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/funnelspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller itself has made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or os.path.isabs(path)

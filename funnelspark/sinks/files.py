@@ -28,6 +28,9 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("category_code", T.StringType()),
 ])
 
+# Parquet writes a Bloom filter of session ids per row group, as large as their number needs.
+SESSION_FILTER = {"parquet.bloom.filter.enabled#user_session": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 # CSV options that make a write and a read of the same folder lossless:
 # RFC 4180 quoting, microsecond times, NULL as an empty field (while '' is
 # written and read back as "" by default), and no trimming of spaces.
@@ -83,7 +86,7 @@ def clustered_write(staged: DataFrame, path: str, partitions: int | None = None)
     type; a hot type, and even a group of identical rows, is spread over
     many tasks because the row id breaks ties. Files are sorted by event
     type, time and session, so Parquet statistics skip row groups on
-    lookups by time.
+    lookups by time. Bloom filters of session ids do the same for lookups by session.
     """
     spark = staged.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -91,7 +94,7 @@ def clustered_write(staged: DataFrame, path: str, partitions: int | None = None)
      .repartitionByRange(n, "event_type", "event_time", "user_session", "_row")
      .drop("_row")
      .sortWithinPartitions("event_type", "event_time", "user_session")
-     .write.mode("errorifexists").partitionBy("event_type").parquet(path))
+     .write.mode("errorifexists").options(**SESSION_FILTER).partitionBy("event_type").parquet(path))
     return read_clustered(spark, path)
 
 
@@ -100,6 +103,11 @@ def read_clustered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(path).select(*STAGED_COLUMNS)
 
 
+def lookup_session(spark: SparkSession, path: str, user_session: str) -> DataFrame:
+    """All rows of one session, read from row groups whose filter may hold it."""
+    return read_clustered(spark, path).filter(F.col("user_session") == user_session)
+
+
 def lookup_events(spark: SparkSession, path: str, event_type: str,
                   start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows of one event type in [start, end): a partition pick plus a pushed time range."""

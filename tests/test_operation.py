@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import subprocess
 import sys
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 from funnelspark import jobs
 from funnelspark.functions.stats import normal_quantile
+from funnelspark.operators import experiment
 from funnelspark.operators.experiment import experiment_stats
 from funnelspark.operators.quality import DECLARED_CHECKS, run_checks
 from funnelspark.plans.loading import IncrementalLoader
 from funnelspark.plans.models import materialize_models, published_models
+from funnelspark.plans import run
 from funnelspark.plans.run import ingest_csv_files
 from funnelspark.session import new_work_path
+from funnelspark.sinks.files import STAGED_SCHEMA, clustered_write, lookup_session
 from funnelspark.sinks.jdbc import serving_types
 from funnelspark.operators.staging import stage_events
-from funnelspark.sources.tables import store_events
+from funnelspark.sources.tables import export_lines, store_events
 
 
 def test_later_chunks_load_under_the_same_run(spark, small_dir):
@@ -44,7 +48,7 @@ def test_loads_and_lookups_do_not_depend_on_the_time_zone(small_dir):
         from funnelspark.operators.staging import stage_events
         from funnelspark.session import local_session, new_work_path
         from funnelspark.sinks.files import clustered_write, lookup_events
-        from funnelspark.sources.tables import store_events
+        from funnelspark.sources.tables import export_lines, store_events
         spark = local_session(2, 2)
         path = new_work_path(spark, "clustered")
         clustered_write(stage_events(store_events(spark, sys.argv[1])), path)
@@ -145,3 +149,47 @@ def test_estimated_session_lengths_have_ranks_near_the_quantiles(spark, small_di
                           if any(k in c for k in ("median", "p50", "p90", "90"))):
             low, high = (own < row[column]).mean(), (own <= row[column]).mean()
             assert low - 0.01 <= q <= high + 0.01
+
+
+def test_a_stopped_run_goes_on_where_it_ended(spark, small_dir, monkeypatch):
+    lines, root = export_lines(spark, small_dir), new_work_path(spark, "stopped")
+    stages = []
+    while stage := next(run.run_stages(spark.newSession(), lines, root), None):
+        stages.append(stage)
+        if stage == "models":  # a failure half-way through the checks
+            with monkeypatch.context() as broken:
+                broken.setattr(run, "run_checks", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    next(run.run_stages(spark, lines, root))
+    files = jobs.export_load_audit(spark, small_dir).filter("inserted > 0").count()
+    assert stages == ["rejects", *["load"] * files, "models", "checks", "ab_test"]
+    once = {r.level: r for r in experiment.ab_test(jobs.ingest_exports(spark, small_dir)).collect()}
+    found = run.RecordedRun(spark, root).read("ab_test").collect()
+    assert {r.level: (r.population_A, r.conversions_B, r.z_stat) for r in found} == {
+        k: (r.population_A, r.conversions_B, r.z_stat) for k, r in once.items()}
+    # Another run in the same folder adds nothing and reports the same.
+    first = run.end_to_end_run(spark, lines, root)
+    assert sorted(map(str, first.collect())) == sorted(map(str, run.end_to_end_run(spark, lines, root).collect()))
+    assert not list(run.run_stages(spark, lines, root))
+
+
+def test_session_lookups_skip_row_groups(spark, tmp_path):
+    # So many different ids that no dictionary can hold them.
+    events = spark.range(60_000).select(
+        F.lit("view").alias("event_type"), F.md5(F.col("id").cast("string")).alias("user_session"),
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in STAGED_SCHEMA if f.name not in ("event_type", "user_session")))
+    clustered_write(events, f"{tmp_path}/events", partitions=1)
+    session = hashlib.md5(b"59").hexdigest()
+    assert lookup_session(spark, f"{tmp_path}/events", session).count() == 1
+
+    def rows_read(session: str) -> int:
+        found = lookup_session(spark, f"{tmp_path}/events", session).select("event_time")
+        found._jdf.queryExecution().toRdd().count()
+        return found._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        unknown = hashlib.md5(b"unknown").hexdigest()
+        assert rows_read(session) == 60_000 and rows_read(unknown) == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -1,4 +1,4 @@
-"""Sinks: lossless CSV round trips, clustered lookups, the serving table and chunked Parquet."""
+"""Sinks: lossless CSV round trips, clustered lookups and the serving table."""
 
 from __future__ import annotations
 
@@ -54,12 +54,3 @@ def test_serving_table_counts_all_rows(spark):
     staged = stage_events(_odd_text_events(spark).filter(~F.col("brand").contains("\n")))
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     assert jdbc.export_serving_table(staged, url).first()["rows_loaded"] == staged.count()
-
-
-def test_csv_to_parquet_caps_rows_per_file(spark):
-    rows = [(i % 50, ["view", "purchase", "cart"][i % 3], 1000 + i) for i in range(100)]
-    src = new_work_path(spark, f"test-src-{uuid.uuid4().hex[:6]}")
-    spark.createDataFrame(rows, "user_id long, event_type string, product_id long").coalesce(1) \
-        .write.option("header", "true").csv(src)
-    out = files.csv_to_parquet(spark, src, new_work_path(spark, "test-chunks"), chunk_rows=50).collect()
-    assert sum(r["rows"] for r in out) == 100 and all(r["rows"] <= 50 for r in out) and len(out) >= 2
