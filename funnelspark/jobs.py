@@ -301,7 +301,10 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.run_checks(model_plans.build_models(_events(spark, data_dir)))
+    """The declared checks on the published models, which are built once and then read by all checks."""
+    events, root = _events(spark, data_dir), new_work_path(spark, "checked-models")
+    model_plans.materialize_models(spark, events, root, model_plans.SHARED_VIEWS)
+    return quality.run_checks(model_plans.published_models(spark, events, root, model_plans.SHARED_VIEWS))
 
 
 # -- loading -----------------------------------------------------------------

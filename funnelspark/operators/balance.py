@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.arms import user_variant
+from funnelspark.functions.running import running_sums
 from funnelspark.operators.segments import with_device
 
 PRODUCT_MIX, PRICE, DEVICE = "product_mix", "price", "device"
@@ -42,15 +43,8 @@ def covariate_balance(events: DataFrame, rules: DataFrame) -> DataFrame:
     totals = counted.groupBy("attribute").agg(F.sum("n_A").alias("pairs_A"), F.sum("n_B").alias("pairs_B"))
     share = {a: F.try_divide(F.col(f"n_{a}"), F.col(f"pairs_{a}")) for a in "AB"}
 
-    # Prices are added up within whole amounts, each from where the amounts below it end.
-    prices = counted.where(F.col("attribute") == PRICE).withColumn("amount", F.floor("price"))
-    below = Window.orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("amount").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    amounts = prices.groupBy("amount").agg(*(F.sum(f"n_{a}").alias(f"in_{a}") for a in "AB"))
-    starts = amounts.select("amount", *(F.coalesce(F.sum(f"in_{a}").over(below), F.lit(0)).alias(f"below_{a}") for a in "AB"))
-    reached = prices.join(starts, "amount").select(
-        "attribute", *((F.sum(f"n_{a}").over(upto) + F.col(f"below_{a}")).alias(f"n_{a}") for a in "AB"))
-
+    reached = running_sums(counted.where(F.col("attribute") == PRICE).select("attribute", "price", "n_A", "n_B"), "price",
+                           ["n_A", "n_B"], by=["attribute"])
     apart = F.abs(share["A"] - share["B"])
     totals_once = F.broadcast(totals)  # three rows
     distances = (counted.where(F.col("attribute") != PRICE).join(totals_once, "attribute").groupBy("attribute")

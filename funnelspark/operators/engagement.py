@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.config import DEFAULT_CONFIG, ABConfig
 from funnelspark.functions.arms import SESSION_VARIANT_SQL, USER_VARIANT_SQL, user_variant, week_start
+from funnelspark.functions.running import running_sums
 
 PURCHASE = "purchase"
 
@@ -107,8 +108,7 @@ def time_to_purchase(events: DataFrame, config: ABConfig = DEFAULT_CONFIG,
     time that at least a ``q`` share of the arm's timed units do not
     exceed. Exact quantiles never
     gather an arm's units in one task: units are counted per (arm, seconds),
-    whose rows are bounded by the seconds the data spans, and the running
-    count over those rows finds each rank.
+    and the running count over those rows, hour by hour, finds each rank.
     """
     t = F.col("event_time")
     parts = []
@@ -123,10 +123,8 @@ def time_to_purchase(events: DataFrame, config: ABConfig = DEFAULT_CONFIG,
         summary = timed.groupBy("variant").agg(
             F.count(F.lit(1)).alias("units"), F.avg("seconds").alias("mean_seconds"))
         per_value = timed.groupBy("variant", "seconds").agg(F.count(F.lit(1)).alias("_n"))
-        arm = Window.partitionBy("variant")
-        upto = arm.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = per_value.select("variant", "seconds", F.sum("_n").over(upto).alias("_upto"),
-                                  F.sum("_n").over(arm).alias("_all"))
+        ranked = (running_sums(per_value, "seconds", ["_n"], by=["variant"], width=3600)
+                  .join(summary.select("variant", F.col("units").alias("_all")), "variant").withColumnRenamed("_n", "_upto"))
         exact = ranked.groupBy("variant").agg(*[
             F.min(F.when(F.col("_upto") >= F.ceil(F.lit(q) * F.col("_all")), F.col("seconds")))
             .alias(f"p{round(q * 100)}_seconds") for q in quantiles])

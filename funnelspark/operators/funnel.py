@@ -52,6 +52,12 @@ def funnel_unit(events: DataFrame, level: Level, config: ABConfig = DEFAULT_CONF
                     *FLAG_COLUMNS, "total_events"))
 
 
+def unit_totals(groups: DataFrame, level: Level) -> DataFrame:
+    """The funnel of :func:`funnel_unit`, from any finer groups with flags and event counts."""
+    return groups.groupBy(level.id_col, level.variant_col).agg(
+        *(F.max(c).alias(c) for c in FLAG_COLUMNS), F.sum("total_events").alias("total_events"))
+
+
 def funnel_user(events: DataFrame, config: ABConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per user (all NULL ids together) with flags and event count."""
     return funnel_unit(events, config.levels[0], config)

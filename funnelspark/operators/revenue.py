@@ -14,19 +14,23 @@ def revenue_ab_test(events: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Welch's test of mean revenue per unit between arms, a row for users and one for sessions.
 
     Purchases that differ only in their delivery chunk count once. Units without
-    a purchase earn 0.
+    a purchase earn 0. Both rows are there even without any unit.
+
+    One scan serves both levels: all that a user did in a session but purchases
+    becomes one row, and each user and session then adds its revenue to both.
     """
-    purchases = events.filter(F.col("event_type") == "purchase").drop("chunk_no").distinct()
-    parts = []
-    for level, unit, arm in (("users", "user_id", user_variant), ("sessions", "user_session", session_variant)):
-        rows = (events.select(F.col(unit).alias("unit"), F.lit(0.0).alias("price"), F.lit(0).alias("bought"))
-                .unionByName(purchases.select(F.col(unit).alias("unit"), F.coalesce("price", F.lit(0.0)).alias("price"),
-                                              F.lit(1).alias("bought"))).filter("unit is not null"))
-        units = rows.groupBy("unit").agg(F.sum("price").alias("revenue"), F.max("bought").alias("bought"))
-        parts.append(units.groupBy(arm(F.col("unit")).alias("arm")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("bought").alias("buyers"), F.sum("revenue").alias("revenue"),
-            F.var_samp("revenue").alias("variance")).withColumn("level", F.lit(level)))
-    both = parts[0].unionByName(parts[1]).groupBy("level").agg(*[
+    details = F.struct(*(c for c in events.columns if c not in ("user_id", "user_session", "chunk_no")))
+    rows = events.select("user_id", "user_session", F.when(F.col("event_type") == "purchase", details).alias("purchase")).distinct()
+    pairs = rows.groupBy("user_id", "user_session").agg(
+        F.sum(F.coalesce("purchase.price", F.lit(0.0))).alias("revenue"), F.max(F.col("purchase").isNotNull().cast("int")).alias("bought"))
+    of_levels = F.array(*(F.struct(F.lit(level).alias("level"), F.col(unit).cast("string").alias("unit"), arm(unit).alias("arm"))
+                          for level, unit, arm in (("users", "user_id", user_variant), ("sessions", "user_session", session_variant))))
+    units = (pairs.select("revenue", "bought", F.inline(of_levels)).where("unit is not null")
+             .groupBy("level", "unit", "arm").agg(F.sum("revenue").alias("revenue"), F.max("bought").alias("bought")))
+    per_arm = units.groupBy("level", "arm").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("bought").alias("buyers"), F.sum("revenue").alias("revenue"), F.var_samp("revenue").alias("variance"))
+    levels = events.sparkSession.createDataFrame([("users",), ("sessions",)], "level string")
+    both = levels.join(per_arm, "level", "left").groupBy("level").agg(*[
         F.max(F.when(F.col("arm") == a, F.col(c))).alias(f"{c}_{a}") for c in ("n", "buyers", "revenue", "variance")
         for a in "AB"])
     c = {name: F.col(name) for name in both.columns}

@@ -82,6 +82,19 @@ def segment_conversion(events: DataFrame, level: Level, segment_col: str = "bran
                     rate(F.col("conversions"), F.col(unit_label)).alias("conversion_rate")))
 
 
+def bridged_conversion(bridge: DataFrame, funnel: DataFrame, level: Level, segment_col: str = "brand") -> DataFrame:
+    """:func:`segment_conversion` from the segment bridge and the unit funnel instead of events.
+
+    The bridge is reduced to one row per unit and segment before it meets the funnel.
+    """
+    units = "users" if level.id_col == DEFAULT_CONFIG.user_id_col else "user_sessions"
+    tuples = bridge.where(F.col(segment_col).isNotNull()).groupBy(level.id_col, F.col(segment_col).alias("segment")).count()
+    return (tuples.join(funnel.select(level.id_col, level.variant_col, "purchased"), level.id_col)
+            .groupBy("segment", level.variant_col)
+            .agg(F.count(F.lit(1)).alias(units), F.sum(F.col("purchased") * F.col("count")).alias("conversions"))
+            .select("*", rate(F.col("conversions"), F.col(units)).alias("conversion_rate")))
+
+
 def top_segments(conversion: DataFrame, n: int = 8, size_col: str = "user_sessions") -> DataFrame:
     """Rows of the ``n`` segments with most units over both arms.
 

@@ -8,7 +8,7 @@ downstream model reads the published table, as a scheduled build would.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelspark.config import SESSIONS, USERS
-from funnelspark.operators.funnel import conversion_session, conversion_user, funnel_daily, funnel_unit
-from funnelspark.operators.segments import segment_bridge, segment_conversion
+from funnelspark.operators.funnel import conversion_by_arm, funnel_daily, unit_totals
+from funnelspark.operators.segments import bridged_conversion, segment_bridge
 from funnelspark.functions.arms import session_variant, user_variant
 
 
@@ -38,14 +38,15 @@ def _staged(_: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
 MODELS: tuple[Model, ...] = (
     Model("stg_events", "view", _staged),
     Model("int_funnel_flagged", "view", lambda m, raw: funnel_daily(m["stg_events"])),
-    Model("fct_funnel_user", "table", lambda m, raw: funnel_unit(m["stg_events"], USERS)),
-    Model("fct_funnel_session", "table", lambda m, raw: funnel_unit(m["stg_events"], SESSIONS)),
-    Model("fct_ab_test_user", "table", lambda m, raw: conversion_user(m["stg_events"])),
-    Model("fct_ab_test_session", "table", lambda m, raw: conversion_session(m["stg_events"])),
+    Model("fct_funnel_user", "table", lambda m, raw: unit_totals(m["int_funnel_flagged"], USERS)),
+    Model("fct_funnel_session", "table", lambda m, raw: unit_totals(m["int_funnel_flagged"], SESSIONS)),
+    Model("fct_ab_test_user", "table",
+          lambda m, raw: conversion_by_arm(m["fct_funnel_user"], USERS, "users", "user_conversion_rate")),
+    Model("fct_ab_test_session", "table",
+          lambda m, raw: conversion_by_arm(m["fct_funnel_session"], SESSIONS, "user_sessions", "session_conversion_rate")),
     Model("segments", "view", lambda m, raw: segment_bridge(m["stg_events"])),
-    Model("fct_ab_brand_user", "view", lambda m, raw: segment_conversion(m["stg_events"], USERS, "brand")),
-    Model("fct_ab_brand_session", "view",
-          lambda m, raw: segment_conversion(m["stg_events"], SESSIONS, "brand")),
+    Model("fct_ab_brand_user", "view", lambda m, raw: bridged_conversion(m["segments"], m["fct_funnel_user"], USERS)),
+    Model("fct_ab_brand_session", "view", lambda m, raw: bridged_conversion(m["segments"], m["fct_funnel_session"], SESSIONS)),
 )
 
 REPORT_SCHEMA = T.StructType([
@@ -63,26 +64,33 @@ def build_models(raw: DataFrame) -> dict[str, DataFrame]:
     return models
 
 
-def published_models(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
+# Views that are worth storing when many results are drawn from them.
+SHARED_VIEWS = ("int_funnel_flagged", "segments")
+
+
+def published_models(spark: SparkSession, raw: DataFrame, root: str, stored_views: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The models as published under ``root``: tables as written, views over ``raw`` and the tables."""
     models: dict[str, DataFrame] = {}
     for model in MODELS:
-        models[model.name] = (spark.read.parquet(f"{root.rstrip('/')}/{model.name}") if model.kind == "table"
-                              else model.build(models, raw))
+        stored = model.kind == "table" or model.name in stored_views
+        models[model.name] = spark.read.parquet(f"{root.rstrip('/')}/{model.name}") if stored else model.build(models, raw)
     return models
 
 
-def materialize_models(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Publish the nine models under ``root`` and report each model's row count.
+def materialize_models(spark: SparkSession, raw: DataFrame, root: str, stored_views: Sequence[str] = ()) -> DataFrame:
+    """Publish the nine models under ``root`` for this session and report each model's row count.
 
     Models are built one at a time in dependency order; the first failure
     stops the build. Row counts are one small aggregate job per model.
+    ``stored_views`` are written like tables, so that later models read them
+    instead of ``raw``. For models that later sessions open by name, see
+    :class:`funnelspark.plans.releases.ModelReleases`.
     """
     models: dict[str, DataFrame] = {}
     report = []
     for model in MODELS:
         df = model.build(models, raw)
-        if model.kind == "table":
+        if model.kind == "table" or model.name in stored_views:
             path = f"{root.rstrip('/')}/{model.name}"
             df.write.mode("errorifexists").parquet(path)
             df = spark.read.parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from funnelspark.config import SESSIONS, USERS, Level
 from funnelspark.functions.arms import session_variant, user_variant
-from funnelspark.operators.funnel import FLAG_COLUMNS, conversion_by_arm, funnel_unit
+from funnelspark.operators.funnel import FLAG_COLUMNS, conversion_by_arm, funnel_unit, unit_totals
 from funnelspark.sinks.catalog import Database
 from funnelspark.sources.tables import STORE_EVENTS_SCHEMA
 
@@ -112,8 +112,7 @@ class ModelReleases:
         for level, funnel, test, units, rate in LEVEL_MODELS:
             names = [f.name for f in _funnel_fields(level)]
             earlier = db.table(_stored(funnel)).where(F.col("release") == (-1 if before is None else before)).select(*names)
-            merged = (earlier.unionByName(funnel_unit(new, level)).groupBy(level.id_col, level.variant_col)
-                      .agg(*(F.max(c).alias(c) for c in FLAG_COLUMNS), F.sum("total_events").alias("total_events")))
+            merged = unit_totals(earlier.unionByName(funnel_unit(new, level)), level)
             db.replace_partitions(_stored(funnel), merged.select("*", number))
             built = db.table(_stored(funnel)).where(F.col("release") == release)
             db.replace_partitions(_stored(test), conversion_by_arm(built, level, units, rate).select("*", number))

@@ -20,7 +20,7 @@ from funnelspark.functions.stats import TestSettings
 from funnelspark.operators.experiment import ab_test
 from funnelspark.operators.quality import DECLARED_CHECKS, run_checks
 from funnelspark.plans.loading import IncrementalLoader
-from funnelspark.plans.models import materialize_models, published_models
+from funnelspark.plans.models import SHARED_VIEWS, materialize_models, published_models
 from funnelspark.sources.exports import EXPORT_EVENT_SCHEMA, good_rows, line_counts, rejected_lines
 from funnelspark.sources.files import FILE_COL, parsed_rows, quarantined_rows, read_event_csv
 
@@ -131,11 +131,11 @@ def run_stages(spark: SparkSession, lines: DataFrame, root: str, settings: TestS
     raw = loader.table()
 
     def publish(folder: str) -> None:
-        materialize_models(spark, raw, f"{folder}/tables").write.parquet(f"{folder}/result")
+        materialize_models(spark, raw, f"{folder}/tables", SHARED_VIEWS).write.parquet(f"{folder}/result")
 
     if run.do("models", publish):
         yield "models"
-    models = published_models(spark, raw, f"{run.folder('models')}/tables")
+    models = published_models(spark, raw, f"{run.folder('models')}/tables", SHARED_VIEWS)
     if run.do("checks", lambda folder: run_checks(models, DECLARED_CHECKS).write.parquet(f"{folder}/result")):
         yield "checks"
     if run.do("ab_test", lambda folder: ab_test(raw, settings).write.parquet(f"{folder}/result")):

@@ -47,15 +47,17 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, min_files: int = 2) -> None:
-    """Write ``df`` as a folder of CSV files, each with a header line.
+def write_csv(df: DataFrame, path: str, min_files: int = 2, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as a folder of CSV files of at most ``rows_per_file`` rows, each with a header line.
+
+    Text may hold line breaks, so Spark reads a file in one task; the cap keeps that task small.
 
     The input's own partitioning decides the files, so a large export needs
     no shuffle; only an input with fewer than ``min_files`` partitions is
     spread out.
     """
     out = df.repartition(min_files) if df.rdd.getNumPartitions() < min_files else df
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).csv(path)
 
 
 # On read, the parser hands an unquoted empty field over as ``nullValue`` and a

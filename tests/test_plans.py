@@ -48,3 +48,12 @@ def test_ordered_funnel_reads_only_time_type_and_unit(spark, small_dir):
                    "struct<event_time:timestamp_ntz,event_type:string,user_session:string>"):
         assert f"ReadSchema: {schema}" in plan
     assert "EqualTo(event_type,cart)" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.revenue_ab_test, jobs.cumulative_uplift])
+def test_both_levels_come_from_one_scan(spark, small_dir, job):
+    assert _plan(job(spark, small_dir)).count("store_events.parquet") == 1
+
+
+def test_checks_read_the_stored_models(spark, small_dir):
+    assert "store_events.parquet" not in _plan(jobs.quality_suite(spark, small_dir))
