@@ -163,7 +163,9 @@ def test_without_labels_every_document_is_good(spark, documents):
     assert quality.scored(spark, documents([]), network).count() == 0
 
 
-def test_largest_products_match_brute_force(spark):
+@pytest.mark.parametrize("tree_vectors", [8_192, 60])  # one tree, and crowded regions of several trees
+def test_largest_products_match_brute_force(spark, monkeypatch, tree_vectors):
+    monkeypatch.setattr(top_k, "TREE_VECTORS", tree_vectors)
     state = np.random.default_rng(4)
     vectors = state.normal(size=(700, 8))
     vectors[100:400] = vectors[100]  # one common vector

@@ -147,3 +147,14 @@ def test_one_document_is_read_across_blocks(tmp_path):
         cut = f.read()[:-5]
     with pytest.raises(ValueError, match="not a token file"):
         token_files.TokenFile(pa.BufferReader(cut))
+
+
+def test_every_character_encodes_as_the_library_does(library):
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(points[i:i + 2000]) for i in range(0, len(points), 2000)]
+    # Capitals and small letters with every combining mark, as some make up one letter.
+    texts += [" ".join(f"{chr(letter)}{mark}x" for letter in (*range(65, 91), *range(97, 123))) for mark in map(chr, range(0x300, 0x370))]
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    raw = [t.encode() for t in texts]
+    assert [_numbers(i) for i in encode_texts(vocabulary_json(), raw)] == want
+    assert [_numbers(i) for i, _ in bpe.encode_and_decode(vocabulary_json(), raw)] == want
