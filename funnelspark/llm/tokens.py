@@ -77,8 +77,9 @@ class PartStore:
             new = set().union(*split)
         fresh = list(new)
         self.known.update(zip(fresh, self.make(fresh)))
+        value = self.known.__getitem__
         for parts in split:
-            yield [self.known[p] for p in parts]
+            yield list(map(value, parts))
         for p in fresh:
             if len(p) > LONGEST_KEPT:
                 del self.known[p]
@@ -101,7 +102,8 @@ def _library_store(vocabulary: str) -> PartStore:
         found = {}
         for i in range(0, len(words), 2_000):  # words in one text, told apart by their last tokens
             some = words[i:i + 2_000]
-            ids = np.array(tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, "<u4")
+            text = b" ".join(some).decode()
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
             data = ids.tobytes()
             found.update(zip(some, (data[a:b] for a, b in zip([0, *ends], ends))))
