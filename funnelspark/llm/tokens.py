@@ -27,7 +27,7 @@ LONGEST_KEPT = 64
 SPLIT_TOGETHER = 2_000_000
 
 # Lower-case ASCII letters and the letters of Latin-1 in UTF-8.
-WORD = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
+WORD = rb"(?:[a-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
 # A word or ASCII symbols, where what follows cannot change how they are cut;
 # else all up to the next white space.
 PART = re.compile(WORD + rb"(?![\x80-\xff])|[^a-z\s\x80-\xff]++(?=\s|\Z|(?<!')[a-z])|\S+")
@@ -98,7 +98,7 @@ def _library_store(vocabulary: str) -> PartStore:
     ends_word[[i for t, i in tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
 
     def encode(parts: list[bytes]) -> list[bytes]:
-        words = [p for p in parts if ONE_WORD.fullmatch(p)]
+        words = [p for p in parts if p.isalpha() or ONE_WORD.fullmatch(p)]
         found = {}
         for i in range(0, len(words), 2_000):  # words in one text, told apart by their last tokens
             some = words[i:i + 2_000]
