@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelspark.sources.exports import EXPORT_COLUMNS, EXPORT_EVENT_SCHEMA, classify_lines
 from funnelspark.sources.tables import EXPORT_LINES_SCHEMA
+from funnelspark.streaming.events import BATCH_BYTES
 
 GOOD_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                             T.StructField("line_no", T.LongType())] + list(EXPORT_EVENT_SCHEMA.fields))
@@ -27,10 +28,12 @@ REJECT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 def read_line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
                      pattern: str | None = None) -> DataFrame:
     """Export line files landing in ``folder`` (optionally only names matching
-    ``pattern``), read with a fixed schema."""
+    ``pattern``), read with a fixed schema, ``files_per_trigger`` or else :data:`BATCH_BYTES` at a time."""
     reader = spark.readStream.schema(EXPORT_LINES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)

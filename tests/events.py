@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from funnelspark.sources.tables import STORE_EVENTS_SCHEMA
 
@@ -21,3 +22,14 @@ def events(spark, rows):
         full.append((time, etype, product, None, cat, brand, None, uid, sess, agent,
                      0 if chunk is None else chunk))
     return spark.createDataFrame(full, STORE_EVENTS_SCHEMA)
+
+
+def jobs_of(spark, work):
+    """How many Spark jobs a piece of work starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "count the jobs of a load")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from compare import mismatch
 from events import events, t
+from funnelspark import jobs
 from funnelspark.operators import funnel, metrics
 from funnelspark.session import new_work_path
 from funnelspark.sources.tables import STORE_EVENTS_SCHEMA
@@ -61,8 +64,14 @@ def test_many_small_files_arrive_together_and_need_no_state(spark):
         assert len(done) == 1 and not done[0]["stateOperators"]
 
 
+@pytest.mark.parametrize("name", ["stream_daily_events"])
+def test_small_files_of_a_table_make_one_batch(spark, tmp_path, name):
+    _chunks(spark).repartition(5).write.parquet(f"{tmp_path}/store_events.parquet")
+    written = getattr(jobs, name)(spark, str(tmp_path)).inputFiles()
+    assert len({path.split("epoch=")[1].split("/")[0] for path in written}) == 1
+
+
 def test_streamed_export_ingestion_matches_batch_parse(spark, odd_dir):
-    from funnelspark import jobs
     from funnelspark.sources import exports, tables
     got = jobs.stream_ingest_exports(spark, odd_dir)
     want = exports.good_rows(tables.export_lines(spark, odd_dir), keep_position=True)
