@@ -64,7 +64,7 @@ def test_many_small_files_arrive_together_and_need_no_state(spark):
         assert len(done) == 1 and not done[0]["stateOperators"]
 
 
-@pytest.mark.parametrize("name", ["stream_daily_events"])
+@pytest.mark.parametrize("name", ["stream_daily_events", "stream_funnel_session"])
 def test_small_files_of_a_table_make_one_batch(spark, tmp_path, name):
     _chunks(spark).repartition(5).write.parquet(f"{tmp_path}/store_events.parquet")
     written = getattr(jobs, name)(spark, str(tmp_path)).inputFiles()
