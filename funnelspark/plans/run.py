@@ -87,15 +87,16 @@ class RecordedRun:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._record([])
+        self._record([], "ignore")
+        # One small row per stage.
+        self._finished = dict(map(tuple, spark.read.schema(self.SCHEMA).parquet(f"{self.root}/finished").collect()))
 
-    def _record(self, rows: list[tuple[str, str]]) -> None:
-        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+    def _record(self, rows: list[tuple[str, str]], mode: str = "append") -> None:
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode(mode).parquet(f"{self.root}/finished")
 
     def folder(self, stage: str) -> str | None:
         """Where a finished stage left its result."""
-        row = self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/finished").where(F.col("stage") == stage).first()
-        return row and row["folder"]
+        return self._finished.get(stage)
 
     def read(self, stage: str, table: str = "result") -> DataFrame:
         return self.spark.read.parquet(f"{self.folder(stage)}/{table}")
@@ -107,6 +108,7 @@ class RecordedRun:
         folder = f"{self.root}/{stage}-{uuid.uuid4().hex[:12]}"
         work(folder)
         self._record([(stage, folder)])
+        self._finished[stage] = folder
         return True
 
 
@@ -123,10 +125,8 @@ def run_stages(spark: SparkSession, lines: DataFrame, root: str, settings: TestS
         yield "rejects"
     loader = IncrementalLoader(spark, f"{run.root}/raw", EXPORT_EVENT_SCHEMA)
     if not run.folder("models"):
-        good = good_rows(lines, keep_position=True)
-        loaded = loader.audit().count()
-        while loader.load(good, "file_name", run="ingest", stop_after=1).count() > loaded:
-            loaded += 1
+        # All files are parsed and prepared together; a restart only appends the next one.
+        for _ in loader.append_each(good_rows(lines, keep_position=True), "file_name", run="ingest"):
             yield "load"
     raw = loader.table()
 

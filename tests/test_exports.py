@@ -6,7 +6,11 @@ import csv
 import datetime as dt
 import re
 
-from funnelspark.sources.exports import EXPORT_HEADER, classify_lines
+from events import jobs_of
+from funnelspark.plans import run
+from funnelspark.plans.loading import IncrementalLoader
+from funnelspark.session import new_work_path
+from funnelspark.sources.exports import EXPORT_EVENT_SCHEMA, EXPORT_HEADER, classify_lines
 
 # Made-up export lines: good, quoted, malformed and blank ones.
 LINES = [
@@ -87,3 +91,18 @@ def test_csv_reader_parses_and_quarantines(spark, tmp_path):
     assert {r["brand"] for r in good} == {"acme", "acme, ltd"}
     assert len(bad) == 2
     rows.unpersist()
+
+
+def _made_up_files(spark, count):
+    """Export files of two good lines each, made up for the test."""
+    line = "2025-10-01 00:00:0{} UTC,{},1,2,a.b,c,1.5,{},s{}"
+    return spark.createDataFrame([(f"f{i:02d}.csv", n, line.format(n, kind, i, i)) for i in range(count)
+                                  for n, kind in ((1, "view"), (2, "purchase"))],
+                                 "file_name string, line_no long, line string").coalesce(1)
+
+
+def test_restart_appends_the_next_file_without_parsing_again(spark):
+    lines, root = _made_up_files(spark, 4), new_work_path(spark, "restarts")
+    assert [next(run.run_stages(spark, lines, root)) for _ in range(2)] == ["rejects", "load"]
+    assert jobs_of(spark, lambda: next(run.run_stages(spark, lines, root))) <= 3
+    assert IncrementalLoader(spark, f"{root}/raw", EXPORT_EVENT_SCHEMA).table().count() == 4
