@@ -106,3 +106,10 @@ def test_restart_appends_the_next_file_without_parsing_again(spark):
     assert [next(run.run_stages(spark, lines, root)) for _ in range(2)] == ["rejects", "load"]
     assert jobs_of(spark, lambda: next(run.run_stages(spark, lines, root))) <= 3
     assert IncrementalLoader(spark, f"{root}/raw", EXPORT_EVENT_SCHEMA).table().count() == 4
+
+
+def test_ingestion_takes_no_more_jobs_for_more_files(spark):
+    def jobs_for(count):
+        lines, path = _made_up_files(spark, count), new_work_path(spark, "many-files")
+        return jobs_of(spark, lambda: run.ingest_exports(spark, lines, path))
+    assert jobs_for(12) <= jobs_for(3) + 2
