@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelspark.llm.batches import in_parts
 from funnelspark.llm.components import components
 from funnelspark.llm.repeats import row_key
 from funnelspark.session import new_work_path
@@ -130,7 +131,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 def _sketched(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in in_parts(batches):
             texts = [shingles(word_hashes(t or "")) for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], b["row"], pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in texts], pa.binary()),
@@ -143,7 +144,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 def _in_words(docs: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in in_parts(batches):
             hashes = [word_hashes(t or "").astype(np.uint32).tobytes() for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["node"], pa.array(hashes, pa.binary())], ["node", "words"])
 
@@ -158,7 +159,7 @@ def differences(own: np.ndarray, centre: np.ndarray) -> np.ndarray:
 def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Documents ``a`` against centres ``b``: whether they are linked, and the :func:`differences`."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             linked, sizes, changes = [], [], []
             for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
                 own, centre = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
@@ -176,7 +177,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Of the pairs ``a`` and ``b`` those whose texts are similar."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             similar = [aligned_similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), least) > 0
                        for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))

@@ -10,7 +10,7 @@ layer turns these into one probability. Only numpy is used.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from funnelspark.llm.batches import in_parts
+
 CHUNK, STRIDE = 16, 8
 BYTE_VALUES, BYTE_SIZE, FILTERS, HIDDEN = 257, 6, 32, 16
 PAD = 256
@@ -82,7 +84,7 @@ class Network:
         at = np.stack([answers[a:b].argmax(axis=0) + a for a, b in zip(starts, ends)])
         return np.maximum(answers[at, np.arange(FILTERS)] + v["offsets"], 0), at, x
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
+    def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         """The probability of each text to be good."""
         out, held, size = [], [], 0
         for t in texts:
@@ -199,5 +201,6 @@ def without_poor(spark: SparkSession, docs: DataFrame, network: Network, least:
     return docs.mapInArrow(good, docs.schema)
 
 
-def _bytes(batch: pa.RecordBatch) -> list[bytes]:
-    return [t.encode() if t else b"" for t in batch["text"].to_pylist()]
+def _bytes(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts one by one, as all of them at once would take several times the batch's memory."""
+    return (t.encode() if t else b"" for part in in_parts([batch]) for t in part["text"].to_pylist())
