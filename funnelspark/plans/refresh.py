@@ -2,14 +2,15 @@
 
 Three catalog tables carry everything from run to run:
 
-* ``events``: all rows loaded so far, partitioned by delivery and day;
+* ``events``: all rows loaded so far, partitioned by delivery;
 * ``daily_flags``: one row per user, session and day, partitioned by day;
 * ``runs``: what each finished run inserted.
 
-A run reads its delivery and, of the earlier rows, only the days that the delivery
-has rows for. It then rewrites the flags of these days alone. A run that stopped
-half-way is simply repeated: it replaces its own delivery and the same days, and
-its row in ``runs``, written last, marks it as finished.
+A run appends its delivery as it comes, without a shuffle of whole rows. Only rows on
+days that earlier deliveries reached can have been sent before, so only their keys are
+looked up. The run then rewrites the flags of the delivery's days alone. A run that
+stopped half-way is simply repeated: it replaces its own delivery and the same days,
+and its row in ``runs``, written last, marks it as finished.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ from pyspark.sql import types as T
 from funnelspark.functions.arms import event_day
 from funnelspark.operators.funnel import funnel_daily
 from funnelspark.plans.loading import EVENT_KEY, new_events
+from funnelspark.session import new_work_path
 from funnelspark.sinks.catalog import Database, on_days
 from funnelspark.sources.tables import DAILY_FLAGS_SCHEMA, STORE_EVENTS_SCHEMA
 
 EVENTS, FLAGS, RUNS = "events", "daily_flags", "runs"
 # Chunks whose numbers share the thousands arrive in one delivery.
 CHUNKS_PER_DELIVERY = 1000
+# Keys or digests that every task can hold; more of them are joined by a shuffle.
+MOST_HELD = 2_000_000
 DELIVERY = T.StructField("delivery", T.LongType())
 DAY = T.StructField("event_date", T.DateType())
 RUNS_SCHEMA = T.StructType([DELIVERY, T.StructField("inserted", T.LongType()), T.StructField("total", T.LongType())])
@@ -48,12 +52,35 @@ def delivered_rows(events: DataFrame, delivery: int) -> DataFrame:
     return events.where((F.col("chunk_no") >= first) & (F.col("chunk_no") < first + CHUNKS_PER_DELIVERY))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once and read again, and sent to every task if they are few."""
+    path = new_work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return F.broadcast(stored) if stored.count() <= MOST_HELD else stored
+
+
+def sent_again(rows: DataFrame, earlier: DataFrame) -> DataFrame | None:
+    """The complete keys of ``earlier`` rows that ``rows`` holds again, or None if no day has rows of both.
+
+    ``earlier`` has its ``event_date``. A few keys that ``rows`` lacks may be among the result.
+    """
+    # One small row per day.
+    days = [r[0] for r in earlier.select("event_date").distinct().collect() if r[0] is not None]
+    if not days:
+        return None
+    digest = F.xxhash64(*EVENT_KEY).alias("digest")
+    late = rows.where(on_days(event_day(), days)).dropna(subset=EVENT_KEY).select(digest).distinct()
+    keys = earlier.dropna(subset=EVENT_KEY).select(*EVENT_KEY, digest)
+    return _stored(keys.join(_stored(late, "late-digests"), "digest", "left_semi").select(*EVENT_KEY), "keys-sent-again")
+
+
 class FlagRefresh:
     """The event table and its daily flags in the database ``name``, stored under ``folder``."""
 
     def __init__(self, spark: SparkSession, name: str, folder: str):
         self.database = Database(spark, name, folder)
-        self.database.open(EVENTS, T.StructType([*STORE_EVENTS_SCHEMA.fields, DELIVERY, DAY]), ("delivery", "event_date"))
+        self.database.open(EVENTS, T.StructType([*STORE_EVENTS_SCHEMA.fields, DAY, DELIVERY]), ("delivery",))
         days_last = [f for f in DAILY_FLAGS_SCHEMA.fields if f.name != "event_date"]
         self.database.open(FLAGS, T.StructType([*days_last, DAY]), ("event_date",))
         self.database.open(RUNS, RUNS_SCHEMA)
@@ -78,10 +105,9 @@ class FlagRefresh:
         days = [r[0] for r in rows.select(event_day().alias("day")).distinct().collect()]
         table = self.database.table(EVENTS)
         others = F.col("delivery") != delivery
-        known = table.where(others & on_days("event_date", days)).select(*EVENT_KEY)
-        new = (new_events(rows, known).select("*", F.lit(delivery).cast("long").alias("delivery"), event_day().alias("event_date"))
-               .hint("rebalance", "event_date"))
-        self.database.replace_partitions(EVENTS, new)
+        known = sent_again(rows, table.where(others & on_days("event_date", days)))
+        new = rows if known is None else new_events(rows, known)
+        self.database.replace_partition(EVENTS, "delivery", delivery, new.withColumn("event_date", event_day()))
 
         added = self.database.table(EVENTS).where(~others).groupBy("event_date").count().collect()
         changed = [r["event_date"] for r in added]

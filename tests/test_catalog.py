@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import duck, mismatch
 from events import events, t
 from funnelspark import jobs
-from funnelspark.plans import releases
+from funnelspark.plans import refresh, releases
 from funnelspark.plans.models import MODELS, build_models
 from funnelspark.plans.refresh import REFRESH_DAILY_FLAGS_SQL, FlagRefresh
 from funnelspark.plans.releases import PUBLISH_RELEASES_SQL, ModelReleases
@@ -67,6 +67,23 @@ def test_a_stopped_run_is_repeated_and_names_are_found_again(spark, monkeypatch)
     assert again.flags().agg(F.sum("total_events")).first()[0] == 7
 
 
+@pytest.mark.parametrize("most", [refresh.MOST_HELD, 0])
+def test_a_delivery_is_added_without_a_shuffle_of_its_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(refresh, "MOST_HELD", most)
+    flags, plans = FlagRefresh(spark, f"held_{most}", new_work_path(spark, "flags")), []
+    replace = flags.database.replace_partition
+
+    def kept(table, column, value, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(table, column, value, rows)
+
+    monkeypatch.setattr(flags.database, "replace_partition", kept)
+    assert [flags.run(_first(spark), 0), flags.run(_second(spark), 1)] == [(4, 4), (3, 7)]
+    assert not any("Repartition" in p or "Rebalance" in p for p in plans) and "Join" not in plans[0]
+    # Few keys go to every task, so that the delivery's rows stay where they are.
+    assert ("strategy=broadcast" in plans[1]) == (most > 0)
+
+
 def test_readers_see_whole_releases(spark, monkeypatch):
     folder, rows = new_work_path(spark, "releases"), [_first(spark), _second(spark)]
     ModelReleases(spark.newSession(), "whole_releases", folder).publish(rows[0], 0)
