@@ -21,7 +21,7 @@ way. Only such pairs are compared, and no link between candidates is lost.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -191,13 +191,15 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", "x", "y")
 
 
-def _still_possible(compared: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+def _still_possible(compared: DataFrame, groups: DataFrame, least: float,
+                    stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Pairs compared with the same centre that may be similar and aren't in one group yet.
 
     Similar documents x and y differ in few words. What they differ in is what
     only one of their lists of changes from the centre has, so the lists of n_x and
     n_y changes share at least (n_x + n_y - differences allowed) / 2. If all changes
     are put in order, rarest first, the first one shared stands early in both lists.
+    Tables that several joins need are ``stored`` under a name, or each join would plan and run them anew.
     """
     def root_of(side: str) -> DataFrame:
         return groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
@@ -208,12 +210,13 @@ def _still_possible(compared: DataFrame, groups: DataFrame, least: float) -> Dat
     grouped = (compared.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
                .select("b", "a", "size", "changes", F.size("changes").alias("n"), F.coalesce("root_a", "a").alias("root"),
                        (F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).alias("apart")))
-    grouped = grouped.join(grouped.where("apart").select("b").distinct(), "b", "left_semi")
+    grouped = stored(grouped.join(grouped.where("apart").select("b").distinct(), "b", "left_semi"), "unlike-their-centre")
     certain = F.greatest(F.col("n") - allowed(F.col("size"), F.col("size") / least), F.lit(1))
-    ranked = (grouped.withColumn("change", F.explode("changes"))
+    ranked = (grouped.withColumn("change", F.explode("changes")).drop("changes")
               .withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("b", "change")))
               .withColumn("rank", F.row_number().over(Window.partitionBy("b", "a").orderBy("times", "change")))
               .where((F.col("times") > 1) & (F.col("rank") <= F.col("n") - certain + 1)))
+    ranked = stored(ranked, "ranked-changes")
 
     def side(table: DataFrame, name: str, *keys: str) -> DataFrame:
         return table.select(*keys, *(F.col(c).alias(f"{c}_{name}") for c in table.columns if c not in (*keys, "changes")))
@@ -258,7 +261,8 @@ def _classes(spark: SparkSession, docs: DataFrame, least: float) -> tuple[DataFr
     to_centre = shared.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     compared = stored(_compared(to_centre, texts, least), "compared")
     links = compared.where("linked").select("a", "b")
-    more = stored(_verified(_still_possible(compared, components(spark, links), least), texts, least), "more-links")
+    groups = stored(components(spark, links), "groups")
+    more = stored(_verified(_still_possible(compared, groups, least, stored), texts, least), "more-links")
     named = stored(distinct.join(components(spark, links.unionByName(more)), "node", "left")
                    .select("content", "first", F.coalesce("root", "node").alias("root")), "roots")
     kept = named.groupBy("root").agg(F.min("first").alias("kept"))

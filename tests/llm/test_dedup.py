@@ -138,6 +138,19 @@ def test_near_copies_are_found_whatever_their_ids(spark, documents):
     assert len(kept) == 3 and {a, b} < set(kept) and set(kept) & {c, c_copy}
 
 
+def test_plans_stay_small(spark, documents, monkeypatch):
+    joins, verified = [], near_dedup._verified
+
+    def counted(pairs, *rest):
+        joins.append(pairs._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    words = _text(200)
+    assert near_dedup.near_duplicates(spark, documents([(1, words), (2, words + " more")])).distinct().count() == 2
+    assert joins == [2]
+
+
 def test_documents_linked_only_through_others_share_a_class(spark, documents):
     words = _text(300).split()
     chain = [" ".join(words)]
