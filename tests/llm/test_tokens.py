@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from funnelspark.llm import bpe, packing, token_files
-from funnelspark.llm.tokens import VOCABULARY_FILE, encode_texts, vocabulary_json
+from funnelspark.llm.tokens import VOCABULARY_FILE, WordTable, encode_texts, vocabulary_json
 
 r = random.Random(5)
 # Made-up texts: words, letter soup, symbols, special tokens and other scripts.
@@ -158,3 +158,31 @@ def test_every_character_encodes_as_the_library_does(library):
     raw = [t.encode() for t in texts]
     assert [_numbers(i) for i in encode_texts(vocabulary_json(), raw)] == want
     assert [_numbers(i) for i, _ in bpe.encode_and_decode(vocabulary_json(), raw)] == want
+
+
+def test_words_that_share_a_slot_keep_their_own_ids():
+    words = [w.encode() for w in ("tree", "house", "été", "!?", "a", "sixteen-letters.", "tree", "zebra")] * 3
+    asked = []
+
+    def spelt(new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        asked.extend(new)
+        return np.frombuffer(b"".join(new), np.uint8).astype("<u4"), np.array([len(w) for w in new])
+
+    text, size = b"".join(words) + b" " * 16, np.array([len(w) for w in words])
+    for slots in (2, 1 << 12):
+        table, begin = WordTable(spelt, 255, slots), np.cumsum(size) - size
+        for _ in range(2):
+            asked.clear()
+            ids, counts = table.find(text, begin, size)
+            assert (ids.astype(np.uint8).tobytes(), counts.tolist()) == (b"".join(words), size.tolist())
+    assert not asked  # a large table knows all words the second time
+
+
+def test_texts_with_all_kinds_of_parts_encode_as_the_library_does(library):
+    # Made-up texts of letters, symbols, marks and other scripts in any order.
+    pieces = ["a", "Z", "É", "ß", "×", "'s", "'", " ", "\n", "!", "12", "\0", "\u030c", "J", "\u0416", "\u4e2d", "<|endoftext|>",
+              "\u0085", "internationalisation"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces[:n], k=draw.randrange(30))) for n in (12, 15, len(pieces)) for _ in range(500)]
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [_numbers(i) for i in encode_texts(vocabulary_json(), [t.encode() for t in texts])] == want
