@@ -106,20 +106,33 @@ def _dealt(text: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _sorted_suffixes(names: np.ndarray) -> np.ndarray:
-    """Starts of the suffixes of a sequence of numbers in ascending order.
+    """Starts of the suffixes of a sequence of positive numbers in ascending order.
 
-    There are too many different numbers here for buckets, so suffixes are
-    sorted by their first 1, 2, 4 ... numbers until all differ.
+    There are too many different numbers here for buckets, so suffixes are sorted
+    by as many first numbers as fit 63 bits, and then by twice as many each time.
+    Only suffixes that still equal others are sorted again (Larsson and Sadakane,
+    "Faster suffix sorting"). A rank is the first place in the order, from 1, of
+    all suffixes that share it, so it holds while others are told apart.
     """
-    rank, width, n = names.astype(np.int64), 1, len(names)
+    n, bits = len(names), int(names.max()).bit_length()
+    key, width = names.astype(np.int64), 1
+    while (width + 1) * bits < 64 and width < n:
+        key <<= bits
+        key[:-width] += names[width:]
+        width += 1
+    order, at, rank = np.arange(n), np.arange(n), np.zeros(n, np.int64)
     while True:
-        order = np.argsort(rank, kind="stable")
-        ranked = rank[order]
-        rank[order] = np.cumsum(np.r_[True, ranked[1:] != ranked[:-1]])
-        if rank[order[-1]] == n:
+        sort = np.argsort(key)
+        key, some = key[sort], order[at][sort]
+        order[at] = some
+        new = np.r_[True, key[1:] != key[:-1]]
+        rank[some] = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))] + 1
+        at = at[~(new & np.r_[new[1:], True])]
+        if not len(at):
             return order
-        rank *= n + 1
-        rank[:-width] += rank[width:] // (n + 1)
+        some = order[at]
+        after = some + width
+        key = rank[some] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)], 0)
         width *= 2
 
 

@@ -168,6 +168,18 @@ def test_components_name_their_smallest_node(spark):
     assert components(spark, spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_only_suffixes_that_equal_others_are_sorted_again(monkeypatch):
+    text = np.random.default_rng(3).integers(97, 123, 50_000).astype(np.uint8)
+    text[40_000:42_000] = text[1_000:3_000]
+    sizes, sort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **how: sizes.append(len(a) if a.dtype == np.int64 else 0) or sort(a, **how))
+    order = suffix_array(text)
+    monkeypatch.undo()
+    data = text.tobytes()
+    assert order.tolist() == sorted(range(len(data)), key=lambda i: data[i:i + 2_100])
+    assert sum(sizes) < len(text)
+
+
 def test_suffix_array_and_common_prefixes():
     for _ in range(400):
         letters = r.choice([b"a", b"ab", b"abcd", bytes(range(256))])
